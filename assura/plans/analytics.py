@@ -232,8 +232,9 @@ def policy_cohort_retention(policy_history: DataFrame, horizon: dt.date = dt.dat
     cohort = month_start(F.col("first_issue"))
     # An ended policy stops counting from the month its end falls in.
     end_index = F.months_between(month_start(F.col("first_end")), cohort).cast("int")
+    # ``greatest`` skips nulls, so keep "never ended" null explicitly.
     per_policy = per_policy.select(cohort.alias("cohort_month"),
-                                   F.greatest(end_index, F.lit(0)).alias("end_index"))
+                                   F.when(end_index.isNotNull(), F.greatest(end_index, F.lit(0))).alias("end_index"))
     horizon_ts = utc_instant(dt.datetime(horizon.year, horizon.month, 1))
     sizes = per_policy.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     ends = (per_policy.where(F.col("end_index").isNotNull())

@@ -1,0 +1,62 @@
+"""Comparing a Spark result with a DuckDB result of the same query.
+
+Rows are compared as multisets after normalising values: timestamps to
+naive UTC, decimals and floats to rounded floats, NaN to None.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+TABLES = ("event_envelopes", "policy_history", "claim_history", "premium_history", "product_catalog",
+          "dead_letter_log")
+
+
+def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = Path(folder) / f"{name}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+def rows_of_duckdb(con: duckdb.DuckDBPyConnection, sql: str, columns: list[str]) -> Counter:
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return Counter(tuple(_norm(r[i]) for i in idx) for r in rel.fetchall())
+
+
+def rows_of_spark(df: DataFrame, columns: list[str]) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in df.select(*columns).collect())
+
+
+def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:
+    only_spark = list((spark_rows - duck_rows).elements())[:limit]
+    only_duck = list((duck_rows - spark_rows).elements())[:limit]
+    return f"only in Spark: {only_spark}\nonly in DuckDB: {only_duck}"
