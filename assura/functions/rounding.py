@@ -47,7 +47,9 @@ def scaled_quotient(num: Column, den: Column, places: int) -> Column:
 
 def round_ratio(num: Column, den: Column, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places`` decimals, as a double."""
-    return (scaled_quotient(num, den, places).cast("double") / F.lit(float(10 ** places)))
+    # Exact decimal division by 10**places, then one correctly rounded cast.
+    scaled = scaled_quotient(num, den, places).cast(f"decimal(38,{places})") / F.lit(10 ** places)
+    return scaled.cast("double")
 
 
 def round_pct(num: Column, den: Column, places: int = 2) -> Column:
