@@ -325,3 +325,230 @@ def premium_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_letter_sink(spark: SparkSession, root: str) -> DataFrame:
     return _sink(spark, root, DEAD_LETTER, ["original_topic", "partition", "offset", "reason", "raw"])
+
+
+# ---- streaming -----------------------------------------------------------------
+
+def stream_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the envelope files as a stream into a fresh store; per-message status of all micro-batches."""
+    from assura.sources.store import MESSAGE_LOG
+    from assura.streaming.ingest import run_ingest_stream
+    store = new_store(spark, root, "stream-ingest")
+    run_ingest_stream(spark, table_path(root, "event_envelopes"), store, f"{store.root}/_checkpoint",
+                      max_files_per_trigger)
+    return store.table(MESSAGE_LOG).select("topic", "partition", "offset", "status", "stage", "reason", "stored")
+
+
+class _StopBetweenWrites(RuntimeError):
+    pass
+
+
+def stream_replay_safe(spark: SparkSession, root: str) -> DataFrame:
+    """Stop the stream between two writes, restart it, then replay everything with a new checkpoint.
+
+    Returns every row the run added to the four outputs (histories and
+    dead letters), keyed by where it came from.
+    """
+    from assura.sources.store import DEAD_LETTER, MESSAGE_LOG
+    from assura.streaming.ingest import run_ingest_stream
+    store = new_store(spark, root, "stream-replay")
+    source = table_path(root, "event_envelopes")
+    checkpoint = f"{store.root}/_checkpoint"
+    state = {"stopped": False}
+
+    def stop_once(table: str, batch_id: int) -> None:
+        if table == S.CLAIM.history and not state["stopped"]:
+            state["stopped"] = True
+            raise _StopBetweenWrites(f"stopped after writing {table} in batch {batch_id}")
+
+    try:
+        run_ingest_stream(spark, source, store, checkpoint, after_write=stop_once)
+    except Exception:
+        if not state["stopped"]:
+            raise
+    run_ingest_stream(spark, source, store, checkpoint)
+    run_ingest_stream(spark, source, store, f"{store.root}/_checkpoint_replay")
+    return replay_outputs(store)
+
+
+def replay_outputs(store: EventStore) -> DataFrame:
+    from pyspark.sql import functions as F
+    from assura.sources.store import DEAD_LETTER, MESSAGE_LOG
+    log = store.table(MESSAGE_LOG).where(F.col("stored")).select("topic", "partition", "offset", "event_id")
+    parts = []
+    for spec in S.DEFAULT_SPECS:
+        added = store.appended(spec.history).select("event_id")
+        positions = log.where(F.col("topic") == F.lit(spec.topic))
+        parts.append(added.join(positions, "event_id", "left")
+                     .select(F.lit(spec.history).alias("target"), "topic", "partition", "offset", "event_id"))
+    parts.append(store.appended(DEAD_LETTER).select(
+        F.lit("dead_letter").alias("target"), F.col("original_topic").alias("topic"), "partition", "offset",
+        F.lit(None).cast("string").alias("event_id")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stream_reject_monitor(spark: SparkSession, root: str) -> DataFrame:
+    from assura.streaming.monitor import run_reject_monitor
+    out = work_dir(configure(spark), "reject-monitor")
+    return run_reject_monitor(spark, table_path(root, "event_envelopes"), f"{out}/table", f"{out}/_checkpoint")
+
+
+def _report_stream(spark: SparkSession, root: str, kind: str, history: str) -> DataFrame:
+    from assura.streaming.reports import run_report_stream
+    out = work_dir(configure(spark), f"stream-{kind}")
+    catalog = _tables(spark, root).product_catalog if kind == "daily_new_policies" else None
+    return run_report_stream(spark, kind, table_path(root, history), f"{out}/table", f"{out}/_checkpoint",
+                             product_catalog=catalog)
+
+
+def stream_daily_new_policies(spark: SparkSession, root: str) -> DataFrame:
+    return _report_stream(spark, root, "daily_new_policies", "policy_history")
+
+
+def stream_monthly_claim_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return _report_stream(spark, root, "monthly_claim_analysis", "claim_history")
+
+
+def stream_premium_collection_rate(spark: SparkSession, root: str) -> DataFrame:
+    return _report_stream(spark, root, "premium_collection_rate", "premium_history")
+
+
+# ---- upkeep after an ingest ---------------------------------------------------
+
+def _ingested(spark: SparkSession, root: str, label: str) -> EventStore:
+    store = new_store(spark, root, label)
+    _run_ingest(store, _tables(spark, root).envelopes, 0)
+    return store
+
+
+def policy_status_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Build the status table from the history, then merge the newly ingested policy events."""
+    from assura.plans.maintain import STATUS_COLUMNS, merge_policy_status
+    from assura.sources.versioned import VersionedTable
+    store = _ingested(spark, root, "status-merge")
+    table = VersionedTable(spark, f"{store.root}/policy_status")
+    merged = merge_policy_status(table, store.batch(S.POLICY.history, 0),
+                                 initial_history=_tables(spark, root).policy_history)
+    return merged.select(*STATUS_COLUMNS)
+
+
+def customer_360_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise the histories, ingest the envelopes, then refresh only the touched customers."""
+    from assura.plans.maintain import merge_policy_status, refresh_customer_summary
+    from assura.sources.versioned import VersionedTable
+    t = _tables(spark, root)
+    store = _ingested(spark, root, "customer-refresh")
+    summary = VersionedTable(spark, f"{store.root}/customer_360")
+    summary.write(R.customer_360(t.policy_history, t.claim_history, t.premium_history), 0)
+    status = VersionedTable(spark, f"{store.root}/policy_status")
+    from assura.plans.maintain import _status_rows
+    status.write(_status_rows(t.policy_history), 0)
+    old_status = status.read(0)
+    new_events = {s.kind: store.batch(s.history, 0) for s in S.DEFAULT_SPECS}
+    new_status = merge_policy_status(status, new_events["policy"])
+    return refresh_customer_summary(summary, old_status, new_status, new_events,
+                                    store.table(S.CLAIM.history), store.table(S.PREMIUM.history))
+
+
+def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
+    from assura.plans.maintain import replay_dead_letters
+    store = new_store(spark, root, "dlq-replay")
+    return replay_dead_letters(store, _tables(spark, root).dead_letter_log, 0)
+
+
+def raw_archive(spark: SparkSession, root: str) -> DataFrame:
+    from assura.plans.maintain import archive_envelopes
+    archive = work_dir(configure(spark), "raw-archive")
+    archive_envelopes(_tables(spark, root).envelopes, archive)
+    return spark.read.parquet(archive).select("topic", "partition", "offset", "key", "value",
+                                              "msg_timestamp", "archive_date")
+
+
+def publish_events(spark: SparkSession, root: str) -> DataFrame:
+    """Publish stored events to files standing in for the topics; returns what was written."""
+    from pyspark.sql import functions as F
+    from assura.plans.publish import held_back, published_messages, write_topic_files
+    t = _tables(spark, root)
+    histories = {s.history: t.history(s.history) for s in S.DEFAULT_SPECS}
+    out = work_dir(spark, "publish")
+    write_topic_files(published_messages(histories), f"{out}/topics")
+    held_back(histories).write.mode("overwrite").parquet(f"{out}/held_back")
+    written = spark.read.parquet(f"{out}/topics")
+    return written.select("topic", "event_id", F.col("key").cast("string").alias("key"),
+                          F.col("value").cast("string").alias("value"))
+
+
+def jdbc_sink(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Deliver the histories, then the newly stored events, to JDBC tables.
+
+    Without ``url`` an in-memory embedded Derby database is used, which
+    only this Spark process can reach (local mode).
+    """
+    import uuid
+    from assura.sources.jdbc import JdbcTarget, delivered_rows
+    url = url or f"jdbc:derby:memory:assura_{uuid.uuid4().hex[:8]};create=true"
+    target = JdbcTarget(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    target.create_tables()
+    t = _tables(spark, root)
+    store = _ingested(spark, root, "jdbc")
+    for spec in S.DEFAULT_SPECS:
+        target.deliver(spec.kind, t.history(spec.history))
+        target.deliver(spec.kind, store.batch(spec.history, 0))
+    return delivered_rows(target)
+
+
+def sql_views(spark: SparkSession, root: str) -> DataFrame:
+    from assura.plans.catalog import register_views, view_row_counts
+    t = _tables(spark, root)
+    tables = {n: t.read(n) for n in ("policy_history", "claim_history", "premium_history", "product_catalog")}
+    return view_row_counts(spark, register_views(tables))
+
+
+def report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Materialise the five reports, register them with the tables as views; returns row counts."""
+    from assura.plans.catalog import materialize_reports, view_row_counts, TABLE_NAMES
+    t = _tables(spark, root)
+    tables = {n: t.read(n) for n in TABLE_NAMES}
+    paths = materialize_reports(tables, work_dir(spark, "reports"))
+    return view_row_counts(spark, list(TABLE_NAMES) + list(paths))
+
+
+def product_dimension_seed(spark: SparkSession, root: str, seed: DataFrame | None = None) -> DataFrame:
+    """Seed the product dimension (default seed: the five launch products) and write it."""
+    from assura.plans.catalog import seed_products
+    seed = seed if seed is not None else launch_products(spark)
+    seeded = seed_products(_tables(spark, root).product_catalog, seed)
+    out = work_dir(spark, "product-dimension")
+    seeded.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# The five products the dimension starts with: code, name, type, active.
+LAUNCH_PRODUCTS = [
+    ("LIFE-TERM-20", "定期壽險20年", "LIFE", True),
+    ("LIFE-WHOLE", "終身壽險", "LIFE", True),
+    ("CI-MAJOR", "重大疾病險", "HEALTH", True),
+    ("HOSP-DAILY", "住院日額險", "HEALTH", True),
+    ("ANNUITY-DFR", "利率變動型年金", "ANNUITY", True),
+]
+
+
+def launch_products(spark: SparkSession) -> DataFrame:
+    rows = [(i, *p) for i, p in enumerate(LAUNCH_PRODUCTS)]
+    return spark.createDataFrame(rows, "seq int, product_code string, product_name string, product_type string, "
+                                       "is_active boolean")
+
+
+def custom_event_spec(spark: SparkSession, root: str) -> DataFrame:
+    """Classify envelopes with a fourth event kind added by configuration alone."""
+    from assura.plans.custom import AGENT_ACTIVITY
+    from assura.operators.classify import classify, distinct_messages
+    specs = S.DEFAULT_SPECS + (AGENT_ACTIVITY,)
+    classified = classify(distinct_messages(_tables(spark, root).envelopes), specs)
+    from pyspark.sql import functions as F
+    return (classified.where(F.col("topic") == F.lit(AGENT_ACTIVITY.topic))
+            .select("topic", "partition", "offset", "kind", "stage", "reason", "event_id", "event_type",
+                    "event_timestamp", "policy_number", "customer_id"))
