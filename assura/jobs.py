@@ -552,3 +552,25 @@ def custom_event_spec(spark: SparkSession, root: str) -> DataFrame:
     return (classified.where(F.col("topic") == F.lit(AGENT_ACTIVITY.topic))
             .select("topic", "partition", "offset", "kind", "stage", "reason", "event_id", "event_type",
                     "event_timestamp", "policy_number", "customer_id"))
+
+
+# ---- models and graph ------------------------------------------------------------
+
+def lapse_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on non-hold-out policies, save the model, score the hold-out policies."""
+    from assura.models.propensity import lapse_propensity
+    t = _tables(spark, root)
+    return lapse_propensity(t.policy_history, t.premium_history, t.product_catalog,
+                            work_dir(spark, "lapse-model"))
+
+
+def claim_approval_model(spark: SparkSession, root: str) -> DataFrame:
+    from assura.models.propensity import claim_approval
+    t = _tables(spark, root)
+    return claim_approval(t.claim_history, t.policy_history, t.product_catalog, work_dir(spark, "approval-model"))
+
+
+def linked_customer_groups(spark: SparkSession, root: str) -> DataFrame:
+    from assura.plans.graph import linked_customer_groups as groups
+    t = _tables(spark, root)
+    return groups(t.policy_history, t.claim_history, t.premium_history)
