@@ -136,6 +136,20 @@ def _by_kind(specs, build, default=None) -> Column:
     return expr.otherwise(out) if out is not None else expr
 
 
+class _Steps:
+    """Records the column lists of successive selects."""
+
+    def __init__(self):
+        self.steps: list[tuple] = []
+
+    def select(self, *cols) -> "_Steps":
+        self.steps.append(cols)
+        return self
+
+
+_STEPS_CACHE: dict[tuple, tuple] = {}
+
+
 def classify(messages: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
     """Classify distinct messages.
 
@@ -143,7 +157,22 @@ def classify(messages: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPE
     ``parsed``, ``schema_errors``, ``rule_failures``, ``rule_reason``,
     ``storage_reason``, ``stage``, ``reason``, ``accepted`` and every stored
     column of every spec (null where it does not apply to the row's kind).
+
+    The column expressions are built once per spec tuple and session and
+    reused, so classifying each streaming micro-batch costs only analysis.
     """
+    key = (id(messages.sparkSession.sparkContext), *[id(s) for s in specs])
+    cached = _STEPS_CACHE.get(key)
+    if cached is None or cached[0] is not specs:
+        cached = (specs, _build_steps(specs))
+        _STEPS_CACHE[key] = cached
+    df = messages
+    for cols in cached[1]:
+        df = df.select(*cols)
+    return df
+
+
+def _build_steps(specs: tuple[S.EventSpec, ...]) -> list[tuple]:
     stored_types = _stored_types(specs)
     all_fields: dict[tuple[str, str], S.Field] = {}
     for spec in specs:
@@ -158,7 +187,7 @@ def classify(messages: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPE
     for spec in specs:
         cond = F.col("topic") == F.lit(spec.topic)
         kind = F.when(cond, F.lit(spec.kind)) if kind is None else kind.when(cond, F.lit(spec.kind))
-    df = messages.select(*ENVELOPE_COLUMNS, kind.alias("kind"), J.utf8_ok(text).alias("_utf8"))
+    df = _Steps().select(*ENVELOPE_COLUMNS, kind.alias("kind"), J.utf8_ok(text).alias("_utf8"))
     df = df.select("*", F.when(F.col("_utf8"), J.parse_object(text)).alias("_obj"))
 
     # One pass over the object: cast it to a struct of sub-variants holding
@@ -284,7 +313,7 @@ def classify(messages: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPE
         reason.alias("reason"),
         stage.isNull().alias("accepted"),
     ] + stored_cols
-    return df.select(*out)
+    return df.select(*out).steps
 
 
 def typed_events(classified: DataFrame, spec: S.EventSpec) -> DataFrame:

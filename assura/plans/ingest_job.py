@@ -5,9 +5,10 @@ One batch (a whole backlog, or one streaming micro-batch) goes through:
 1. collapse byte-identical copies, and drop messages the message log
    already holds (a repeat that arrives in a later batch counts once);
 2. classify, find first copies, anti-join the histories → ``stored``;
-3. persist that classified batch (Parquet, below the store root).  This
-   cuts the lineage: every later write reads the same frozen rows, so a
-   restart after a partial write rewrites identical files;
+3. persist that classified batch and the keys to store (Parquet, below
+   the store root).  This cuts the lineage: every later write reads the
+   same frozen rows, so a restart after a partial write rewrites
+   identical files;
 4. write the three history parts, the dead letters and the message log,
    each as this batch's folder (idempotent overwrite).
 
@@ -21,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,24 +50,31 @@ def _histories_touching(store: EventStore, classified: DataFrame, specs, batch_i
 
 def classify_batch(store: EventStore, envelopes: DataFrame, batch_id: int,
                    specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
-    """Steps 1-3: the persisted, classified and flagged batch."""
+    """Steps 1-3: the persisted, classified and flagged batch.
+
+    The batch record is two Parquet folders written before any table:
+    the classified messages (computed once) and the keys of the messages
+    to store (small).  A rerun finds them complete and reuses them.
+    """
     spark = store.spark
-    path = store.work_dir(batch_id)
-    if not is_complete(spark, path):
+    base = store.work_dir(batch_id)
+    classified_path, stored_path = f"{base}/classified", f"{base}/stored"
+    if not is_complete(spark, classified_path):
         messages = distinct_messages(envelopes)
         messages = _unseen(messages, store.table(MESSAGE_LOG, exclude_batch=batch_id))
-        # Used twice below (collision keys, then flags); kept for this step
-        # only.  A lost block is recomputed from unchanged inputs.
         with wide_projection_settings(spark):
-            classified = classify(messages, specs).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                flagged = P.with_stored_flag(classified, _histories_touching(store, classified, specs, batch_id),
-                                             specs)
-                flagged = flagged.withColumn("ingested_at", F.current_timestamp())
-                flagged.write.mode("overwrite").parquet(path)
-            finally:
-                classified.unpersist()
-    return spark.read.parquet(path)
+            (classify(messages, specs).withColumn("ingested_at", F.current_timestamp())
+             .write.mode("overwrite").parquet(classified_path))
+    classified = spark.read.parquet(classified_path)
+    if not is_complete(spark, stored_path):
+        histories = _histories_touching(store, classified, specs, batch_id)
+        first = P.first_copies(classified)
+        stored_ids = P.stored_event_ids(histories, specs)
+        first = first.join(stored_ids, ["topic", "event_id"], "left_anti")
+        first.select(*MESSAGE_KEY).write.mode("overwrite").parquet(stored_path)
+    marks = spark.read.parquet(stored_path).withColumn("stored", F.lit(True))
+    return (classified.join(marks, MESSAGE_KEY, "left")
+            .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
 
 
 WRITE_ORDER = ("policy_history", "claim_history", "premium_history", DEAD_LETTER, MESSAGE_LOG)

@@ -99,11 +99,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
 # hundred expressions.  Constraint propagation would infer constraints from
 # every alias (planning time grows combinatorially with the number of
 # aliased expressions); and generated methods above 8000 bytes are never
-# JIT-compiled by HotSpot, so whole-stage codegen is dropped for such
-# subtrees in favour of per-operator code split into small methods.
+# JIT-compiled by HotSpot, so whole-stage codegen is switched off for these
+# jobs: each operator gets its own generated code, split into small methods,
+# instead of one fused method that would be compiled only to be discarded.
 WIDE_PROJECTION_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.wholeStage": "false",
 }
 
 
