@@ -2,7 +2,8 @@
 
 Features are aggregated per policy (or per claim) with ordinary grouped
 aggregations, so building the training set is a few shuffles on the
-entity key; the learner is Spark ML's distributed gradient-boosted trees.
+entity key; the learners are Spark ML's distributed gradient-boosted trees
+(lapse) and a regularised logistic regression (approval).
 Fitted pipelines are saved under the given model folder so new policies
 and claims can be scored later without refitting.
 
@@ -13,7 +14,7 @@ scored, the rest train the model.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -26,14 +27,19 @@ def is_holdout(key: Column) -> Column:
     return F.substring(key, -1, 1).isin("0", "1")
 
 
-def _pipeline(categorical: list[str], numeric: list[str], seed: int = 7) -> Pipeline:
+def _pipeline(categorical: list[str], numeric: list[str], seed: int = 7, learner: str = "gbt") -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                             outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical], outputCol="features",
                                 handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    if learner == "logistic":
+        model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01,
+                                   elasticNetParam=0.0, standardization=True)
+    else:
+        model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=3, stepSize=0.1,
+                              subsamplingRate=0.8, seed=seed)
+    return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
 def _fill(df: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
@@ -89,9 +95,9 @@ def lapse_features(policy_history: DataFrame, premium_history: DataFrame, produc
 
 
 def fit_and_score(features: DataFrame, key: str, categorical: list[str], numeric: list[str],
-                  model_path: str, score_column: str) -> DataFrame:
+                  model_path: str, score_column: str, learner: str = "gbt") -> DataFrame:
     train = features.where(~is_holdout(F.col(key)))
-    model = _pipeline(categorical, numeric).fit(train)
+    model = _pipeline(categorical, numeric, learner=learner).fit(train)
     model.write().overwrite().save(model_path)
     return score(PipelineModel.load(model_path), features.where(is_holdout(F.col(key))), key, score_column)
 
@@ -110,10 +116,14 @@ def lapse_propensity(policy_history: DataFrame, premium_history: DataFrame, prod
 
 # ---- claim approval ----------------------------------------------------------
 
-APPROVAL_CATEGORICAL = ["claim_type", "product_type", "channel"]
-APPROVAL_NUMERIC = ["claim_amount", "max_days_to_process", "mean_days_to_process", "pre_decision_events",
-                    "review_events", "hours_to_review", "coverage_amount", "annual_premium", "claim_to_cover",
-                    "policy_known"]
+# Decided claims are few, so the approval model stays small: claim type
+# and claimed amount carry the signal; the policy and timing features are
+# kept in the feature table for inspection.
+APPROVAL_CATEGORICAL = ["claim_type"]
+APPROVAL_NUMERIC = ["log_claim_amount"]
+APPROVAL_ALL_NUMERIC = ["claim_amount", "log_claim_amount", "max_days_to_process", "mean_days_to_process",
+                        "pre_decision_events", "review_events", "hours_to_review", "coverage_amount",
+                        "annual_premium", "claim_to_cover", "policy_known"]
 
 
 def approval_features(claim_history: DataFrame, policy_history: DataFrame, product_catalog: DataFrame) -> DataFrame:
@@ -151,14 +161,15 @@ def approval_features(claim_history: DataFrame, policy_history: DataFrame, produ
             .drop("_any_type", "_any_policy")
             .join(policy, "policy_number", "left")
             .join(product_catalog.select("product_code", "product_type"), "product_code", "left")
-            .withColumn("claim_to_cover", F.col("claim_amount") / F.col("coverage_amount")))
-    for c in APPROVAL_NUMERIC:
+            .withColumn("claim_to_cover", F.col("claim_amount") / F.col("coverage_amount"))
+            .withColumn("log_claim_amount", F.log1p(F.greatest(F.col("claim_amount"), F.lit(0.0)))))
+    for c in APPROVAL_ALL_NUMERIC:
         rows = rows.withColumn(c, F.col(c).cast("double"))
-    return _fill(rows, APPROVAL_CATEGORICAL, APPROVAL_NUMERIC)
+    return _fill(rows, ["claim_type", "product_type", "channel"], APPROVAL_ALL_NUMERIC)
 
 
 def claim_approval(claim_history: DataFrame, policy_history: DataFrame, product_catalog: DataFrame,
                    model_path: str) -> DataFrame:
     features = approval_features(claim_history, policy_history, product_catalog)
     return fit_and_score(features, "claim_id", APPROVAL_CATEGORICAL, APPROVAL_NUMERIC, model_path,
-                         "approval_probability")
+                         "approval_probability", learner="logistic")
