@@ -349,7 +349,6 @@ def stream_replay_safe(spark: SparkSession, root: str) -> DataFrame:
     Returns every row the run added to the four outputs (histories and
     dead letters), keyed by where it came from.
     """
-    from assura.sources.store import DEAD_LETTER, MESSAGE_LOG
     from assura.streaming.ingest import run_ingest_stream
     store = new_store(spark, root, "stream-replay")
     source = table_path(root, "event_envelopes")
@@ -437,15 +436,14 @@ def policy_status_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_360_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Summarise the histories, ingest the envelopes, then refresh only the touched customers."""
-    from assura.plans.maintain import merge_policy_status, refresh_customer_summary
+    from assura.plans.maintain import merge_policy_status, refresh_customer_summary, status_rows
     from assura.sources.versioned import VersionedTable
     t = _tables(spark, root)
     store = _ingested(spark, root, "customer-refresh")
     summary = VersionedTable(spark, f"{store.root}/customer_360")
     summary.write(R.customer_360(t.policy_history, t.claim_history, t.premium_history), 0)
     status = VersionedTable(spark, f"{store.root}/policy_status")
-    from assura.plans.maintain import _status_rows
-    status.write(_status_rows(t.policy_history), 0)
+    status.write(status_rows(t.policy_history), 0)
     old_status = status.read(0)
     new_events = {s.kind: store.batch(s.history, 0) for s in S.DEFAULT_SPECS}
     new_status = merge_policy_status(status, new_events["policy"])

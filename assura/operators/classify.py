@@ -39,12 +39,14 @@ PARSE_SHAPE = "json_parse_error: payload is not exactly one JSON object"
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """One row per message ``(topic, partition, offset)``.
 
-    Repeated rows with the same position are byte-identical copies (an
-    archive overlap), so any one of them stands for the message.  This is
-    a hash aggregate on a unique key: map-side partial aggregation removes
-    copies before the shuffle and no key can be hot.
+    Rows sharing a position are byte-identical copies (an archive
+    overlap), so a plain ``distinct`` over the envelope columns removes
+    them.  That is a hash aggregate with map-side partial deduplication;
+    keeping "any one row per key" instead (``dropDuplicates`` on the key)
+    would need ``first()`` over the binary payload, which Spark can only
+    run as a sort-based aggregate over the whole feed.
     """
-    return envelopes.dropDuplicates(MESSAGE_KEY)
+    return envelopes.select(*ENVELOPE_COLUMNS).distinct()
 
 
 def _stored_types(specs: tuple[S.EventSpec, ...]) -> dict[str, str]:

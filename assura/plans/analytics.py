@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assura.functions.rounding import round_pct, round_ratio
 from assura.functions.timefns import day_start, floor_days, lag_ms, month_start, utc_instant
 from assura.operators import specs as S
-from assura.plans.reports import is_ended, latest_by, latest_policy
+from assura.plans.reports import is_ended, latest_by
 
 
 def _sources(policy: DataFrame, claim: DataFrame, premium: DataFrame, cols: list[str]) -> DataFrame:

@@ -29,7 +29,7 @@ STATUS_COLUMNS = ["policy_number", "customer_id", "product_code", "channel", "cu
                   "coverage_amount", "annual_premium", "last_event_at"]
 
 
-def _status_rows(policy_events: DataFrame) -> DataFrame:
+def status_rows(policy_events: DataFrame) -> DataFrame:
     """Latest event per policy, keeping ``event_id`` for later tie-breaks."""
     latest = R.latest_by(policy_events, "policy_number", ["event_timestamp", "event_id"],
                          ["event_id", "customer_id", "product_code", "channel", "event_type",
@@ -52,14 +52,14 @@ def merge_policy_status(table: VersionedTable, new_policy_events: DataFrame,
     if current is None:
         if initial_history is None:
             raise ValueError("the status table is empty; pass the history to start from")
-        table.write(_status_rows(initial_history), 0)
+        table.write(status_rows(initial_history), 0)
         current = table.read()
     cols = ["policy_number", "customer_id", "product_code", "channel", "event_type", "coverage_amount",
             "annual_premium", "event_timestamp", "event_id"]
     new_events = new_policy_events.select(*cols)
     touched = new_events.select("policy_number").distinct()
     carried = current.join(touched, "policy_number", "left_anti")
-    reselected = _status_rows(_as_events(current.join(touched, "policy_number", "left_semi"))
+    reselected = status_rows(_as_events(current.join(touched, "policy_number", "left_semi"))
                               .unionByName(new_events))
     version = table.write(carried.unionByName(reselected))
     return table.read(version)

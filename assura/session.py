@@ -102,10 +102,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
 # JIT-compiled by HotSpot, so whole-stage codegen is switched off for these
 # jobs: each operator gets its own generated code, split into small methods,
 # instead of one fused method that would be compiled only to be discarded.
+# Decoding costs far more CPU per byte than a typical projection, so the
+# shuffle feeding it keeps spark.sql.shuffle.partitions partitions instead
+# of being merged by size (which packs a whole batch into a few tasks).
 WIDE_PROJECTION_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
