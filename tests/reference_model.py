@@ -149,3 +149,23 @@ def classify(topic: str, value: bytes | None) -> tuple[str | None, str | None]:
     if bad:
         return "storage", "storage_validation: " + ", ".join(bad)
     return None, None
+
+
+def stored_values(topic: str, value: bytes) -> dict:
+    """Typed values an accepted message is stored with (epoch ms for the timestamp)."""
+    obj = parse(value)
+    kind, fields = TOPICS[topic]
+    out = {}
+    for name, k in fields:
+        x = obj[name]
+        if k == "i":
+            out[name] = coerce_int(x)[1]
+        elif name.endswith("_date"):
+            out[name] = dt.date.fromisoformat(x) if x is not None else None
+        else:
+            out[name] = x
+    if kind == "claim":
+        out["loss_ratio"] = loss_ratio_units(out["approved_amount"], out["claim_amount"])
+    if kind == "premium":
+        out["is_lapse_risk"] = out["days_overdue"] >= 30
+    return out

@@ -177,3 +177,21 @@ def test_loss_ratio_rounds_like_binary_half_even(spark, k):
     from assura.functions.rounding import round4_binary_half_even
     got = spark.range(1).select(round4_binary_half_even(F.lit(k / 20000.0)).alias("u")).first().u
     assert got == M.loss_ratio_units(k, 20000)
+
+
+def test_stored_values_match_model(spark, sf001):
+    import datetime as dt
+    from assura.operators import specs as S
+    env = spark.read.parquet(os.path.join(sf001, "event_envelopes.parquet"))
+    accepted = classify(distinct_messages(env)).where("accepted").collect()
+    assert accepted
+    by_kind = {"policy": S.POLICY, "claim": S.CLAIM, "premium": S.PREMIUM}
+    for row in accepted:
+        want = M.stored_values(row.topic, row.value)
+        for col in by_kind[row.kind].stored_columns:
+            got = row[col]
+            if col == "event_timestamp":
+                got = int(got.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+            elif col == "loss_ratio":
+                got = int(got * 10000)
+            assert got == want[col], (row.topic, row.partition, row.offset, col, got, want[col])
