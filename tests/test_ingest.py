@@ -94,11 +94,18 @@ def test_stream_in_several_batches_equals_batch_ingest(spark, sf001):
     batch = {(r.topic, r.partition, r.offset): (r.status, r.stage, r.reason, r.stored)
              for r in jobs.ingest_batch(spark, sf001).collect()}
     assert set(streamed) == set(batch)
-    differing = [k for k in batch if batch[k] != streamed[k]]
-    # Stored flags may differ only for event ids whose accepted copies sit in different partitions.
+    differing = {k for k in batch if batch[k] != streamed[k]}
     for k in differing:
         assert batch[k][:3] == streamed[k][:3], k
-    assert len(differing) <= 2 * len({k[0] for k in differing}) * 10
+    # Stored flags may differ only where an event's accepted copies sit in different partitions
+    # (then the copy from the earliest micro-batch is stored).
+    from assura.plans.ingest import classified_messages
+    accepted = classified_messages(spark.read.parquet(table_path(sf001, "event_envelopes"))) \
+        .where("accepted").select("topic", "partition", "offset", "event_id")
+    spread = {(r.topic, r.event_id) for r in accepted.groupBy("topic", "event_id")
+              .agg(F.count_distinct("partition").alias("n")).where("n > 1").collect()}
+    position_event = {(r.topic, r.partition, r.offset): (r.topic, r.event_id) for r in accepted.collect()}
+    assert all(position_event[k] in spread for k in differing)
 
 
 def test_replay_after_stop_adds_nothing_twice(spark, sf001):
