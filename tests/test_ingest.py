@@ -180,3 +180,18 @@ def test_streaming_reports_equal_batch_reports(spark, sf001):
         got = stream_job(spark, sf001)
         want = batch_job(spark, sf001).select(*got.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_reject_monitor_matches_batch_counts(spark, sf001):
+    from assura.functions.rounding import round_pct
+    from assura.plans.ingest import classified_messages
+    got = jobs.stream_reject_monitor(spark, sf001)
+    c = classified_messages(spark.read.parquet(table_path(sf001, "event_envelopes")))
+    w = F.window("msg_timestamp", "1 hour").start
+    totals = c.groupBy(w.alias("window_start"), "topic").agg(F.count(F.lit(1)).alias("n"))
+    rejects = c.where(~F.col("accepted")).groupBy(w.alias("window_start"), "topic", "stage") \
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    want = rejects.join(totals, ["window_start", "topic"]).select(
+        "window_start", "topic", "stage", "rejected", round_pct(F.col("rejected"), F.col("n")).alias("share_pct"))
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
