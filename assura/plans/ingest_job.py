@@ -10,7 +10,7 @@ One batch (a whole backlog, or one streaming micro-batch) goes through:
    same frozen rows, so a restart after a partial write rewrites
    identical files;
 4. write the three history parts, the dead letters and the message log,
-   each as this batch's folder (idempotent overwrite).
+   each as this batch's folder (idempotent overwrite), as concurrent jobs.
 
 The two "already seen?" checks are semi-joins from the big stored side to
 the batch's keys, then an anti-join against those few hits, so the batch
@@ -21,6 +21,7 @@ batch keys (sized by ``spark.sql.autoBroadcastJoinThreshold``).
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,10 +99,15 @@ def ingest_batch(store: EventStore, envelopes: DataFrame, batch_id: int = 0,
         *MESSAGE_KEY, F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         "stage", "reason", "stored", "event_id")
     order = [t for t in WRITE_ORDER if t in outputs] + [t for t in outputs if t not in WRITE_ORDER]
-    for table in order:
-        store.write_batch(table, outputs[table], batch_id)
-        if after_write is not None:
-            after_write(table, batch_id)
+    # The writes are independent and each is an idempotent overwrite of its
+    # own folder, so they run as concurrent Spark jobs; a failure in any of
+    # them fails the batch, and rerunning the batch rewrites all of them.
+    with ThreadPoolExecutor(max_workers=len(order)) as pool:
+        futures = {pool.submit(store.write_batch, table, outputs[table], batch_id): table for table in order}
+        for future in as_completed(futures):
+            future.result()
+            if after_write is not None:
+                after_write(futures[future], batch_id)
     return P.ingest_status(flagged)
 
 
