@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assura.operators.classify import classify, distinct_messages
 from assura.plans import ingest as P
-from tests import reference_model as M
+from tests import python_model as M
 
 ENVELOPE_DDL = "topic string, partition int, offset long, key binary, value binary, msg_timestamp timestamp"
 

@@ -1,4 +1,4 @@
-"""Every history query against its reference SQL, run by DuckDB over the same files."""
+"""Every history query against its oracle SQL, run by DuckDB over the same files."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from assura.testing.compare import diff, duckdb_over, rows_of_duckdb, rows_of_sp
 SQL_DIR = Path(jobs.__file__).resolve().parent / "plans" / "sql"
 UTC = dt.timezone.utc
 
-# The lookups' reference SQL fixes these parameters.
+# The lookups' oracle SQL fixes these parameters.
 PARAMETERISED = {
     "filtered_event_scan": lambda s, r: jobs.filtered_event_scan(
         s, r, event_type="POLICY_ISSUED", channel="DIGITAL",
@@ -32,7 +32,7 @@ def _query(name):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf001, odd_dir, folder_name, name):
+def test_query_matches_oracle_sql(spark, sf001, odd_dir, folder_name, name):
     folder = sf001 if folder_name == "sf0.01" else odd_dir
     con = duckdb_over(folder)
     df = _query(name)(spark, folder)
