@@ -164,5 +164,9 @@ def archive_envelopes(envelopes: DataFrame, archive_root: str) -> None:
     if path_exists(spark, archive_root):
         existing = spark.read.parquet(archive_root).select("topic", "archive_date", "partition", "offset")
         messages = messages.join(existing, ["topic", "archive_date", "partition", "offset"], "left_anti")
+    # Rebalance on the folder columns: adaptive execution gathers each topic-day into few files and
+    # splits a day holding a large share of the feed across tasks, instead of every task writing a
+    # small file into every folder.
     (messages.select("topic", "partition", "offset", "key", "value", "msg_timestamp", "archive_date")
+     .hint("rebalance", "topic", "archive_date")
      .write.mode("append").partitionBy("topic", "archive_date").parquet(archive_root))
