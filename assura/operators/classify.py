@@ -162,6 +162,12 @@ def classify(messages: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPE
 
     The column expressions are built once per spec tuple and session and
     reused, so classifying each streaming micro-batch costs only analysis.
+
+    Filter on the derived columns (``accepted``, ``stage``, ...) only after
+    materialising the result (see
+    :func:`assura.plans.ingest.classified_messages`): the optimizer would
+    otherwise push such filters back through every projection, inlining
+    the whole decode into the predicate.
     """
     key = (id(messages.sparkSession.sparkContext), *[id(s) for s in specs])
     cached = _STEPS_CACHE.get(key)

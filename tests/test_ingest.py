@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from assura import jobs
 from assura.operators import specs as S
-from assura.operators.classify import classify
 from assura.plans.ingest_job import ingest_batch
 from assura.session import work_dir
 from assura.sources.store import DEAD_LETTER, MESSAGE_LOG, EventStore
@@ -120,12 +119,13 @@ def test_replay_after_stop_adds_nothing_twice(spark, sf001):
 
 
 def test_published_messages_decode_back_to_stored_rows(spark, sf001):
+    from assura.plans.ingest import classified_messages
     published = jobs.publish_events(spark, sf001)
     envelopes = published.select("topic", F.lit(0).alias("partition"),
                                  F.monotonically_increasing_id().alias("offset"),
                                  F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
                                  F.lit(None).cast("timestamp").alias("msg_timestamp"))
-    decoded = classify(envelopes)
+    decoded = classified_messages(envelopes)
     assert decoded.where(~F.col("accepted") & (F.col("stage") != "storage")).count() == 0
     policies = spark.read.parquet(table_path(sf001, "policy_history"))
     back = decoded.where(F.col("kind") == "policy").select(*S.POLICY.field_names)
