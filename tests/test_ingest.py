@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from assura import jobs
@@ -28,6 +29,12 @@ def _premium(event_id, amount=12000, **kw):
     return json.dumps(event).encode()
 
 
+@pytest.fixture(scope="module")
+def batch_status(spark, sf001):
+    """Per-message status of one batch ingest of the sf0.01 envelopes."""
+    return {(r.topic, r.partition, r.offset): r for r in jobs.ingest_batch(spark, sf001).collect()}
+
+
 def _empty_store(spark, label):
     return EventStore(spark, work_dir(spark, label))
 
@@ -60,14 +67,13 @@ def test_first_accepted_copy_is_stored_once(spark):
     assert store.table(DEAD_LETTER).count() == 2
 
 
-def test_batch_ingest_counts_and_idempotence(spark, sf001):
-    status = jobs.ingest_batch(spark, sf001)
+def test_batch_ingest_counts_and_idempotence(spark, sf001, batch_status):
     distinct = spark.read.parquet(table_path(sf001, "event_envelopes")).select("topic", "partition", "offset") \
         .distinct().count()
-    counts = status.groupBy("status").count().collect()
-    assert sum(r["count"] for r in counts) == distinct
-    assert status.where(F.col("stored") & (F.col("status") != "accepted")).count() == 0
-    stored_ids = status.where("stored").count()
+    assert len(batch_status) == distinct
+    assert all(r.status in ("accepted", "rejected") for r in batch_status.values())
+    assert not any(r.stored and r.status != "accepted" for r in batch_status.values())
+    stored_ids = sum(1 for r in batch_status.values() if r.stored)
     accepted_new = jobs.new_events_anti_join(spark, sf001).count()
     assert stored_ids == accepted_new
 
@@ -83,15 +89,14 @@ def _split_by_time(spark, folder, parts):
     return out
 
 
-def test_stream_in_several_batches_equals_batch_ingest(spark, sf001):
+def test_stream_in_several_batches_equals_batch_ingest(spark, sf001, batch_status):
     source = _split_by_time(spark, sf001, 4)
     base = {s.history: table_path(sf001, s.history) for s in S.DEFAULT_SPECS}
     store = EventStore(spark, work_dir(spark, "t-stream"), base)
     run_ingest_stream(spark, source, store, f"{store.root}/_ckpt", max_files_per_trigger=1)
     streamed = {(r.topic, r.partition, r.offset): (r.status, r.stage, r.reason, r.stored)
                 for r in store.table(MESSAGE_LOG).collect()}
-    batch = {(r.topic, r.partition, r.offset): (r.status, r.stage, r.reason, r.stored)
-             for r in jobs.ingest_batch(spark, sf001).collect()}
+    batch = {k: (r.status, r.stage, r.reason, r.stored) for k, r in batch_status.items()}
     assert set(streamed) == set(batch)
     differing = {k for k in batch if batch[k] != streamed[k]}
     for k in differing:
@@ -107,15 +112,16 @@ def test_stream_in_several_batches_equals_batch_ingest(spark, sf001):
     assert all(position_event[k] in spread for k in differing)
 
 
-def test_replay_after_stop_adds_nothing_twice(spark, sf001):
+def test_replay_after_stop_adds_nothing_twice(spark, sf001, batch_status):
     out = jobs.stream_replay_safe(spark, sf001).collect()
     keys = [(r.target, r.topic, r.partition, r.offset) for r in out]
     assert len(keys) == len(set(keys))
     hist = [(r.target, r.event_id) for r in out if r.target != "dead_letter"]
     assert len(hist) == len(set(hist))
-    status = jobs.ingest_batch(spark, sf001)
-    assert len(hist) == status.where("stored").count()
-    assert len(out) - len(hist) == status.where("status = 'rejected'").count()
+    stored = {k for k, r in batch_status.items() if r.stored}
+    assert {(r.topic, r.partition, r.offset) for r in out if r.target != "dead_letter"} == stored
+    rejected = {k for k, r in batch_status.items() if r.status == "rejected"}
+    assert {(r.topic, r.partition, r.offset) for r in out if r.target == "dead_letter"} == rejected
 
 
 def test_published_messages_decode_back_to_stored_rows(spark, sf001):
