@@ -31,163 +31,199 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 # ---- reports -----------------------------------------------------------------
 
 def daily_new_policies(spark: SparkSession, root: str) -> DataFrame:
+    """Issued policy volume by UTC day, product, product type and channel."""
     t = _tables(spark, root)
     return R.daily_new_policies(t.policy_history, t.product_catalog)
 
 
 def policy_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each policy's current status from its latest event, ended policies included."""
     return R.policy_status_snapshot(_tables(spark, root).policy_history)
 
 
 def monthly_claim_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Claim outcomes by UTC month and claim type."""
     return R.monthly_claim_analysis(_tables(spark, root).claim_history)
 
 
 def premium_collection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Premium collection and arrears by UTC month."""
     return R.premium_collection_rate(_tables(spark, root).premium_history)
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer with an active policy: cover, premium, policy dates, claims, lapse risk, tier."""
     t = _tables(spark, root)
     return R.customer_360(t.policy_history, t.claim_history, t.premium_history)
 
 
 def customer_claim_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted claim events per customer over all claim history."""
     return R.customer_claim_counts(_tables(spark, root).claim_history)
 
 
 def customer_lapse_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lapse-risk premium events per customer over all premium history."""
     return R.customer_lapse_counts(_tables(spark, root).premium_history)
 
 
 def latest_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Each policy's latest stored event."""
     return R.latest_policy(_tables(spark, root).policy_history)
 
 
 def active_policies(spark: SparkSession, root: str) -> DataFrame:
+    """Policies whose latest event does not end them."""
     return R.active_policies(_tables(spark, root).policy_history)
 
 
 def customer_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Tier of each customer with active policies, by total active annual premium."""
     return R.customer_tier(_tables(spark, root).policy_history)
 
 
 def policy_product_join(spark: SparkSession, root: str) -> DataFrame:
+    """Policy events with their catalog product type; unknown products drop out."""
     t = _tables(spark, root)
     return R.policy_product_join(t.policy_history, t.product_catalog)
 
 
 def customer_claims_join(spark: SparkSession, root: str) -> DataFrame:
+    """Active-policy customers with their submitted-claim count."""
     t = _tables(spark, root)
     return R.customer_claims_join(t.policy_history, t.claim_history)
 
 
 def customer_premiums_join(spark: SparkSession, root: str) -> DataFrame:
+    """Active-policy customers with their lapse-risk premium count."""
     t = _tables(spark, root)
     return R.customer_premiums_join(t.policy_history, t.premium_history)
 
 
 def issued_policies(spark: SparkSession, root: str) -> DataFrame:
+    """Stored policy events of type POLICY_ISSUED."""
     return R.issued_policies(_tables(spark, root).policy_history)
 
 
 def policy_status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Policies and their share by current status."""
     return R.policy_status_distribution(_tables(spark, root).policy_history)
 
 
 # ---- analytics -------------------------------------------------------------
 
 def claim_lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each claim's final status, key dates, amounts and days to payment."""
     return A.claim_lifecycle_summary(_tables(spark, root).claim_history)
 
 
 def policy_lifecycle_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Ended policies with their days in force."""
     return A.policy_lifecycle_duration(_tables(spark, root).policy_history)
 
 
 def agent_monthly_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent and month: issued, renewed and ended events and issued premium."""
     return A.agent_monthly_performance(_tables(spark, root).policy_history)
 
 
 def channel_product_monthly_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Issued premium per month, channel and product type, with its share of the month."""
     t = _tables(spark, root)
     return A.channel_product_monthly_mix(t.policy_history, t.product_catalog)
 
 
 def loss_ratio_by_product_type(spark: SparkSession, root: str) -> DataFrame:
+    """Approved versus submitted claim amounts by product type and claim type."""
     t = _tables(spark, root)
     return A.loss_ratio_by_product_type(t.claim_history, t.policy_history, t.product_catalog)
 
 
 def orphan_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Claims filed against policy numbers with no stored policy event."""
     t = _tables(spark, root)
     return A.orphan_claims(t.claim_history, t.policy_history)
 
 
 def unknown_product_events(spark: SparkSession, root: str) -> DataFrame:
+    """Product codes used by policy events but missing from the catalog."""
     t = _tables(spark, root)
     return A.unknown_product_events(t.policy_history, t.product_catalog)
 
 
 def customer_mismatch_events(spark: SparkSession, root: str) -> DataFrame:
+    """Claim and premium events naming another customer than the policy's latest event."""
     t = _tables(spark, root)
     return A.customer_mismatch_events(t.policy_history, t.claim_history, t.premium_history)
 
 
 def premium_overdue_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Premium events by month and overdue band, with the amount overdue."""
     return A.premium_overdue_aging(_tables(spark, root).premium_history)
 
 
 def event_type_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each stored event's type is one its topic publishes."""
     t = _tables(spark, root)
     return A.event_type_contract(t.policy_history, t.claim_history, t.premium_history)
 
 
 def event_type_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored event types outside their topic's published set, with volumes and sightings."""
     t = _tables(spark, root)
     return A.event_type_drift(t.policy_history, t.claim_history, t.premium_history)
 
 
 def renewal_premium_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each renewal's premium against the premium at the policy's first issue."""
     return A.renewal_premium_change(_tables(spark, root).policy_history)
 
 
 def premium_payment_timeliness(spark: SparkSession, root: str) -> DataFrame:
+    """Days from due date to payment by payment month and method."""
     return A.premium_payment_timeliness(_tables(spark, root).premium_history)
 
 
 def top_customers_by_premium(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 customers with the most collected premium."""
     return A.top_customers_by_premium(_tables(spark, root).premium_history)
 
 
 def policy_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per issue-month cohort, policies not yet ended, month by month."""
     return A.policy_cohort_retention(_tables(spark, root).policy_history)
 
 
 def customer_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's stored activity across the three histories."""
     t = _tables(spark, root)
     return A.customer_activity_summary(t.policy_history, t.claim_history, t.premium_history)
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest lag by history and month, with events more than a day late."""
     t = _tables(spark, root)
     return A.late_arrival_report(t.policy_history, t.claim_history, t.premium_history)
 
 
 def dead_letter_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dead letters by original topic and rejection stage."""
     return A.dead_letter_reason_summary(_tables(spark, root).dead_letter_log)
 
 
 def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active customers per UTC day (exact on small days)."""
     t = _tables(spark, root)
     return A.approx_distinct_customers_daily(t.policy_history, t.claim_history, t.premium_history)
 
 
 def approx_claim_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of submitted claim amounts."""
     return A.approx_claim_amount_quantiles(_tables(spark, root).claim_history)
 
 
 def approx_ingest_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate ingest-lag percentiles per history, with exact counts and maximum."""
     t = _tables(spark, root)
     return A.approx_ingest_lag_percentiles(t.policy_history, t.claim_history, t.premium_history)
 
@@ -196,16 +232,19 @@ def filtered_event_scan(spark: SparkSession, root: str, event_type: str | None =
                         product_code: str | None = None, channel: str | None = None,
                         customer_id: str | None = None, start: dt.datetime | None = None,
                         end: dt.datetime | None = None) -> DataFrame:
+    """Policy events matching the given filters; ``[start, end)`` on event time."""
     return A.filtered_event_scan(_tables(spark, root).policy_history, event_type, product_code,
                                  channel, customer_id, start, end)
 
 
 def lapse_risk_premium_scan(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Lapse-risk premium events with event time in ``[start, end)``."""
     return A.lapse_risk_premium_scan(_tables(spark, root).premium_history, start, end)
 
 
 def customer_event_lookup(spark: SparkSession, root: str, customer_id: str,
                           claim_type: str | None = None) -> DataFrame:
+    """Every stored event of one customer, claims optionally narrowed by claim type."""
     t = _tables(spark, root)
     return A.customer_event_lookup(t.policy_history, t.claim_history, t.premium_history, customer_id, claim_type)
 
@@ -217,76 +256,94 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each message payload is one JSON object, with the parse reason."""
     return P.json_decode(_classified(spark, root))
 
 
 def topic_route(spark: SparkSession, root: str) -> DataFrame:
+    """The event contract chosen by topic for each parsed message."""
     return P.topic_route(_classified(spark, root))
 
 
 def policy_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Schema errors of each parsed policy message."""
     return P.schema_check(_classified(spark, root), S.POLICY)
 
 
 def claim_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Schema errors of each parsed claim message."""
     return P.schema_check(_classified(spark, root), S.CLAIM)
 
 
 def premium_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Schema errors of each parsed premium message."""
     return P.schema_check(_classified(spark, root), S.PREMIUM)
 
 
 def policy_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Business-rule failures of each schema-valid policy message."""
     return P.business_rules(_classified(spark, root), S.POLICY)
 
 
 def claim_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Business-rule failures of each schema-valid claim message."""
     return P.business_rules(_classified(spark, root), S.CLAIM)
 
 
 def premium_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Business-rule failures of each schema-valid premium message."""
     return P.business_rules(_classified(spark, root), S.PREMIUM)
 
 
 def storage_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of rule-valid messages that the stored types cannot hold."""
     return P.storage_validation(_classified(spark, root))
 
 
 def storage_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted messages converted to stored column types."""
     return P.storage_projection(_classified(spark, root))
 
 
 def accept_reject_split(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted or rejected, and the first failing stage, per message."""
     return P.accept_reject_split(_classified(spark, root))
 
 
 def claim_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Loss ratio of each accepted claim message."""
     return P.claim_loss_ratio(_classified(spark, root))
 
 
 def premium_lapse_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Lapse-risk flag of each accepted premium message."""
     return P.premium_lapse_risk(_classified(spark, root))
 
 
 def dedup_event_id(spark: SparkSession, root: str) -> DataFrame:
+    """First accepted copy of each event id per topic."""
     return P.dedup_event_id(_classified(spark, root))
 
 
 def new_events_anti_join(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted event ids their topic's history does not hold yet."""
     t = _tables(spark, root)
     histories = {s.history: t.history(s.history) for s in S.DEFAULT_SPECS}
     return P.new_event_ids(P.classified_messages(t.envelopes), histories)
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted and rejected messages per topic (accepted counted before dedup)."""
     return P.ingest_counts(_classified(spark, root))
 
 
 def envelope_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes of the three event topics, one row per message, bytes untouched."""
     return P.envelope_scan(_tables(spark, root).envelopes, tuple(s.topic for s in S.DEFAULT_SPECS))
 
 
 def envelope_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids seen in several messages of a topic: replays versus re-sends."""
     return P.envelope_duplicate_audit(_classified(spark, root))
 
 
@@ -312,18 +369,22 @@ def _sink(spark: SparkSession, root: str, table: str, columns: list[str]) -> Dat
 
 
 def policy_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Policy rows an ingest of all envelopes appends."""
     return _sink(spark, root, S.POLICY.history, S.POLICY.stored_columns)
 
 
 def claim_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Claim rows (with loss ratio) an ingest of all envelopes appends."""
     return _sink(spark, root, S.CLAIM.history, S.CLAIM.stored_columns)
 
 
 def premium_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Premium rows (with lapse-risk flag) an ingest of all envelopes appends."""
     return _sink(spark, root, S.PREMIUM.history, S.PREMIUM.stored_columns)
 
 
 def dead_letter_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Dead letters an ingest of all envelopes writes."""
     return _sink(spark, root, DEAD_LETTER, ["original_topic", "partition", "offset", "reason", "raw"])
 
 
@@ -390,6 +451,7 @@ def replay_outputs(store: EventStore) -> DataFrame:
 
 
 def stream_reject_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rejected messages per topic and stage, from the envelope stream."""
     from assura.streaming.monitor import run_reject_monitor
     out = work_dir(configure(spark), "reject-monitor")
     return run_reject_monitor(spark, table_path(root, "event_envelopes"), f"{out}/table", f"{out}/_checkpoint")
@@ -404,14 +466,17 @@ def _report_stream(spark: SparkSession, root: str, kind: str, history: str) -> D
 
 
 def stream_daily_new_policies(spark: SparkSession, root: str) -> DataFrame:
+    """The daily new-policy report maintained from the policy history stream."""
     return _report_stream(spark, root, "daily_new_policies", "policy_history")
 
 
 def stream_monthly_claim_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly claim report maintained from the claim history stream."""
     return _report_stream(spark, root, "monthly_claim_analysis", "claim_history")
 
 
 def stream_premium_collection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly premium collection report maintained from the premium history stream."""
     return _report_stream(spark, root, "premium_collection_rate", "premium_history")
 
 
@@ -452,12 +517,14 @@ def customer_360_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Re-ingest dead-lettered payloads; those that now pass are stored once."""
     from assura.plans.maintain import replay_dead_letters
     store = new_store(spark, root, "dlq-replay")
     return replay_dead_letters(store, _tables(spark, root).dead_letter_log, 0)
 
 
 def raw_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every envelope to Parquet by topic and UTC day; returns the archive."""
     from assura.plans.maintain import archive_envelopes
     archive = work_dir(configure(spark), "raw-archive")
     archive_envelopes(_tables(spark, root).envelopes, archive)
@@ -499,6 +566,7 @@ def jdbc_sink(spark: SparkSession, root: str, url: str | None = None) -> DataFra
 
 
 def sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the tables and five reports as SQL views; row count of each name."""
     from assura.plans.catalog import register_views, view_row_counts
     t = _tables(spark, root)
     tables = {n: t.read(n) for n in ("policy_history", "claim_history", "premium_history", "product_catalog")}
@@ -563,12 +631,14 @@ def lapse_propensity_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_approval_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on non-hold-out decided claims, save the model, score the hold-out claims."""
     from assura.models.propensity import claim_approval
     t = _tables(spark, root)
     return claim_approval(t.claim_history, t.policy_history, t.product_catalog, work_dir(spark, "approval-model"))
 
 
 def linked_customer_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Customers connected through shared policy numbers, with group sizes."""
     from assura.plans.graph import linked_customer_groups as groups
     t = _tables(spark, root)
     return groups(t.policy_history, t.claim_history, t.premium_history)
