@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assura.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, sharding, toxicity
+from assura.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, repeats, sharding, token_files, toxicity
 from assura.session import work_dir
 
 
@@ -75,3 +75,16 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(known)
     return docs.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
                        model.column(F.col("text")).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every string of 400 bytes that occurs more than once out of all documents."""
+    cleaned = repeats.remove_repeats(table(spark, folder, "documents"), length=400)
+    return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token ids, read them back and list where each document lies."""
+    path = work_dir(spark, "tokens")
+    token_files.write_tokens(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read_index(spark, path).withColumnRenamed("id", "doc_id")

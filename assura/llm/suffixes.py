@@ -19,20 +19,20 @@ def named(*columns: np.ndarray) -> np.ndarray:
     for column in columns[1:]:
         _, key = np.unique(key, return_inverse=True)
         key = key.astype(np.uint64) * np.uint64(int(column.max(initial=0)) + 1) + column.astype(np.uint64)
-    return np.unique(key, return_inverse=True)[1].astype(np.int64) + 1
+    return np.unique(key, return_inverse=True)[1] + 1
 
 
-def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
-    """Places of all suffixes in order of at least their first ``length`` symbols; symbols are above 0."""
+def suffix_order(text: np.ndarray) -> np.ndarray:
+    """Places of all suffixes in their order; symbols are above 0."""
     n = len(text)
     if n < 3:
-        return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), np.int64)
+        return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), dtype=np.int64)
     t = np.concatenate([text.astype(np.int64), np.zeros(4, np.int64)])
-    one, two, rest = (np.arange(k, n + (k > 0), 3) for k in (1, 2, 0))
+    one, two, rest = (np.arange(k, n, 3) for k in (1, 2, 0))
     sample = np.concatenate([one, two])
     names = named(t[sample] * (int(t.max()) + 1) + t[sample + 1], t[sample + 2])
-    if length > 3 and names.max() < len(sample):
-        inner = suffix_order(np.concatenate([names[:len(one)] + 1, [1], names[len(one):] + 1]), -(-length // 3))
+    if names.max() < len(sample):
+        inner = suffix_order(np.concatenate([names[:len(one)] + 1, [1], names[len(one):] + 1]))
         inner = inner[inner != len(one)]
         order = sample[np.where(inner > len(one), inner - 1, inner)]
     else:
@@ -41,7 +41,6 @@ def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
     rank[order] = np.arange(1, len(order) + 1)
 
     width = len(order) + 1
-    order = order[order < n]
     ones, twos = order[order % 3 == 1], order[order % 3 == 2]
     behind_one = lambda at: t[at] * width + rank[at + 1]
     rest = rest[np.argsort(behind_one(rest), kind="stable")]
@@ -62,7 +61,7 @@ def repeated_prefixes(text: np.ndarray, starts: np.ndarray, length: int) -> np.n
     ``starts`` is a boolean array over the places of ``text``; each start has
     ``length`` bytes behind it.  Returns (places in suffix order, numbers).
     """
-    order = suffix_order(text.astype(np.int64) + 1, length)
+    order = suffix_order(text.astype(np.int64) + 1)
     order = order[starts[order]]
     windows = np.lib.stride_tricks.sliding_window_view(text, length)
     new = np.ones(len(order), bool)
