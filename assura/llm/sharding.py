@@ -49,8 +49,9 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 11, bucket
     permuted = staged(scattered.groupBy("bucket").agg(F.collect_list("document").alias("documents"))
                       .select("bucket", F.posexplode(F.shuffle("documents", seed)).alias("nth", "document")), "buckets")
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = permuted.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_bucket")).select(
-        "bucket", F.coalesce(F.sum("n_bucket").over(before), F.lit(0)).alias("offset"))
+    # Written, so that Spark knows its size and need not shuffle the documents to join it.
+    offsets = staged(permuted.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_bucket")).select(
+        "bucket", F.coalesce(F.sum("n_bucket").over(before), F.lit(0)).alias("offset")), "bucket-offsets")
     n = max(total["n"], 1)
     at = F.col("offset") + F.col("nth")
     placed = (permuted.join(offsets, "bucket").select("document", at.alias("at"))
