@@ -11,14 +11,22 @@ from __future__ import annotations
 import numpy as np
 
 CHUNK = 1 << 15
+#: Keys below this are named with a table, others by sorting.
+TABLE = 1 << 25
 
 
 def named(*columns: np.ndarray) -> np.ndarray:
     """Names 1, 2, ... of rows in sorted order; equal rows share a name."""
-    key = columns[0].astype(np.uint64)
+    key = columns[0].astype(np.int64)
     for column in columns[1:]:
-        _, key = np.unique(key, return_inverse=True)
-        key = key.astype(np.uint64) * np.uint64(int(column.max(initial=0)) + 1) + column.astype(np.uint64)
+        most = int(column.max(initial=0)) + 1
+        if int(key.max(initial=0)) >= (1 << 62) // most:
+            key = named(key)
+        key = key * most + column
+    if key.max(initial=0) < TABLE:
+        present = np.zeros(int(key.max(initial=0)) + 1, bool)
+        present[key] = True
+        return np.cumsum(present, dtype=np.int32)[key].astype(np.int64)
     return np.unique(key, return_inverse=True)[1] + 1
 
 
@@ -30,7 +38,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     t = np.concatenate([text.astype(np.int64), np.zeros(4, np.int64)])
     one, two, rest = (np.arange(k, n, 3) for k in (1, 2, 0))
     sample = np.concatenate([one, two])
-    names = named(t[sample] * (int(t.max()) + 1) + t[sample + 1], t[sample + 2])
+    names = named(t[sample], t[sample + 1], t[sample + 2])
     if names.max() < len(sample):
         inner = suffix_order(np.concatenate([names[:len(one)] + 1, [1], names[len(one):] + 1]))
         inner = inner[inner != len(one)]
@@ -44,8 +52,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     ones, twos = order[order % 3 == 1], order[order % 3 == 2]
     behind_one = lambda at: t[at] * width + rank[at + 1]
     rest = rest[np.argsort(behind_one(rest), kind="stable")]
-    pairs = named(t[np.concatenate([rest, twos])] * (int(t.max()) + 1) + t[np.concatenate([rest, twos]) + 1]) * width
-    behind_two = pairs + rank[np.concatenate([rest, twos]) + 2]
+    both = np.concatenate([rest, twos])
+    behind_two = named(t[both], t[both + 1]) * width + rank[both + 2]
     before = np.searchsorted(behind_one(ones), behind_one(rest)) + np.searchsorted(behind_two[len(rest):], behind_two[:len(rest)])
     merged = np.empty(n, np.int64)
     place = before + np.arange(len(rest))
