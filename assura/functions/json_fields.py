@@ -99,8 +99,8 @@ def sql_literal(text: str) -> str:
 
 
 def coerce_string(token: str, text: str, nullable: bool = False) -> Coerced:
-    """Coerce a string field given the column names of its token and string value."""
-    is_str = f"startswith({token}, '\"')"
+    """Coerce a string field given the column names of its token and its value, which is null unless a JSON string."""
+    is_str = f"{text} IS NOT NULL"
     ok = f"({is_str} OR {token} = 'null')" if nullable else is_str
     return Coerced(F.expr(f"coalesce({ok}, false)"), F.expr(f"CASE WHEN {is_str} THEN {text} END"))
 
@@ -126,7 +126,7 @@ def coerce_integer(token: str) -> Coerced:
     value = (f"CASE WHEN NOT {ok} THEN NULL WHEN {fast} IS NOT NULL THEN {fast} "
              f"WHEN {is_bool} THEN CASE WHEN {t} = 'true' THEN 1L ELSE 0L END "
              f"WHEN {quoted} OR {plain} THEN try_cast({lead} AS BIGINT) "
-             f"WHEN abs({dbl}) < 9.2e18 THEN cast({dbl} AS BIGINT) END")
+             f"WHEN {dbl} >= -9223372036854775808D AND {dbl} < 9223372036854775808D THEN cast({dbl} AS BIGINT) END")
     approx = (f"CASE WHEN NOT {ok} THEN NULL WHEN {fast} IS NOT NULL THEN cast({fast} AS DOUBLE) "
               f"WHEN {is_bool} THEN CASE WHEN {t} = 'true' THEN 1.0D ELSE 0.0D END "
               f"WHEN {quoted} OR {plain} THEN try_cast({lead} AS DOUBLE) ELSE {dbl} END")

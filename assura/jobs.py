@@ -365,7 +365,7 @@ def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
 def _sink(spark: SparkSession, root: str, table: str, columns: list[str]) -> DataFrame:
     store = new_store(spark, root, "ingest")
     _run_ingest(store, _tables(spark, root).envelopes, 0)
-    return store.batch(table, 0).select(*columns)
+    return store.appended(table).select(*columns)
 
 
 def policy_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -416,7 +416,7 @@ def stream_replay_safe(spark: SparkSession, root: str) -> DataFrame:
     checkpoint = f"{store.root}/_checkpoint"
     state = {"stopped": False}
 
-    def stop_once(table: str, batch_id: int) -> None:
+    def stop_once(table: str, batch_id: str) -> None:
         if table == S.CLAIM.history and not state["stopped"]:
             state["stopped"] = True
             raise _StopBetweenWrites(f"stopped after writing {table} in batch {batch_id}")
@@ -494,7 +494,7 @@ def policy_status_merge(spark: SparkSession, root: str) -> DataFrame:
     from assura.sources.versioned import VersionedTable
     store = _ingested(spark, root, "status-merge")
     table = VersionedTable(spark, f"{store.root}/policy_status")
-    merged = merge_policy_status(table, store.batch(S.POLICY.history, 0),
+    merged = merge_policy_status(table, store.appended(S.POLICY.history),
                                  initial_history=_tables(spark, root).policy_history)
     return merged.select(*STATUS_COLUMNS)
 
@@ -510,7 +510,7 @@ def customer_360_refresh(spark: SparkSession, root: str) -> DataFrame:
     status = VersionedTable(spark, f"{store.root}/policy_status")
     status.write(status_rows(t.policy_history), 0)
     old_status = status.read(0)
-    new_events = {s.kind: store.batch(s.history, 0) for s in S.DEFAULT_SPECS}
+    new_events = {s.kind: store.appended(s.history) for s in S.DEFAULT_SPECS}
     new_status = merge_policy_status(status, new_events["policy"])
     return refresh_customer_summary(summary, old_status, new_status, new_events,
                                     store.table(S.CLAIM.history), store.table(S.PREMIUM.history))
@@ -520,7 +520,7 @@ def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
     """Re-ingest dead-lettered payloads; those that now pass are stored once."""
     from assura.plans.maintain import replay_dead_letters
     store = new_store(spark, root, "dlq-replay")
-    return replay_dead_letters(store, _tables(spark, root).dead_letter_log, 0)
+    return replay_dead_letters(store, _tables(spark, root).dead_letter_log, "all")
 
 
 def raw_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -561,7 +561,7 @@ def jdbc_sink(spark: SparkSession, root: str, url: str | None = None) -> DataFra
     store = _ingested(spark, root, "jdbc")
     for spec in S.DEFAULT_SPECS:
         target.deliver(spec.kind, t.history(spec.history))
-        target.deliver(spec.kind, store.batch(spec.history, 0))
+        target.deliver(spec.kind, store.appended(spec.history))
     return delivered_rows(target)
 
 
@@ -582,42 +582,26 @@ def report_refresh(spark: SparkSession, root: str) -> DataFrame:
     return view_row_counts(spark, list(TABLE_NAMES) + list(paths))
 
 
-def product_dimension_seed(spark: SparkSession, root: str, seed: DataFrame | None = None) -> DataFrame:
-    """Seed the product dimension (default seed: the five launch products) and write it."""
+def product_dimension_seed(spark: SparkSession, root: str, seed: DataFrame) -> DataFrame:
+    """Add the products of ``seed`` that the dimension lacks, and write it."""
     from assura.plans.catalog import seed_products
-    seed = seed if seed is not None else launch_products(spark)
     seeded = seed_products(_tables(spark, root).product_catalog, seed)
     out = work_dir(spark, "product-dimension")
     seeded.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-# The five products the dimension starts with: code, name, type, active.
-LAUNCH_PRODUCTS = [
-    ("LIFE-TERM-20", "定期壽險20年", "LIFE", True),
-    ("LIFE-WHOLE", "終身壽險", "LIFE", True),
-    ("CI-MAJOR", "重大疾病險", "HEALTH", True),
-    ("HOSP-DAILY", "住院日額險", "HEALTH", True),
-    ("ANNUITY-DFR", "利率變動型年金", "ANNUITY", True),
-]
-
-
-def launch_products(spark: SparkSession) -> DataFrame:
-    rows = [(i, *p) for i, p in enumerate(LAUNCH_PRODUCTS)]
-    return spark.createDataFrame(rows, "seq int, product_code string, product_name string, product_type string, "
-                                       "is_active boolean")
-
-
 def custom_event_spec(spark: SparkSession, root: str) -> DataFrame:
-    """Classify envelopes with a fourth event kind added by configuration alone."""
+    """Ingest a fourth event kind, added by configuration alone, into its own history."""
+    from pyspark.sql import functions as F
     from assura.plans.custom import AGENT_ACTIVITY
-    from assura.operators.classify import classify, distinct_messages
+    from assura.plans.ingest_job import classify_batch, ingest_batch
     specs = S.DEFAULT_SPECS + (AGENT_ACTIVITY,)
-    classified = classify(distinct_messages(_tables(spark, root).envelopes), specs)
-    from pyspark.sql import functions as F
-    return (classified.where(F.col("topic") == F.lit(AGENT_ACTIVITY.topic))
-            .select("topic", "partition", "offset", "kind", "stage", "reason", "event_id", "event_type",
-                    "event_timestamp", "policy_number", "customer_id"))
+    store = new_store(spark, root, "custom-events")
+    ingest_batch(store, _tables(spark, root).envelopes.where(F.col("topic") == F.lit(AGENT_ACTIVITY.topic)), "agent", specs)
+    return classify_batch(store, None, "agent", specs).select(
+        "topic", "partition", "offset", "kind", "stage", "reason", "event_id", "event_type",
+        "event_timestamp", "policy_number", "customer_id")
 
 
 # ---- models and graph ------------------------------------------------------------

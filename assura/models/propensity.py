@@ -144,9 +144,6 @@ def approval_features(claim_history: DataFrame, policy_history: DataFrame, produ
         F.count_if(et == "CLAIM_REVIEWING").cast("double").alias("review_events"),
         (lag_ms(reviewed_at, submitted_at) / F.lit(3_600_000.0)).alias("hours_to_review"),
         F.first("policy_number", ignorenulls=True).alias("policy_number"))
-    any_claim = claim_history.groupBy("claim_id").agg(
-        F.first("claim_type", ignorenulls=True).alias("_any_type"),
-        F.first("policy_number", ignorenulls=True).alias("_any_policy"))
     policy = policy_history.groupBy("policy_number").agg(
         F.min(F.struct("event_timestamp", "event_id", "product_code", "channel", "coverage_amount",
                        "annual_premium")).alias("_p"))
@@ -155,10 +152,7 @@ def approval_features(claim_history: DataFrame, policy_history: DataFrame, produ
                            F.col("_p.coverage_amount").cast("double").alias("coverage_amount"),
                            F.col("_p.annual_premium").cast("double").alias("annual_premium"),
                            F.lit(1.0).alias("policy_known"))
-    rows = (labels.join(any_claim, "claim_id", "left").join(pre, "claim_id", "left")
-            .withColumn("claim_type", F.coalesce("claim_type", "_any_type"))
-            .withColumn("policy_number", F.coalesce("policy_number", "_any_policy"))
-            .drop("_any_type", "_any_policy")
+    rows = (labels.join(pre, "claim_id", "left")
             .join(policy, "policy_number", "left")
             .join(product_catalog.select("product_code", "product_type"), "product_code", "left")
             .withColumn("claim_to_cover", F.col("claim_amount") / F.col("coverage_amount"))

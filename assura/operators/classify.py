@@ -210,11 +210,11 @@ def _build_steps(specs: tuple[S.EventSpec, ...]) -> list[tuple]:
         needed = "kind IN (" + ", ".join(J.sql_literal(k) for k in users[n]) + ")"
         tokens.append(F.expr(f"CASE WHEN {needed} THEN to_json({sub}) END").alias(f"_tok_{n}"))
         if any(k != "i" for (nm, k) in all_fields if nm == n):
-            tokens.append(F.expr(f"CASE WHEN {needed} THEN try_variant_get({sub}, '$', 'string') END")
+            tokens.append(F.expr(f"CASE WHEN {needed} AND schema_of_variant({sub}) = 'STRING' THEN try_variant_get({sub}, '$', 'string') END")
                           .alias(f"_str_{n}"))
     # The event id of any parsed object, whatever its topic (for audits).
     eid = F.try_variant_get(F.col("_obj"), "$.event_id", "variant")
-    payload_event_id = F.when(F.to_json(eid).startswith('"'), F.try_variant_get(eid, "$", "string"))
+    payload_event_id = F.when(F.schema_of_variant(eid) == "STRING", F.try_variant_get(eid, "$", "string"))
     df = df.select(*ENVELOPE_COLUMNS, "_utf8", "_obj", "kind", *tokens,
                    payload_event_id.alias("payload_event_id"))
 

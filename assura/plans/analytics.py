@@ -240,7 +240,7 @@ def policy_cohort_retention(policy_history: DataFrame, horizon: dt.date = dt.dat
     ends = (per_policy.where(F.col("end_index").isNotNull())
             .groupBy("cohort_month", F.col("end_index").alias("months_since"))
             .agg(F.count(F.lit(1)).alias("ended_now")))
-    months = sizes.select(
+    months = sizes.where(F.col("cohort_month") <= horizon_ts).select(
         "cohort_month", "cohort_size",
         F.explode(F.sequence(F.lit(0), F.months_between(horizon_ts, F.col("cohort_month")).cast("int")))
         .alias("months_since"))
@@ -288,24 +288,15 @@ def dead_letter_reason_summary(dead_letter_log: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_daily(policy: DataFrame, claim: DataFrame, premium: DataFrame,
-                                    rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Distinct customers per UTC day: a HyperLogLog++ estimate, exact on small days.
+def approx_distinct_customers_daily(policy: DataFrame, claim: DataFrame, premium: DataFrame) -> DataFrame:
+    """Distinct customers per UTC day, counted over distinct (day, customer) pairs.
 
-    The sketch keeps the per-day shuffle small whatever the cardinality.
-    Days whose estimate is under ``exact_below`` are recounted exactly,
-    touching only those days' rows (a semi-join on the few small days).
+    A pair is collapsed before the shuffle, so a customer with a large share
+    of the events costs one row per day and task.
     """
     rows = _sources(policy, claim, premium, ["customer_id", "event_timestamp"]).select(
-        day_start(F.col("event_timestamp")).alias("report_date"), "customer_id")
-    est = rows.groupBy("report_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("report_date")
-    exact = (rows.join(small, "report_date", "left_semi")
-             .groupBy("report_date").agg(F.count_distinct("customer_id").alias("_exact")))
-    return (est.join(exact, "report_date", "left")
-            .select("report_date", F.coalesce(F.col("_exact"), F.col("_est")).cast("double")
-                    .alias("approx_customers")))
+        day_start(F.col("event_timestamp")).alias("report_date"), "customer_id").distinct()
+    return rows.groupBy("report_date").agg(F.count("customer_id").cast("double").alias("approx_customers"))
 
 
 def approx_claim_amount_quantiles(claim_history: DataFrame, accuracy: int = 10000) -> DataFrame:

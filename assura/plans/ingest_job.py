@@ -9,8 +9,13 @@ One batch (a whole backlog, or one streaming micro-batch) goes through:
    the store root).  This cuts the lineage: every later write reads the
    same frozen rows, so a restart after a partial write rewrites
    identical files;
-4. write the three history parts, the dead letters and the message log,
-   each as this batch's folder (idempotent overwrite), as concurrent jobs.
+4. write the history parts and the dead letters, each as this batch's
+   folder (idempotent overwrite), as concurrent jobs;
+5. write the message log, which marks the batch as committed.
+
+Batch names are never used for other messages: a stream's batches carry its
+checkpoint's id, and every backlog gets a name of its own.  A run first
+finishes batches that an earlier run classified but did not commit.
 
 The two "already seen?" checks are semi-joins from the big stored side to
 the batch's keys, then an anti-join against those few hits, so the batch
@@ -20,8 +25,9 @@ batch keys (sized by ``spark.sql.autoBroadcastJoinThreshold``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +45,7 @@ def _unseen(messages: DataFrame, log: DataFrame) -> DataFrame:
     return messages.join(seen, MESSAGE_KEY, "left_anti")
 
 
-def _histories_touching(store: EventStore, classified: DataFrame, specs, batch_id: int) -> dict[str, DataFrame]:
+def _histories_touching(store: EventStore, classified: DataFrame, specs, batch_id: str) -> dict[str, DataFrame]:
     """Stored event ids that the batch's accepted events could collide with."""
     wanted = classified.where(F.col("accepted")).select("event_id")
     out = {}
@@ -49,13 +55,14 @@ def _histories_touching(store: EventStore, classified: DataFrame, specs, batch_i
     return out
 
 
-def classify_batch(store: EventStore, envelopes: DataFrame, batch_id: int,
+def classify_batch(store: EventStore, envelopes: DataFrame | None, batch_id: str,
                    specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
     """Steps 1-3: the persisted, classified and flagged batch.
 
     The batch record is two Parquet folders written before any table:
     the classified messages (computed once) and the keys of the messages
-    to store (small).  A rerun finds them complete and reuses them.
+    to store (small).  A rerun finds them complete and reuses them; it
+    needs no ``envelopes``.
     """
     spark = store.spark
     base = store.work_dir(batch_id)
@@ -67,6 +74,8 @@ def classify_batch(store: EventStore, envelopes: DataFrame, batch_id: int,
             (classify(messages, specs).withColumn("ingested_at", F.current_timestamp())
              .write.mode("overwrite").parquet(classified_path))
     classified = spark.read.parquet(classified_path)
+    for spec in specs:
+        store.schemas.setdefault(spec.history, classified.select(*spec.stored_columns, "ingested_at").schema)
     if not is_complete(spark, stored_path):
         histories = _histories_touching(store, classified, specs, batch_id)
         first = P.first_copies(classified)
@@ -78,40 +87,47 @@ def classify_batch(store: EventStore, envelopes: DataFrame, batch_id: int,
             .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
 
 
-WRITE_ORDER = ("policy_history", "claim_history", "premium_history", DEAD_LETTER, MESSAGE_LOG)
+def _write_outputs(store: EventStore, flagged: DataFrame, batch_id: str, specs: tuple[S.EventSpec, ...],
+                   after_write: Callable[[str, str], None] | None) -> None:
+    outputs = {spec.history: (flagged.where(F.col("stored") & (F.col("kind") == F.lit(spec.kind)))
+                              .select(*spec.stored_columns, "ingested_at")) for spec in specs}
+    outputs[DEAD_LETTER] = P.dead_letters(flagged)
+    log = flagged.select(
+        *MESSAGE_KEY, F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        "stage", "reason", "stored", "event_id")
+    if after_write is None:
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            for done in [pool.submit(store.write_batch, table, rows, batch_id) for table, rows in outputs.items()]:
+                done.result()
+        store.write_batch(MESSAGE_LOG, log, batch_id)
+        return
+    for table, rows in (outputs | {MESSAGE_LOG: log}).items():
+        store.write_batch(table, rows, batch_id)
+        after_write(table, batch_id)
+
 
+def finish_open_batches(store: EventStore, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> None:
+    """Write all outputs of batches that a stopped run left without a message log."""
+    for name in store.open_batches():
+        _write_outputs(store, classify_batch(store, None, name, specs), name, specs, None)
 
-def ingest_batch(store: EventStore, envelopes: DataFrame, batch_id: int = 0,
+
+def ingest_batch(store: EventStore, envelopes: DataFrame, batch_id: str,
                  specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS,
-                 after_write: Callable[[str, int], None] | None = None) -> DataFrame:
+                 after_write: Callable[[str, str], None] | None = None) -> DataFrame:
     """Ingest ``envelopes`` as batch ``batch_id`` and return its per-message status.
 
-    ``after_write(table, batch_id)`` is called after each table write
-    (monitoring; tests use it to interrupt a batch between writes).
+    Use a name again only to repeat the same messages.  With
+    ``after_write(table, batch_id)`` the tables are written one after
+    another, and it is called after each.
     """
     flagged = classify_batch(store, envelopes, batch_id, specs)
-    outputs: dict[str, DataFrame] = {}
-    for spec in specs:
-        outputs[spec.history] = (flagged.where(F.col("stored") & (F.col("kind") == F.lit(spec.kind)))
-                                 .select(*spec.stored_columns, "ingested_at"))
-    outputs[DEAD_LETTER] = P.dead_letters(flagged)
-    outputs[MESSAGE_LOG] = flagged.select(
-        *MESSAGE_KEY, F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        "stage", "reason", "stored", "event_id")
-    order = [t for t in WRITE_ORDER if t in outputs] + [t for t in outputs if t not in WRITE_ORDER]
-    # The writes are independent and each is an idempotent overwrite of its
-    # own folder, so they run as concurrent Spark jobs; a failure in any of
-    # them fails the batch, and rerunning the batch rewrites all of them.
-    with ThreadPoolExecutor(max_workers=len(order)) as pool:
-        futures = {pool.submit(store.write_batch, table, outputs[table], batch_id): table for table in order}
-        for future in as_completed(futures):
-            future.result()
-            if after_write is not None:
-                after_write(futures[future], batch_id)
+    _write_outputs(store, flagged, batch_id, specs, after_write)
     return P.ingest_status(flagged)
 
 
 def run_backlog(spark: SparkSession, envelopes: DataFrame, store: EventStore,
                 specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
-    """Ingest a whole envelope backlog as one batch (id 0)."""
-    return ingest_batch(store, envelopes, 0, specs)
+    """Ingest a whole envelope backlog as one batch with a name of its own."""
+    finish_open_batches(store, specs)
+    return ingest_batch(store, envelopes, f"backlog-{uuid.uuid4().hex}", specs)

@@ -116,15 +116,17 @@ def dead_letter_envelopes(dead_letter_log: DataFrame) -> DataFrame:
                     F.col("raw").cast("binary").alias("value"), F.col("dlq_timestamp").alias("msg_timestamp")))
 
 
-def replay_dead_letters(store: EventStore, dead_letter_log: DataFrame, batch_id: int,
+def replay_dead_letters(store: EventStore, dead_letter_log: DataFrame, batch_id: str,
                         specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
     """Re-ingest dead-lettered payloads; store those that now pass, once each.
 
     The earliest accepted copy of an event id (by arrival time, then
     position) is stored when the topic's history lacks it.  Rejected
     payloads are reported but not dead-lettered again.  Stored rows are
-    appended to the store's histories as batch ``batch_id``.
+    appended to the store's histories as replay ``batch_id``, a name apart
+    from those of ingested batches.
     """
+    batch_id = f"dead-letters-{batch_id}"
     from assura.session import materialize
     envelopes = dead_letter_envelopes(dead_letter_log)
     classified = materialize(classify(distinct_messages(envelopes), specs), "dead-letter-classified")

@@ -1,9 +1,9 @@
 """The event store: history tables, dead letters and the message log as Parquet.
 
 A table is an optional read-only base dataset (for example the initial
-load) plus the parts this engine appends, one folder per batch id::
+load) plus the parts this engine appends, one folder per batch name::
 
-    <root>/<table>/batch=<id>/part-*.parquet
+    <root>/<table>/batch=<name>/part-*.parquet
 
 Appending a batch overwrites exactly that batch's folder, so repeating a
 batch (a retry, a restart) converges to the same content instead of
@@ -74,25 +74,35 @@ class EventStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def batch_dir(self, name: str, batch_id: int) -> str:
+    def batch_dir(self, name: str, batch_id: str) -> str:
         return f"{self.table_dir(name)}/batch={batch_id}"
 
-    def work_dir(self, batch_id: int) -> str:
+    def work_dir(self, batch_id: str) -> str:
         return f"{self.root}/_batches/batch={batch_id}"
 
-    def appended(self, name: str, exclude_batch: int | None = None) -> DataFrame:
+    def open_batches(self) -> list[str]:
+        """Batches that were classified but whose message log, which is written last, is missing."""
+        folder = f"{self.root}/_batches"
+        if not path_exists(self.spark, folder):
+            return []
+        path, fs = _hadoop_path(self.spark, folder)
+        names = [entry.getPath().getName().removeprefix("batch=") for entry in fs.listStatus(path)]
+        return [n for n in names if is_complete(self.spark, f"{self.work_dir(n)}/classified")
+                and not is_complete(self.spark, self.batch_dir(MESSAGE_LOG, n))]
+
+    def appended(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         """Rows this engine appended to ``name`` (optionally without one batch)."""
         schema = self.schemas[name]
         folder = self.table_dir(name)
         if not path_exists(self.spark, folder):
             return self.spark.createDataFrame([], schema)
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
         df = self.spark.read.schema(with_batch).parquet(folder)
         if exclude_batch is not None:
-            df = df.where(df["batch"] != exclude_batch)
+            df = df.where(df["batch"] != str(exclude_batch))
         return df.drop("batch")
 
-    def table(self, name: str, exclude_batch: int | None = None) -> DataFrame:
+    def table(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         """Base rows plus appended rows, in the table's schema."""
         schema = self.schemas[name]
         parts = []
@@ -105,13 +115,13 @@ class EventStore:
             out = out.unionByName(p)
         return out
 
-    def batch(self, name: str, batch_id: int) -> DataFrame:
+    def batch(self, name: str, batch_id: str) -> DataFrame:
         path = self.batch_dir(name, batch_id)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(path)
 
-    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+    def write_batch(self, name: str, df: DataFrame, batch_id: str) -> None:
         """Write one batch of ``name``; rewriting the same batch replaces it."""
         schema = self.schemas[name]
         out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -1,9 +1,8 @@
 """Rejected-message monitoring on the live envelope stream.
 
 Messages are classified as they arrive (the same stateless projection the
-ingest uses); byte-identical copies are dropped with
-``dropDuplicatesWithinWatermark`` on the message key, which keeps state
-only for the replay horizon (copies share their ``msg_timestamp``).  Each
+ingest uses); copies are dropped by message key.  The state keeps every key:
+a watermark would leave messages out that arrive after it.  Each
 one-hour UTC window of ``msg_timestamp`` keeps, per topic, the number of
 distinct messages and the rejects per stage; the rows of the monitoring
 table are derived from those counts at write time.
@@ -22,13 +21,9 @@ from assura.session import configure, wide_projection_settings
 from assura.sources.tables import ENVELOPE_SCHEMA
 from assura.streaming.ingest import file_stream
 
-REPLAY_HORIZON = "7 days"
 
-
-def hourly_reject_counts(envelopes: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS,
-                         horizon: str = REPLAY_HORIZON) -> DataFrame:
-    distinct = (envelopes.withWatermark("msg_timestamp", horizon)
-                .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+def hourly_reject_counts(envelopes: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
+    distinct = envelopes.dropDuplicates(MESSAGE_KEY)
     classified = classify(distinct, specs).select("topic", "msg_timestamp", "stage")
     return classified.groupBy(F.window("msg_timestamp", "1 hour").alias("w"), "topic").agg(
         F.count(F.lit(1)).alias("messages"),

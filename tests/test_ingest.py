@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from assura import jobs
 from assura.operators import specs as S
-from assura.plans.ingest_job import ingest_batch
+from assura.plans.ingest_job import ingest_batch, run_backlog
+from assura.plans.maintain import replay_dead_letters
 from assura.session import work_dir
 from assura.sources.store import DEAD_LETTER, MESSAGE_LOG, EventStore
 from assura.sources.tables import table_path
@@ -160,7 +161,7 @@ def test_dead_letter_replay_stores_once(spark, sf001):
     stored = first.where("stored").count()
     second = replay_dead_letters(store, log, 1)
     assert second.where("stored").count() == 0
-    assert sum(store.batch(s.history, 0).count() for s in S.DEFAULT_SPECS) == stored
+    assert sum(store.appended(s.history).count() for s in S.DEFAULT_SPECS) == stored
 
 
 def test_archive_twice_adds_nothing(spark, sf001):
@@ -201,3 +202,94 @@ def test_reject_monitor_matches_batch_counts(spark, sf001):
         "window_start", "topic", "stage", "rejected", round_pct(F.col("rejected"), F.col("n")).alias("share_pct"))
     got = got.select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _outputs(store):
+    stored = {(s.history, r.event_id) for s in S.DEFAULT_SPECS for r in store.appended(s.history).collect()}
+    return stored, sorted((r.original_topic, r.partition, r.offset) for r in store.appended(DEAD_LETTER).collect())
+
+
+def _messages(spark, *offsets):
+    """Made-up messages of all topics: one good premium event and one broken policy payload per offset."""
+    rows = [("premium_events", 0, n, None, _premium(f"e{n}"), None) for n in offsets]
+    return spark.createDataFrame(rows + [("policy_events", 0, n, None, b"{broken", None) for n in offsets], ENVELOPE_DDL)
+
+
+def test_backlogs_and_replays_in_one_store_keep_everything(spark):
+    store = _empty_store(spark, "t-two-backlogs")
+    run_backlog(spark, _messages(spark, 1), store)
+    run_backlog(spark, _messages(spark, 1, 2), store)
+    log = spark.createDataFrame([("premium_events", "db_write_error: made up", _premium("dead").decode(), 0, 1, None)],
+                                "original_topic string, reason string, raw string, dlq_partition int, dlq_offset long, dlq_timestamp timestamp")
+    replay_dead_letters(store, log, "0")
+    stored, dead = _outputs(store)
+    assert stored == {("premium_history", e) for e in ("e1", "e2", "dead")}
+    assert dead == [("policy_events", 0, 1), ("policy_events", 0, 2)]
+
+
+@pytest.mark.parametrize("same_name", [True, False])
+def test_stop_between_writes_is_finished_by_the_next_run(spark, same_name):
+    store = _empty_store(spark, "t-stop")
+
+    def stop(table, batch_id):
+        if table == "premium_history":
+            raise RuntimeError("stopped by the test")
+
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        ingest_batch(store, _messages(spark, 1, 2), "first", after_write=stop)
+    assert store.appended("premium_history").count() == 2
+    assert store.appended(DEAD_LETTER).count() == 0 and store.appended(MESSAGE_LOG).count() == 0
+    if same_name:
+        ingest_batch(store, _messages(spark, 1, 2), "first")
+    else:
+        run_backlog(spark, _messages(spark, 2, 3), store)
+        ingest_batch(store, _messages(spark, 1), "again")
+    offsets = (1, 2) if same_name else (1, 2, 3)
+    assert _outputs(store) == ({("premium_history", f"e{n}") for n in offsets}, [("policy_events", 0, n) for n in offsets])
+
+
+def test_new_checkpoint_with_other_batches_loses_nothing(spark):
+    store, source = _empty_store(spark, "t-checkpoints"), work_dir(spark, "t-source")
+    _messages(spark, 1).coalesce(1).write.parquet(source)
+    run_ingest_stream(spark, source, store, f"{store.root}/_one")
+    _messages(spark, 2).coalesce(1).write.mode("append").parquet(source)
+    run_ingest_stream(spark, source, store, f"{store.root}/_two")
+    assert _outputs(store) == ({("premium_history", "e1"), ("premium_history", "e2")}, [("policy_events", 0, 1), ("policy_events", 0, 2)])
+
+
+def test_reject_monitor_counts_late_messages(spark):
+    from datetime import datetime
+    from assura.streaming.monitor import run_reject_monitor
+    source = work_dir(spark, "t-late")
+    for offset, day in enumerate((20, 21, 28, 2)):
+        rows = [("policy_events", 0, offset, None, b"{broken", datetime(2024, 6, day, 10))]
+        spark.createDataFrame(rows, ENVELOPE_DDL).coalesce(1).write.mode("append").parquet(source)
+    out = work_dir(spark, "t-monitor")
+    found = run_reject_monitor(spark, source, f"{out}/table", f"{out}/checkpoint", max_files_per_trigger=1)
+    assert found.agg(F.sum("rejected")).first()[0] == 4
+
+
+def test_added_event_kind_fills_its_history(spark):
+    from assura.plans.custom import AGENT_ACTIVITY
+    store = _empty_store(spark, "t-agent")
+    message = {"event_id": "a1", "event_type": "VISIT", "event_timestamp": 1717200000000, "policy_number": "P", "customer_id": "C"}
+    envelopes = spark.createDataFrame([("agent_events", 0, 1, None, json.dumps(message).encode(), None)], ENVELOPE_DDL)
+    run_backlog(spark, envelopes, store, S.DEFAULT_SPECS + (AGENT_ACTIVITY,))
+    assert [r.event_id for r in store.table("agent_history").collect()] == ["a1"]
+
+
+def test_numbers_are_no_strings_and_large_exponents_are_integers(spark):
+    store = _empty_store(spark, "t-types")
+    number = _premium("n1").replace(b'"C-1"', b"1e999")
+    large = _premium("n2").replace(b"12000", b"9.21e18")
+    envelopes = spark.createDataFrame([("premium_events", 0, n, None, v, None) for n, v in enumerate((number, large))], ENVELOPE_DDL)
+    run_backlog(spark, envelopes, store)
+    assert [(r.event_id, r.amount) for r in store.table("premium_history").collect()] == [("n2", 9_210_000_000_000_000_000)]
+
+
+def test_cohorts_after_the_horizon_have_no_months(spark):
+    from datetime import datetime
+    from assura.plans.analytics import policy_cohort_retention
+    rows = [("P1", "POLICY_ISSUED", datetime(2025, 11, 5)), ("P2", "POLICY_ISSUED", datetime(2026, 3, 5))]
+    found = policy_cohort_retention(spark.createDataFrame(rows, "policy_number string, event_type string, event_timestamp timestamp"))
+    assert sorted(r.months_since for r in found.collect()) == [0, 1]
