@@ -162,6 +162,19 @@ def premium_overdue_aging(spark: SparkSession, root: str) -> DataFrame:
     return A.premium_overdue_aging(_tables(spark, root).premium_history)
 
 
+def premium_arrears_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Outstanding instalments per customer and policy, for collections."""
+    from assura.plans.followup import premium_arrears_by_customer as arrears
+    return arrears(_tables(spark, root).premium_history)
+
+
+def claim_fraud_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Claims of both loaders that deserve a second look, with the rule that fired."""
+    from assura.plans.followup import claim_fraud_signals as signals
+    t = _tables(spark, root)
+    return signals(t.claim_history, t.read("branch_claims"), t.policy_history)
+
+
 def event_type_contract(spark: SparkSession, root: str) -> DataFrame:
     """Whether each stored event's type is one its topic publishes."""
     t = _tables(spark, root)

@@ -16,7 +16,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("event_envelopes", "policy_history", "claim_history", "premium_history", "product_catalog",
-          "dead_letter_log")
+          "dead_letter_log", "branch_claims")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
