@@ -1,10 +1,11 @@
-"""Adaptive range coding of token ids, many blocks side by side.
-
-Each block starts with a fresh model and has a checksum, so blocks can be
-read alone.  An id is first compared with the guess of the id that followed
-the same two ids, or the same one, last time; how far a guess is trusted is
-learnt from both orders' records and mixed.  Ids that were not guessed are
-coded by how often their parts came before in the block (order 0).  All
+"""Adaptive range coding of token ids by mixed predictions of order 0 to 2.
+
+The ids of a block are dealt to lanes that are coded side by side and share one
+model.  It guesses that the id follows which followed the same two ids last
+time, or the same one; how much of the range each guess gets is learnt from how
+often guesses with such records were right.  The rest of the range belongs to
+the ids themselves, by how often they came unguessed before.  Each block starts
+with a fresh model and has a checksum, so blocks can be read alone.  All
 arithmetic is on integers, so every machine decodes alike.
 """
 
@@ -14,185 +15,177 @@ import zlib
 
 import numpy as np
 
-BLOCK = 8192
-LANES = 2048
-#: High parts of ids with low-part counts of their own; the others share one.
-OWN = 12
-SLOTS = 1 << 11
-BITS = 12
-WHOLE = 1 << BITS
-TOP, BOTTOM, MASK = 1 << 24, 1 << 16, (1 << 32) - 1
-REFRESH = {16, 64, 256, 1024, 3072}
+BLOCK = 1 << 22
+LANES = 4096
+#: Steps a lane has at least, where there are enough ids.
+LEAST_STEPS = 256
+PAIRS = 1 << 19
+#: Parts of the range that are dealt to guesses, and to single ids.
+GUESS_BITS, ID_BITS = 11, 20
+WORD = np.uint64(32)
+LEAST_WIDTH = np.uint64(1 << 32)
+#: A guess's next record, by twice its record (0 to 15) and whether it was right.
+RECORDS = np.array([[n >> 1, min(n + 1, 15)] for n in range(16)]).reshape(-1)
+
+
+def shares(counts: np.ndarray, bits: int) -> np.ndarray:
+    """Cumulative shares of the last axis, each at least 1, of a range of 2 ** bits."""
+    n = counts.shape[-1]
+    total = np.cumsum(counts, axis=-1)
+    below = np.zeros((*counts.shape[:-1], n + 1), np.uint64)
+    below[..., 1:] = total * ((1 << bits) - n) // total[..., -1:] + np.arange(1, n + 1)
+    return below
 
 
 class Model:
-    """What each lane has learnt from the ids of its block so far."""
-
-    def __init__(self, lanes: int, highs: int):
-        self.lane = np.arange(lanes)
-        #: By order 1 and 2: the id seen last, times 16, plus how often in a row it came.
-        self.seen = [np.zeros(lanes * SLOTS, np.int32) for _ in range(2)]
-        self.hits = [np.full(lanes * 16, WHOLE // 4, np.int64) for _ in range(2)]
-        self.counts = [np.ones((lanes, highs), np.int32), np.ones((lanes, OWN + 1, 256), np.int32)]
-        self.last = np.zeros((2, lanes), np.int64)
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Turn counts into cumulative frequencies of which each is at least 1 of WHOLE."""
-        self.below = []
-        for counts in self.counts:
-            n = counts.shape[-1]
-            total = np.cumsum(counts, axis=-1, dtype=np.int64)
-            below = np.zeros((*counts.shape[:-1], n + 1), np.int32)
-            below[..., 1:] = total * (WHOLE - n) // total[..., -1:] + np.arange(1, n + 1)
-            self.below.append(below)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """A guess at each lane's next id, and its chance out of WHOLE."""
-        one, two = self.last
-        base = self.lane * SLOTS
-        self.at = [base + (one * 40503 >> 4) % SLOTS, base + (one * 40503 + two * 30011 >> 3) % SLOTS]
-        self.found = one, two = [seen[at] for seen, at in zip(self.seen, self.at)]
-        first, second = one & 15, two & 15
-        guessed = np.where(second >= first, two, one) >> 4
-        self.record = [self.lane * 16 + first, self.lane * 16 + second]
-        chance = self.hits[0][self.record[0]] + self.hits[1][self.record[1]] >> 1
-        return guessed, np.clip(chance, 32, WHOLE - 32)
-
-    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        for hits, record in zip(self.hits, self.record):
-            hits[record] += ((hit * WHOLE) - hits[record]) >> 4
-        for seen, at, found in zip(self.seen, self.at, self.found):
-            trust = found & 15
-            seen[at] = ids << 4 | np.where(found >> 4 == ids, np.minimum(trust + 1, 15), trust >> 1)
-        high = ids >> 8
-        self.counts[0][self.lane, high] += 24
-        self.counts[1][self.lane, np.minimum(high, OWN), ids & 255] += 24
-        self.last = np.stack([ids, self.last[0]])
+    """What the lanes of a block have learnt together from the ids so far."""
+
+    def __init__(self, lanes: int, vocabulary: int):
+        self.last = self.before = np.zeros(lanes, np.int64)
+        #: The id seen last after one id or two, times 16, plus how well it did.
+        self.after_one, self.after_two = np.zeros(vocabulary, np.int64), np.zeros(PAIRS, np.int64)
+        #: By records of both guesses: how often order 2 was right, only order 1, or neither.
+        self.outcomes = np.ones((512, 4), np.int64) * [1, 1, 1, 0]
+        self.counts = np.ones(vocabulary, np.int64)
+        self.results, self.unguessed, self.steps = [], [], 0
+        self.weigh()
+        self.count()
+
+    def weigh(self) -> None:
+        if self.results:
+            self.outcomes += np.bincount(np.concatenate(self.results), minlength=2048).reshape(512, 4)
+        self.results = []
+        self.edges = shares(self.outcomes[:, :3], GUESS_BITS).reshape(-1)
+
+    def count(self) -> None:
+        if self.unguessed:
+            self.counts += 8 * np.bincount(np.concatenate(self.unguessed), minlength=len(self.counts))
+        self.unguessed = []
+        self.below = shares(self.counts, ID_BITS)
+        self.ids = np.repeat(np.arange(len(self.counts)), np.diff(self.below).astype(np.int64))
+
+    def predict(self) -> np.ndarray:
+        """Make two guesses for each lane; returns the row of their records."""
+        self.pair = (self.last * 0x9E3779B1 + self.before * 0x85EBCA6B >> 12) & (PAIRS - 1)
+        self.one, self.two = self.after_one[self.last], self.after_two[self.pair]
+        self.guess_one, self.guess_two = self.one >> 4, self.two >> 4
+        self.record = ((self.one & 15) << 5 | (self.two & 15) << 1 | (self.guess_one == self.guess_two)) << 2
+        return self.record
+
+    def learn(self, ids: np.ndarray, outcome: np.ndarray, unguessed: np.ndarray) -> None:
+        for seen, at, found, guess in ((self.after_one, self.last, self.one, self.guess_one), (self.after_two, self.pair, self.two, self.guess_two)):
+            seen[at] = ids << 4 | RECORDS[(found & 15) << 1 | (guess == ids)]
+        self.results.append(self.record + outcome)
+        self.unguessed.append(unguessed)
+        self.last, self.before = ids, self.last
+        self.steps += 1
+        if self.steps % 16 == 0 or self.steps < 4:
+            self.weigh()
+        if self.steps % 128 == 0 or self.steps in (1, 4, 16, 48):
+            self.count()
 
 
 class Interval:
-    """Low end and width of each lane's range, with bytes shifted out as they settle."""
+    """Low end and width of each lane's range; words of 32 bits leave at the top as they settle."""
 
     def __init__(self, lanes: int):
-        self.low, self.width = np.zeros(lanes, np.int64), np.full(lanes, MASK, np.int64)
-
-    def narrow(self, below: np.ndarray, size: np.ndarray, shift) -> None:
-        unit = self.width >> BITS
-        self.low = self.low + unit * below & MASK
-        self.width = unit * size
-        while True:
-            settled = (self.low ^ (self.low + self.width & MASK)) < TOP
-            lanes = np.flatnonzero(settled | (self.width < BOTTOM))
-            if not len(lanes):
-                return
-            low, width = self.low[lanes], self.width[lanes]
-            width = np.where(settled[lanes], width, -low & (BOTTOM - 1))
-            shift(lanes, low >> 24)
-            self.low[lanes], self.width[lanes] = low << 8 & MASK, width << 8 & MASK
-
+        self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
 
-def parts(model: Model, high: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Cumulative frequencies and row starts for the high part of ids, or for the low part behind ``high``."""
-    below = model.below[high is not None]
-    row = model.lane if high is None else model.lane * (OWN + 1) + np.minimum(high, OWN)
-    return below.reshape(-1), row * below.shape[-1]
+    def narrow(self, start: np.ndarray, stop: np.ndarray, bits: int, lanes=slice(None)) -> None:
+        unit = self.width[lanes] >> np.uint64(bits)
+        self.low[lanes] += unit * start
+        self.width[lanes] = unit * (stop - start)
 
-
-def encode_lanes(ids: np.ndarray, highs: int) -> list[bytes]:
-    """Code each row of ``ids``."""
-    lanes, steps = ids.shape
-    model, interval = Model(lanes, highs), Interval(lanes)
-    out, ends = np.zeros((lanes, 6 * steps + 8), np.uint8), np.zeros(lanes, np.int64)
-
-    def shift(at: np.ndarray, byte: np.ndarray) -> None:
-        out[at, ends[at]] = byte
-        ends[at] += 1
-
-    for step in range(steps):
-        now = ids[:, step]
-        guess, chance = model.predict()
-        hit = guess == now
-        interval.narrow(np.where(hit, 0, chance), np.where(hit, chance, WHOLE - chance), shift)
-        high = now >> 8
-        for symbol, (below, row) in ((high, parts(model)), (now & 255, parts(model, high))):
-            start = below[row + symbol]
-            interval.narrow(np.where(hit, 0, start), np.where(hit, WHOLE, below[row + symbol + 1] - start), shift)
-        model.learn(now, hit)
-        if step in REFRESH:
-            model.refresh()
-    for _ in range(4):
-        shift(model.lane, interval.low >> 24)
-        interval.low = interval.low << 8 & MASK
-    return [row[:end].tobytes() for row, end in zip(out, ends)]
-
-
-def decode_lanes(coded: list[bytes], steps: int, highs: int) -> np.ndarray:
-    """The ids of each coded row."""
-    lanes = len(coded)
-    model, interval = Model(lanes, highs), Interval(lanes)
-    data = np.frombuffer(b"".join(coded) + bytes(8), np.uint8).astype(np.int64)
-    place = np.cumsum([0, *map(len, coded[:-1])])
-    code = data[place] << 24 | data[place + 1] << 16 | data[place + 2] << 8 | data[place + 3]
-    place += 4
+    def settle(self, shift) -> None:
+        while len(lanes := np.flatnonzero(self.width < LEAST_WIDTH)):
+            low, width = self.low[lanes], self.width[lanes]
+            edge = low + width - np.uint64(1) >> WORD << WORD
+            if (edge > low).any():  # the top word is still open: go on with the larger side
+                left = np.where(edge > low, edge - low, width)
+                low = np.where(width - left > left, edge, low)
+                width = np.maximum(left, width - left)
+            shift(lanes, low >> WORD)
+            self.low[lanes], self.width[lanes] = low << WORD, width << WORD
+
+
+def lanes_for(n: int) -> int:
+    return min(LANES, max(1, n // LEAST_STEPS))
+
+
+def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
+    """Code the ids of a block; the words of all lanes stand in the order in which they are read."""
+    lanes = lanes_for(len(ids))
+    steps = -(-len(ids) // lanes)
+    rows = np.zeros(lanes * steps, np.uint32)
+    rows[:len(ids)] = ids
+    model, interval, every = Model(lanes, vocabulary), Interval(lanes), np.arange(lanes)
+    owners, words = [], []
+
+    def shift(at: np.ndarray, word: np.ndarray) -> None:
+        owners.append(at.astype(np.uint16))
+        words.append(word.astype("<u4"))
+
+    for now in np.ascontiguousarray(rows.reshape(lanes, steps).T):
+        now = now.astype(np.int64)
+        record = model.predict()
+        outcome = np.where(model.guess_two == now, 0, 2 - (model.guess_one == now))
+        interval.narrow(model.edges[record + outcome], model.edges[record + outcome + 1], GUESS_BITS)
+        rest = np.flatnonzero(outcome == 2)
+        interval.narrow(model.below[now[rest]], model.below[now[rest] + 1], ID_BITS, rest)
+        interval.settle(shift)
+        model.learn(now, outcome, now[rest])
+    read = [every.astype(np.uint16)] * 2 + owners
+    for _ in range(2):
+        shift(every, interval.low >> WORD)
+        interval.low <<= WORD
+    ordered = np.empty(sum(map(len, words)), "<u4")
+    ordered[np.argsort(np.concatenate(read), kind="stable")] = np.concatenate(words)[np.argsort(np.concatenate(owners), kind="stable")]
+    return ordered.tobytes()
+
+
+def decode_block(data: bytes, n: int, vocabulary: int) -> np.ndarray:
+    lanes = lanes_for(n)
+    steps = -(-n // lanes)
+    model, interval = Model(lanes, vocabulary), Interval(lanes)
+    words = np.frombuffer(data, "<u4").astype(np.uint64)
+    code = np.zeros(lanes, np.uint64)
+    for first in words[:2 * lanes].reshape(2, lanes):
+        code = code << WORD | first
+    place = 2 * lanes
 
     def shift(at: np.ndarray, _: np.ndarray) -> None:
-        code[at] = code[at] << 8 & MASK | data[np.minimum(place[at], len(data) - 1)]
-        place[at] += 1
+        nonlocal place
+        code[at] = code[at] << WORD | words[place:place + len(at)]
+        place += len(at)
 
-    ids = np.zeros((lanes, steps), np.int64)
-    aimed = lambda: np.minimum((code - interval.low & MASK) // (interval.width >> BITS), WHOLE - 1)
+    found = np.zeros((steps, lanes), "<u4")
     for step in range(steps):
-        guess, chance = model.predict()
-        hit = aimed() < chance
-        interval.narrow(np.where(hit, 0, chance), np.where(hit, chance, WHOLE - chance), shift)
-        found = []
-        for symbols in (highs, 256):
-            below, row = parts(model, *found)
-            value, symbol = aimed(), np.zeros(lanes, np.int64)
-            for bit in reversed(range((symbols - 1).bit_length())):
-                ahead = symbol + (1 << bit)
-                symbol = np.where((ahead < symbols) & (below[row + np.minimum(ahead, symbols)] <= value), ahead, symbol)
-            start = below[row + symbol]
-            interval.narrow(np.where(hit, 0, start), np.where(hit, WHOLE, below[row + symbol + 1] - start), shift)
-            found.append(symbol)
-        now = np.where(hit, guess, found[0] << 8 | found[1])
-        ids[:, step] = now
-        model.learn(now, hit)
-        if step in REFRESH:
-            model.refresh()
-    return ids
+        record = model.predict()
+        aim, unit = code - interval.low, interval.width >> np.uint64(GUESS_BITS)
+        outcome = (aim >= unit * model.edges[record + 1]).astype(np.int64) + (aim >= unit * model.edges[record + 2])
+        interval.narrow(model.edges[record + outcome], model.edges[record + outcome + 1], GUESS_BITS)
+        rest = np.flatnonzero(outcome == 2)
+        single = model.ids[(code[rest] - interval.low[rest]) // (interval.width[rest] >> np.uint64(ID_BITS))]
+        interval.narrow(model.below[single], model.below[single + 1], ID_BITS, rest)
+        interval.settle(shift)
+        now = np.where(outcome == 0, model.guess_two, model.guess_one)
+        now[rest] = single
+        found[step] = now
+        model.learn(now, outcome, single)
+    return found.T.reshape(-1)[:n]
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> list[dict]:
-    """Code ids below ``vocabulary`` as blocks: n (ids), crc32 (of the ids as little-endian 32-bit), data."""
-    highs = (vocabulary - 1 >> 8) + 1
-    blocks = []
-    for start in range(0, len(ids), BLOCK * LANES):
-        part = ids[start:start + BLOCK * LANES].astype("<u4")
-        steps = min(BLOCK, len(part), max(512, len(part) // 512))  # few ids: shorter blocks, still many side by side
-        rows = np.zeros(-(-len(part) // steps) * steps, np.int64)
-        rows[:len(part)] = part
-        for k, data in enumerate(encode_lanes(rows.reshape(-1, steps), highs)):
-            own = part[k * steps:(k + 1) * steps]
-            blocks.append({"n": len(own), "steps": steps, "crc32": zlib.crc32(own.tobytes()), "data": data})
-    return blocks
+    """Code ids below ``vocabulary`` (at most half a million) as blocks: n (ids), crc32 (of the coded data), data."""
+    parts = (ids[start:start + BLOCK] for start in range(0, len(ids), BLOCK))
+    return [{"n": len(part), "crc32": zlib.crc32(data), "data": data} for part in parts for data in [encode_block(part, vocabulary)]]
 
 
 def decode(blocks: list[dict], vocabulary: int) -> np.ndarray:
     """The ids of some blocks one after the other; a block whose checksum differs is an error."""
-    highs = (vocabulary - 1 >> 8) + 1
     found = [np.zeros(0, "<u4")]
-    start = 0
-    while start < len(blocks):
-        stop = start + 1
-        while stop < min(len(blocks), start + LANES) and blocks[stop]["steps"] == blocks[start]["steps"]:
-            stop += 1
-        rows = decode_lanes([b["data"] for b in blocks[start:stop]], blocks[start]["steps"], highs).astype("<u4")
-        for row, block in zip(rows, blocks[start:stop]):
-            own = row[:block["n"]]
-            if zlib.crc32(own.tobytes()) != block["crc32"]:
-                raise ValueError("a block of token ids is damaged: its checksum differs")
-            found.append(own)
-        start = stop
+    for block in blocks:
+        if zlib.crc32(block["data"]) != block["crc32"]:
+            raise ValueError("a block of token ids is damaged: its checksum differs")
+        found.append(decode_block(block["data"], block["n"], vocabulary))
     return np.concatenate(found)

@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,12 +25,13 @@ from assura.llm.text_batches import text_slices
 SEGMENT_IDS = 12 << 20
 #: White space and what follows up to the next; byte-level vocabularies never join across its start.
 RUN = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-KNOWN_RUNS = 400_000
-BLOCK_TYPE = pa.struct([("n", pa.int32()), ("steps", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())])
-BLOCKS = "array<struct<n:int,steps:int,crc32:bigint,data:binary>>"
+#: A space with more white space behind it; at all other spaces a new word starts.
+WIDE_SPACE = r" [\pZ\t-\r\x{85}]"
+KNOWN_WORDS = 800_000
+BLOCK_TYPE = pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())])
+BLOCKS = "array<struct<n:int,crc32:bigint,data:binary>>"
 
 
-@lru_cache(maxsize=1)
 def tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -40,45 +42,78 @@ def tokenizer(definition: str):
 
 
 class Encoder:
-    """Encode texts with a byte-level tokenizer, each distinct run of letters once."""
+    """Encode texts with a byte-level tokenizer, each distinct word once."""
+
+    def __init__(self, definition: str, end_id: int):
+        self.tokenizer, self.end_id = tokenizer(definition), end_id
+        self.forget()
+
+    def forget(self) -> None:
+        """Know only the end of a document, as word 0."""
+        self.known: dict[str | None, int] = {None: 0}
+        self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1])
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """A number for each word; its ids are ``ids[ends[number]:ends[number + 1]]``."""
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        if new:
+            found = [coded.ids for coded in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, found)])])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, each with the end id, and how many each has."""
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        split = pc.split_pattern(texts, " ")
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        starts = np.concatenate([[0], ends[:-1]])
+        words = split.flatten().dictionary_encode()
+        numbers = self.numbers([" " + w for w in words.dictionary.to_pylist()])[words.indices.to_numpy()]
+        numbers[starts] = self.numbers(words.take(pa.array(starts)).to_pylist())
+        parts = np.split(numbers, ends[:-1])
+        for i in np.flatnonzero(pc.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)):
+            parts[i] = self.numbers(RUN.findall(texts[i].as_py()))
+        numbers = np.concatenate([x for part in parts for x in (part, [0])])
+        sizes = (self.ends[1:] - self.ends[:-1])[numbers]
+        behind = np.cumsum(sizes)
+        ids = self.ids[np.arange(behind[-1]) + np.repeat(self.ends[numbers] - behind + sizes, sizes)]
+        return ids, np.diff(behind[np.cumsum([len(part) + 1 for part in parts]) - 1], prepend=0)
 
-    def __init__(self, definition: str):
-        self.tokenizer, self.known = tokenizer(definition), {}
 
-    def __call__(self, text: str) -> np.ndarray:
-        runs = RUN.findall(text)
-        new = list(set(runs).difference(self.known))
-        if len(self.known) > KNOWN_RUNS:
-            self.known, new = {}, list(set(runs))
-        for run, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
-            self.known[run] = coded.ids
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, runs)), np.uint32)
+@lru_cache(maxsize=1)
+def encoder(definition: str, end_id: int) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that words stay known."""
+    return Encoder(definition, end_id)
 
 
 def code_segments(definition: str, vocabulary: int, end_id: int):
     """Encode rows (id, text) in their order and yield them as segments of about SEGMENT_IDS ids."""
     def run(batches):
-        encode, part = Encoder(definition), TaskContext.get().partitionId()
-        nth, held, documents, coded = 0, 0, [], []
+        encode, part = encoder(definition, end_id), TaskContext.get().partitionId()
+        nth, held, documents, counts, coded = 0, 0, [], [], []
 
         def segment() -> pa.RecordBatch:
-            blocks = range_coder.encode(np.concatenate(coded), vocabulary)
-            counts = [len(ids) for ids in coded]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([x], pa.int32()) for x in (part, nth)] + [pa.ListArray.from_arrays([0, len(counts)], pa.concat_arrays(documents)), pa.array([counts], pa.list_(pa.int64())),
-                                                         pa.array([blocks], pa.list_(BLOCK_TYPE))], ["part", "nth", "documents", "counts", "blocks"])
+            names, sizes = pa.concat_arrays(documents), np.concatenate(counts)
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "nth": pa.array([nth], pa.int32()), "documents": pa.ListArray.from_arrays([0, len(names)], names),
+                "counts": pa.ListArray.from_arrays([0, len(sizes)], pa.array(sizes)),
+                "blocks": pa.array([range_coder.encode(np.concatenate(coded), vocabulary)], pa.list_(BLOCK_TYPE))})
 
         for batch in batches:
             start = 0
             for texts in text_slices(batch["text"]):
                 documents.append(batch["id"].slice(start, len(texts)))
                 start += len(texts)
-                for text in texts:
-                    coded.append(np.append(encode(text.as_py()), np.uint32(end_id)))
-                    held += len(coded[-1])
+                ids, sizes = encode(texts)
+                coded.append(ids)
+                counts.append(sizes)
+                held += len(ids)
                 if held >= SEGMENT_IDS:
                     yield segment()
-                    nth, held, documents, coded = nth + 1, 0, [], []
+                    nth, held, documents, counts, coded = nth + 1, 0, [], [], []
         if coded:
             yield segment()
     return run

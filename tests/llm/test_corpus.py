@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,7 +159,7 @@ def test_shards_hold_every_row_once(spark, docs, texts):
 
 def test_range_coder_round_trip_and_damage():
     rng = np.random.default_rng(2)
-    for n, vocabulary in ((0, 10), (1, 50257), (700, 300), (3000, 70000)):
+    for n, vocabulary in ((0, 10), (1, 50257), (700, 300), (3000, 70000), (200_000, 2), (range_coder.BLOCK + 9, 50257)):
         ids = np.resize(rng.integers(0, vocabulary, max(1, n // 2)), n)
         blocks = range_coder.encode(ids, vocabulary)
         assert range_coder.decode(blocks, vocabulary).tolist() == ids.tolist()
@@ -167,6 +168,19 @@ def test_range_coder_round_trip_and_damage():
         range_coder.decode(blocks, vocabulary)
 
 
+def test_words_encode_as_in_their_text():
+    """Made-up texts of many kinds of white space and signs."""
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    rng = random.Random(8)
+    signs = ["a", "b'", "'s", " ", " ", "  ", "\n", "\t", "\u3000", "\xa0", "\x85", "\x1c", "9", "!", "é", "\r\n", "\0"]
+    made = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(5000)]
+    ids, counts = token_files.Encoder(definition, 0)(pa.array(made))
+    want = [[*coded.ids, 0] for coded in Tokenizer.from_str(definition).encode_batch(made, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     file, path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), work_dir(spark, "t-tokens")
