@@ -264,90 +264,93 @@ def customer_event_lookup(spark: SparkSession, root: str, customer_id: str,
 
 # ---- ingest views ------------------------------------------------------------
 
-def _classified(spark: SparkSession, root: str) -> DataFrame:
-    return P.classified_messages(_tables(spark, root).envelopes)
+def _classified(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return P.classified_messages(_tables(spark, root).envelopes, columns=list(columns))
 
 
 def json_decode(spark: SparkSession, root: str) -> DataFrame:
     """Whether each message payload is one JSON object, with the parse reason."""
-    return P.json_decode(_classified(spark, root))
+    return P.json_decode(_classified(spark, root, "parsed", "reason"))
 
 
 def topic_route(spark: SparkSession, root: str) -> DataFrame:
     """The event contract chosen by topic for each parsed message."""
-    return P.topic_route(_classified(spark, root))
+    return P.topic_route(_classified(spark, root, "parsed", "kind", "reason"))
 
 
 def policy_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Schema errors of each parsed policy message."""
-    return P.schema_check(_classified(spark, root), S.POLICY)
+    return P.schema_check(_classified(spark, root, "parsed", "kind", "schema_errors", "reason"), S.POLICY)
 
 
 def claim_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Schema errors of each parsed claim message."""
-    return P.schema_check(_classified(spark, root), S.CLAIM)
+    return P.schema_check(_classified(spark, root, "parsed", "kind", "schema_errors", "reason"), S.CLAIM)
 
 
 def premium_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Schema errors of each parsed premium message."""
-    return P.schema_check(_classified(spark, root), S.PREMIUM)
+    return P.schema_check(_classified(spark, root, "parsed", "kind", "schema_errors", "reason"), S.PREMIUM)
 
 
 def policy_rules(spark: SparkSession, root: str) -> DataFrame:
     """Business-rule failures of each schema-valid policy message."""
-    return P.business_rules(_classified(spark, root), S.POLICY)
+    return P.business_rules(_classified(spark, root, "parsed", "kind", "schema_errors", "rule_failures", "rule_reason"), S.POLICY)
 
 
 def claim_rules(spark: SparkSession, root: str) -> DataFrame:
     """Business-rule failures of each schema-valid claim message."""
-    return P.business_rules(_classified(spark, root), S.CLAIM)
+    return P.business_rules(_classified(spark, root, "parsed", "kind", "schema_errors", "rule_failures", "rule_reason"), S.CLAIM)
 
 
 def premium_rules(spark: SparkSession, root: str) -> DataFrame:
     """Business-rule failures of each schema-valid premium message."""
-    return P.business_rules(_classified(spark, root), S.PREMIUM)
+    return P.business_rules(_classified(spark, root, "parsed", "kind", "schema_errors", "rule_failures", "rule_reason"), S.PREMIUM)
 
 
 def storage_validation(spark: SparkSession, root: str) -> DataFrame:
     """Fields of rule-valid messages that the stored types cannot hold."""
-    return P.storage_validation(_classified(spark, root))
+    return P.storage_validation(_classified(spark, root, "parsed", "kind", "schema_errors", "rule_failures", "storage_reason"))
 
 
 def storage_projection(spark: SparkSession, root: str) -> DataFrame:
     """Accepted messages converted to stored column types."""
-    return P.storage_projection(_classified(spark, root))
+    return P.storage_projection(_classified(
+        spark, root, "accepted", "kind", "event_id", "event_timestamp", "policy_start_date", "policy_end_date", "due_date",
+        "payment_date", "days_to_process", "days_overdue"))
 
 
 def accept_reject_split(spark: SparkSession, root: str) -> DataFrame:
     """Accepted or rejected, and the first failing stage, per message."""
-    return P.accept_reject_split(_classified(spark, root))
+    return P.accept_reject_split(_classified(spark, root, "accepted", "stage"))
 
 
 def claim_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Loss ratio of each accepted claim message."""
-    return P.claim_loss_ratio(_classified(spark, root))
+    return P.claim_loss_ratio(_classified(spark, root, "accepted", "kind", "event_id", "loss_ratio"))
 
 
 def premium_lapse_risk(spark: SparkSession, root: str) -> DataFrame:
     """Lapse-risk flag of each accepted premium message."""
-    return P.premium_lapse_risk(_classified(spark, root))
+    return P.premium_lapse_risk(_classified(spark, root, "accepted", "kind", "event_id", "is_lapse_risk"))
 
 
 def dedup_event_id(spark: SparkSession, root: str) -> DataFrame:
     """First accepted copy of each event id per topic."""
-    return P.dedup_event_id(_classified(spark, root))
+    amounts = [spec.amount_field for spec in S.DEFAULT_SPECS if spec.amount_field]
+    return P.dedup_event_id(_classified(spark, root, "accepted", "kind", "event_id", *dict.fromkeys(amounts)))
 
 
 def new_events_anti_join(spark: SparkSession, root: str) -> DataFrame:
     """Accepted event ids their topic's history does not hold yet."""
     t = _tables(spark, root)
     histories = {s.history: t.history(s.history) for s in S.DEFAULT_SPECS}
-    return P.new_event_ids(P.classified_messages(t.envelopes), histories)
+    return P.new_event_ids(_classified(spark, root, "accepted", "event_id"), histories)
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and rejected messages per topic (accepted counted before dedup)."""
-    return P.ingest_counts(_classified(spark, root))
+    return P.ingest_counts(_classified(spark, root, "accepted"))
 
 
 def envelope_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +360,7 @@ def envelope_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def envelope_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Event ids seen in several messages of a topic: replays versus re-sends."""
-    return P.envelope_duplicate_audit(_classified(spark, root))
+    return P.envelope_duplicate_audit(_classified(spark, root, "payload_event_id", "value"))
 
 
 # ---- ingest with writes ----------------------------------------------------
@@ -559,7 +562,8 @@ def publish_events(spark: SparkSession, root: str) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
-def jdbc_sink(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+def jdbc_sink(spark: SparkSession, root: str, url: str | None = None,
+              properties: dict[str, str] | None = None) -> DataFrame:
     """Deliver the histories, then the newly stored events, to JDBC tables.
 
     Without ``url`` an in-memory embedded Derby database is used, which
@@ -567,8 +571,10 @@ def jdbc_sink(spark: SparkSession, root: str, url: str | None = None) -> DataFra
     """
     import uuid
     from assura.sources.jdbc import JdbcTarget, delivered_rows
-    url = url or f"jdbc:derby:memory:assura_{uuid.uuid4().hex[:8]};create=true"
-    target = JdbcTarget(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    if url is None:
+        url = f"jdbc:derby:memory:assura_{uuid.uuid4().hex[:8]};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})}
+    target = JdbcTarget(spark, url, properties)
     target.create_tables()
     t = _tables(spark, root)
     store = _ingested(spark, root, "jdbc")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assura.functions.timefns import lag_ms
+from assura.session import materialize
 
 
 def is_holdout(key: Column) -> Column:
@@ -96,6 +97,7 @@ def lapse_features(policy_history: DataFrame, premium_history: DataFrame, produc
 
 def fit_and_score(features: DataFrame, key: str, categorical: list[str], numeric: list[str],
                   model_path: str, score_column: str, learner: str = "gbt") -> DataFrame:
+    features = materialize(features, "model-features")  # read by every indexer, the fit and the scoring
     train = features.where(~is_holdout(F.col(key)))
     model = _pipeline(categorical, numeric, learner=learner).fit(train)
     model.write().overwrite().save(model_path)

@@ -57,5 +57,6 @@ def linked_customer_groups(policy_history: DataFrame, claim_history: DataFrame,
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     policies = (edges.join(groups, "customer_id").groupBy("group_id")
                 .agg(F.count_distinct("policy_number").alias("policies")))
-    return (groups.join(sizes, "group_id").join(policies, "group_id")
+    # One row per group on this side, so that a giant group's customers are shuffled once.
+    return (groups.join(sizes.join(policies, "group_id"), "group_id")
             .select("customer_id", "group_id", "group_size", "policies"))

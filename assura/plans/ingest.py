@@ -14,7 +14,7 @@ the unique message key (no skew possible there).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assura.operators import specs as S
@@ -23,8 +23,8 @@ from assura.session import materialize as materialize_frame
 
 
 def classified_messages(envelopes: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS,
-                        materialize: bool = True) -> DataFrame:
-    """Distinct messages with their classification.
+                        materialize: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Distinct messages with their classification, or their key and ``columns`` only.
 
     With ``materialize`` the result is written once below the shared
     checkpoint folder and read back.  Views that filter on derived columns (``accepted``,
@@ -33,6 +33,8 @@ def classified_messages(envelopes: DataFrame, specs: tuple[S.EventSpec, ...] = S
     inlining the whole decode into each predicate.
     """
     classified = classify(distinct_messages(envelopes), specs)
+    if columns is not None:
+        classified = classified.select(*MESSAGE_KEY, *columns)
     if not materialize:
         return classified
     return materialize_frame(classified, "classified")
@@ -112,13 +114,22 @@ def amount_column(specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS):
     return expr if expr is not None else F.lit(None).cast("long")
 
 
+#: More than any offset; partition and offset as one number allow a hash aggregate, a struct does not.
+OFFSETS = 10 ** 19
+
+
+def position() -> Column:
+    """Partition and offset as one decimal number with the same order."""
+    return F.col("partition").cast("decimal(10,0)") * F.expr(f"{OFFSETS}BD") + F.col("offset").cast("decimal(19,0)")
+
+
 def first_copies(classified: DataFrame) -> DataFrame:
     """Per ``(topic, event_id)`` of accepted messages, the lowest ``(partition, offset)``."""
     accepted = classified.where(F.col("accepted")).select("topic", "event_id", "partition", "offset")
     return (accepted.groupBy("topic", "event_id")
-            .agg(F.min(F.struct("partition", "offset")).alias("_first"))
-            .select("topic", "event_id", F.col("_first.partition").alias("partition"),
-                    F.col("_first.offset").alias("offset")))
+            .agg(F.min(position()).alias("_first"))
+            .select("topic", "event_id", F.expr(f"_first div {OFFSETS}BD").cast("int").alias("partition"),
+                    (F.col("_first") % F.expr(f"{OFFSETS}BD")).cast("long").alias("offset")))
 
 
 def dedup_event_id(classified: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:

@@ -67,7 +67,10 @@ def merge_policy_status(table: VersionedTable, new_policy_events: DataFrame,
 
 def customer_summary_for(customers: DataFrame, status: DataFrame, claims: DataFrame,
                          premiums: DataFrame) -> DataFrame:
-    """``customer_360`` restricted to ``customers`` (one column, ``customer_id``)."""
+    """``customer_360`` restricted to ``customers`` (one column, ``customer_id``).
+
+    Events are counted before the join, so a customer with very many costs one row per task.
+    """
     active = (status.where(~R.is_ended(F.col("current_status")))
               .join(customers, "customer_id", "left_semi"))
     per_customer = active.groupBy("customer_id").agg(
@@ -76,8 +79,8 @@ def customer_summary_for(customers: DataFrame, status: DataFrame, claims: DataFr
         F.sum("annual_premium").alias("total_annual_premium"),
         F.min("last_event_at").alias("first_policy_date"),
         F.max("last_event_at").alias("latest_policy_date"))
-    claim_counts = R.customer_claim_counts(claims.join(customers, "customer_id", "left_semi"))
-    lapse_counts = R.customer_lapse_counts(premiums.join(customers, "customer_id", "left_semi"))
+    claim_counts = R.customer_claim_counts(claims).join(customers, "customer_id", "left_semi")
+    lapse_counts = R.customer_lapse_counts(premiums).join(customers, "customer_id", "left_semi")
     return (per_customer.join(claim_counts, "customer_id", "left").join(lapse_counts, "customer_id", "left")
             .select("customer_id", "total_policies", "total_coverage", "total_annual_premium",
                     "first_policy_date", "latest_policy_date",

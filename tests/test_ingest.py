@@ -174,10 +174,49 @@ def test_archive_twice_adds_nothing(spark, sf001):
     assert spark.read.parquet(root).count() == n == env.select("topic", "partition", "offset").distinct().count()
 
 
-def test_jdbc_delivery_never_duplicates(spark, sf0001):
-    rows = jobs.jdbc_sink(spark, sf0001).collect()
-    keys = [(r.target, r.event_id) for r in rows]
-    assert len(keys) == len(set(keys))
+def test_jdbc_tables_hold_histories_and_stored_events_once(spark, sf0001):
+    got = jobs.jdbc_sink(spark, sf0001)
+    store = jobs.new_store(spark, sf0001, "jdbc-want")
+    run_backlog(spark, spark.read.parquet(table_path(sf0001, "event_envelopes")), store)
+    want = None
+    for spec in S.DEFAULT_SPECS:
+        rows = spark.read.parquet(table_path(sf0001, spec.history)).select("event_id", "event_type", "event_timestamp").unionByName(
+            store.appended(spec.history).select("event_id", "event_type", "event_timestamp")).select(F.lit(spec.kind).alias("target"), "*")
+        want = rows if want is None else want.unionByName(rows)
+    got, want = ([tuple(r) for r in df.collect()] for df in (got, want))
+    assert got and sorted(got) == sorted(want)
+
+
+def test_jdbc_retry_completes_a_failed_batch_without_duplicates(spark, sf0001):
+    """The first try fails at a made-up row without the required id; texts are very long."""
+    from assura.sources.jdbc import JdbcTarget
+    target = JdbcTarget(spark, "jdbc:derby:memory:retry;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    target.create_tables()
+    rows = spark.read.parquet(table_path(sf0001, "premium_history")).limit(20).withColumn("customer_id", F.repeat(F.lit("c"), 40_000)).coalesce(1)
+    broken = rows.limit(1).withColumn("event_id", F.lit(None).cast("string"))
+    with pytest.raises(Exception):
+        target.deliver("premium", rows.limit(7).unionByName(broken))
+    for _ in range(2):
+        target.deliver("premium", rows)
+    found = target.read("premium").select("event_id", F.length("customer_id").alias("n")).collect()
+    assert sorted(r.event_id for r in found) == sorted(r.event_id for r in rows.collect()) and {r.n for r in found} == {40_000}
+
+
+def test_stage_views_write_no_payloads(spark, sf0001):
+    for view in (jobs.json_decode, jobs.topic_route, jobs.policy_schema_check, jobs.claim_rules, jobs.storage_validation, jobs.storage_projection,
+                 jobs.accept_reject_split, jobs.claim_loss_ratio, jobs.premium_lapse_risk, jobs.dedup_event_id, jobs.ingest_counts):
+        written = spark.read.parquet(*view(spark, sf0001).inputFiles()).columns
+        assert "value" not in written and len(written) <= 13, view.__name__
+
+
+def test_first_copy_of_an_event_id_is_the_lowest_position(spark, sf0001):
+    from assura.plans.ingest import classified_messages
+    rows = classified_messages(spark.read.parquet(table_path(sf0001, "event_envelopes"))).where("accepted").collect()
+    want = {}
+    for r in rows:
+        want[r.topic, r.event_id] = min(want.get((r.topic, r.event_id), (r.partition, r.offset)), (r.partition, r.offset))
+    got = {(r.topic, r.event_id): (r.partition, r.offset) for r in jobs.dedup_event_id(spark, sf0001).collect()}
+    assert got == want
 
 
 def test_streaming_reports_equal_batch_reports(spark, sf001):
