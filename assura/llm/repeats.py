@@ -24,7 +24,7 @@ from assura.llm.staging import fingerprint, staged
 from assura.llm.suffixes import repeated_prefixes
 
 BASE = 0x5851F42D4C957F2D
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 20
 #: Surroundings of one anchor that are sorted together; beyond, single strings are compared by hash.
 MOST_SURROUNDINGS = 4000
 ANCHORS = "struct<n_bytes:bigint,sha256:binary,anchors:array<struct<at:int,start:int,size:int,anchor:bigint,around:bigint>>>"
