@@ -19,7 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)")
+HIDDEN = re.compile(r"""(?isx)
+    <!--.*?(?:-->|$)
+    # The tags of a head may be left out: it ends with </head> or before the first thing that only a body can hold.
+    | <head\b[^>]*> (?>
+        \s+
+        | <!-- (?: -?> | .*?--> | .*?(?=</head\s*>|<body\b) )
+        | <(?:script|style|noscript|template|title)\b[^>]*/>
+        | <(script|style)\b (?: .*?</\1\s*> | .*?(?=</head\s*>|<body\b) )
+        | <(noscript|template|title)\b .*? (?: </\2\s*> | (?=</head\s*>|<body\b) )
+        | <(?:meta|link|base|basefont|bgsound)\b[^>]*>
+        | </(?!(?:head|body|html|br)\b)[a-z][^>]*>
+      )*+ (?:</head\s*>)?
+    | <(script|style|noscript|template)\b.*?(?:</\3\s*>|$)""")
 BREAK = re.compile(r"(?i)</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|tr|table|section|article|header|footer|nav|main|aside|blockquote|pre|form|h[1-6])\b[^>]*>")
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 CHARSET = re.compile(r"(?i)charset=[\"']?([\w.-]+)")

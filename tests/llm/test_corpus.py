@@ -233,6 +233,19 @@ def test_archive_records_name_their_response(spark):
     assert found["conversion"].content == "A & b\né" and "http-transfer-encoding: chunked" in found["metadata"].content
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>t</title><body><p>Text</p></body></html>", "Text"),
+    ("<head><meta charset=utf-8><style>p {}</style><title>t</title><p>One<p>Two", "One\nTwo"),
+    ("<head><title>t</title>Text", "Text"),
+    ("<head><script>write('<p></head>')</script><title>t</title></head>Text", "Text"),
+    ("<head><script src='a'/><title>t</title></head>Text<script>no()</script>", "Text"),
+    ("<head><title>t</head><body>Text", "Text"),
+])
+def test_page_text_starts_where_the_head_ends(page, text):
+    """Made-up pages, some without the tags that HTML allows to leave out."""
+    assert web_archive.page_text(page.encode(), {}) == text
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, docs, empty):
     folder = work_dir(spark, "t-pipeline")
     spark.createDataFrame([(1, "one two")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
