@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assura.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, repeats, sharding, token_files, toxicity
+from assura.llm.staging import fingerprint
 from assura.session import work_dir
 
 
@@ -71,8 +72,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity with a model that knows the labels of four fifths of them."""
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.select("doc_id", "text").join(labels, "doc_id", "left").where(fold("doc_id", 5) != 0)
-    model = toxicity.train(known)
+    known = docs.select("doc_id", "text", fingerprint(F.col("text")).alias("text_hash")).join(labels, "doc_id", "left").where(fold("doc_id", 5) != 0)
+    model = toxicity.train(known, hash_col="text_hash")
     return docs.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
                        model.column(F.col("text")).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

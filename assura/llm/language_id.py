@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assura.llm.staging import staged
+from assura.llm.staging import drawn_texts, fingerprint, staged
 from assura.llm.text_batches import distinct_words, text_slices
 
 START = "▁"
@@ -156,8 +156,8 @@ def train(labelled: DataFrame, model_file: str, most_documents: int = 1000, step
           lang_col: str = "lang") -> LanguageModel:
     """Fit piece probabilities for each language of ``labelled``.
 
-    About ``most_documents`` whole texts of each language are read, chosen by
-    a hash of the text; rows without a language are left out.  Without any
+    About ``most_documents`` whole texts of each language are read, copies of
+    a text in proportion; rows without a language are left out.  Without any
     labelled row the model finds every text ``und``.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
@@ -167,8 +167,7 @@ def train(labelled: DataFrame, model_file: str, most_documents: int = 1000, step
     if not languages:
         return LanguageModel([], pieces, np.zeros((len(pieces) + 2, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, most_documents / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    words = staged(rows.where(draw < share[F.col("lang")]).mapInArrow(count_words, "lang string, word string, n long")
+    words = staged(drawn_texts(rows.withColumn("text_hash", fingerprint(F.col("text"))), share[F.col("lang")], by=("lang",)).mapInArrow(count_words, "lang string, word string, n long")
                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
     probabilities = np.full((len(pieces) + 2, len(languages)), 1 / len(pieces))
     for _ in range(steps):

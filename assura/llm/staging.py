@@ -24,6 +24,22 @@ def fingerprint(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def drawn_texts(rows: DataFrame, share: Column, by: tuple[str, ...] = (), texts: DataFrame | None = None) -> DataFrame:
+    """Draw about ``share`` of the rows by their ``text_hash``: the columns ``by``, text and text_hash.
+
+    The texts are read from ``texts``, or else from ``rows``.
+    ``share`` is above 0 and may depend on ``by``.  A text with n copies is
+    drawn ``n * share`` times, rounded up or down by its hash.  So the number
+    of drawn rows holds however many copies there are, and every run draws
+    the same texts.
+    """
+    keys = [*by, "text_hash"]
+    part = F.pmod("text_hash", F.lit(1_000_000)) / 1_000_000
+    times = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(*keys, F.ceil(F.col("n") * share - part).cast("int").alias("times"))
+    return ((rows if texts is None else texts).select(*keys, "text").join(F.broadcast(times.where("times > 0")), keys).dropDuplicates(keys)
+            .select(*by, "text", "text_hash", F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("copy")).drop("copy"))
+
+
 def free_name(name: str, taken: list[str]) -> str:
     """``name``, with underscores appended until no column in ``taken`` has it."""
     lower = {t.lower() for t in taken}

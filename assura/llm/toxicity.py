@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assura.llm.staging import drawn_texts, fingerprint
 from assura.llm.text_batches import distinct_words, text_slices
 
 FEATURES = 1 << 18
@@ -112,23 +113,26 @@ def featured(texts: pa.Array) -> pa.Array:
 
 
 def train(labelled: DataFrame, most_positive: int = 5000, most_unlabelled: int = 20_000, text_col: str = "text",
-          toxic_col: str = "toxic") -> ToxicityModel:
+          toxic_col: str = "toxic", hash_col: str | None = None) -> ToxicityModel:
     """Fit a model on rows with a text and a label that is 1 for confirmed toxic, 0 for checked, null for unknown.
 
     The class prior is the share of 1 among the non-null labels; apart from
-    that a 0 is never used.  About ``most_positive`` toxic and
-    ``most_unlabelled`` other texts, chosen by a hash of the text, are read
+    that a 0 is never used.  About ``most_positive`` toxic rows and
+    ``most_unlabelled`` of all rows, copies of a text in proportion, are read
     whole and reduced to word hashes.  Without a toxic row every score is 0.
+    ``hash_col`` may name a column with the ``fingerprint`` of the text: taken
+    before labels are joined, it spares that join the texts.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(toxic_col).alias("toxic")).where("text is not null")
+    text_hash = F.col(hash_col) if hash_col else fingerprint(F.col(text_col))
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(toxic_col).alias("toxic"), text_hash.alias("text_hash")).where("text is not null")
     n, checked, toxic = rows.agg(F.count(F.lit(1)), F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic:
         return ToxicityModel(np.zeros(FEATURES), -40.0)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     features = F.arrow_udf(featured, "array<int>")
 
     def read(some: DataFrame, share: float) -> list[np.ndarray]:
-        found = some.where(draw < share).select(features("text").alias("f")).toArrow()["f"].combine_chunks()
+        found = drawn_texts(some, F.lit(min(1.0, share)), texts=rows).select("text_hash", features("text").alias("f")).toArrow()
+        found = found.sort_by("text_hash")["f"].combine_chunks()
         return np.split(found.values.to_numpy(), found.offsets.to_numpy()[1:-1]) if len(found) else []
 
     positive = read(rows.where("toxic = 1"), most_positive / toxic)

@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from assura.llm import (decontaminate, exact_dedup, language_id, mixing, near_dedup, range_coder, repeats, sharding, suffixes, token_files,
-                        toxicity, web_archive)
+from assura.llm import (decontaminate, exact_dedup, language_id, mixing, near_dedup, range_coder, repeats, sharding, staging, suffixes,
+                        token_files, toxicity, web_archive)
 from assura.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, _row int"
@@ -233,6 +233,27 @@ def test_archive_records_name_their_response(spark):
     assert found["conversion"].content == "A & b\né" and "http-transfer-encoding: chunked" in found["metadata"].content
 
 
+def test_drawn_texts_keep_their_number_with_many_copies(spark):
+    """Made-up rows: two texts fill most of the table."""
+    rows = spark.createDataFrame([("one", "a")] * 2000 + [("two", "a")] * 1000 + [(f"text {n}", "b") for n in range(3000)], "text string, lang string")
+    rows = rows.withColumn("text_hash", staging.fingerprint(F.col("text")))
+    found = Counter((r.lang, r.text) for r in staging.drawn_texts(rows, F.when(F.col("lang") == "a", 0.01).otherwise(0.1), by=("lang",)).collect())
+    assert found["a", "one"] in (20, 21) and found["a", "two"] in (10, 11)
+    assert 240 < sum(n for (lang, _), n in found.items() if lang == "b") < 360
+    assert Counter(r.text for r in staging.drawn_texts(rows, F.lit(1.0)).collect()) == Counter(r.text for r in rows.collect())
+
+
+def test_models_learn_from_few_texts_with_many_copies(spark):
+    """Made-up texts; "badword" stands for abuse."""
+    toxic = spark.createDataFrame([("a badword b", 1)] * 400 + [(f"a b {n}", 0) for n in range(400)], "text string, toxic int")
+    model = toxicity.train(toxic, most_positive=4, most_unlabelled=100)
+    assert model.score(pa.array(["badword"]))[0].as_py() > model.score(pa.array(["b"]))[0].as_py()
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    spoken = spark.createDataFrame([("rest stein", "xa")] * 400 + [("luko malop", "xb")] * 400, "text string, lang string")
+    found = language_id.train(spoken, file, most_documents=4).predict(pa.array(["rest stein", "luko malop"]))
+    assert [(f["lang"], f["score"] > 0.9) for f in found.to_pylist()] == [("xa", True), ("xb", True)]
+
+
 @pytest.mark.parametrize("page, text", [
     ("<html><head><title>t</title><body><p>Text</p></body></html>", "Text"),
     ("<head><meta charset=utf-8><style>p {}</style><title>t</title><p>One<p>Two", "One\nTwo"),
