@@ -24,7 +24,6 @@ START = "▁"
 UNDETERMINED = "und"
 #: Letter runs are read in runs of at most this many letters, which keeps their probabilities in range.
 RUN = 60
-LONGEST_PIECE = 8
 NONE, UNKNOWN = 0, 1
 #: Factor per letter that keeps products of piece probabilities near 1.
 SCALE = 16.0
@@ -37,21 +36,32 @@ def rolled(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
     return (hashes + letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def letter_pieces(model_file: str) -> np.ndarray:
-    """Pieces made of letters in a SentencePiece vocabulary, lower-cased, as sorted hashes."""
+@dataclass(frozen=True)
+class Pieces:
+    """Pieces as sorted hashes, and the length of the longest."""
+    hashes: np.ndarray
+    longest: int
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+
+def letter_pieces(model_file: str) -> Pieces:
+    """All pieces made of letters in a SentencePiece vocabulary, lower-cased."""
     from sentencepiece import SentencePieceProcessor
 
     vocabulary = SentencePieceProcessor(model_file=model_file)
     names = {vocabulary.id_to_piece(i).lower() for i in range(vocabulary.get_piece_size())}
-    fit = [p for p in names if len(p) <= LONGEST_PIECE and (p == START or p.removeprefix(START).isalpha())]
-    return np.unique([reduce(rolled, np.array([*map(ord, p)], np.uint64), np.zeros(1, np.uint64))[0] for p in fit])
+    fit = [p for p in names if p == START or p.removeprefix(START).isalpha()]
+    hashes = np.unique([reduce(rolled, np.array([*map(ord, p)], np.uint64), np.zeros(1, np.uint64))[0] for p in fit])
+    return Pieces(hashes, max(map(len, fit)))
 
 
 def letter_runs(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\p{L}]+")
 
 
-def lattices(words: list[str], pieces: np.ndarray):
+def lattices(words: list[str], pieces: Pieces):
     """Group words by length; yield their places and, per (start, length), the piece of each word or NONE."""
     marked = np.array([START + w for w in words])
     sizes = np.char.str_len(marked)
@@ -61,10 +71,10 @@ def lattices(words: list[str], pieces: np.ndarray):
         edges = {}
         for start in range(size):
             hashes = np.zeros(len(at), np.uint64)
-            for length in range(1, min(LONGEST_PIECE, size - start) + 1):
+            for length in range(1, min(pieces.longest, size - start) + 1):
                 hashes = rolled(hashes, letters[start + length - 1])
-                place = np.minimum(np.searchsorted(pieces, hashes), len(pieces) - 1)
-                ids = np.where(pieces[place] == hashes, place + UNKNOWN + 1, UNKNOWN if length == 1 else NONE)
+                place = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces) - 1)
+                ids = np.where(pieces.hashes[place] == hashes, place + UNKNOWN + 1, UNKNOWN if length == 1 else NONE)
                 if length == 1 or ids.any():
                     edges[start, length] = ids
         yield size, at, edges
@@ -80,11 +90,11 @@ def scaled(probabilities: np.ndarray, length: int) -> np.ndarray:
     return probabilities * SCALE ** length
 
 
-def word_scores(words: list[str], pieces: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+def word_scores(words: list[str], pieces: Pieces, probabilities: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language, over all its segmentations."""
     parts, owner = run_parts(words)
     scores = np.zeros((len(words), probabilities.shape[1]))
-    by_length = {n: scaled(probabilities, n) for n in range(1, LONGEST_PIECE + 1)}
+    by_length = {n: scaled(probabilities, n) for n in range(1, pieces.longest + 1)}
     for size, at, edges in lattices(parts, pieces):
         forward = [np.zeros((len(at), probabilities.shape[1])) for _ in range(size + 1)]
         forward[0] += 1
@@ -94,11 +104,11 @@ def word_scores(words: list[str], pieces: np.ndarray, probabilities: np.ndarray)
     return scores
 
 
-def expected_pieces(words: list[str], counts: np.ndarray, pieces: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+def expected_pieces(words: list[str], counts: np.ndarray, pieces: Pieces, probabilities: np.ndarray) -> np.ndarray:
     """Expected number of uses of each piece in the words, each weighted by its count."""
     parts, owner = run_parts(words)
     total = np.zeros(len(probabilities))
-    by_length = {n: scaled(probabilities, n) for n in range(1, LONGEST_PIECE + 1)}
+    by_length = {n: scaled(probabilities, n) for n in range(1, pieces.longest + 1)}
     for size, at, edges in lattices(parts, pieces):
         forward, backward = (np.zeros((size + 1, len(at))) for _ in range(2))
         forward[0] = backward[size] = 1
@@ -126,7 +136,7 @@ def count_words(batches):
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:

@@ -209,6 +209,22 @@ def test_languages_are_told_apart(spark, empty):
     assert language_id.train(empty, file).languages == []
 
 
+def test_word_scores_sum_all_segmentations():
+    from sentencepiece import SentencePieceProcessor
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = SentencePieceProcessor(model_file=file)
+    known = {vocabulary.id_to_piece(i).lower() for i in range(vocabulary.get_piece_size())}
+    pieces = language_id.letter_pieces(file)
+    even = np.full((len(pieces) + 2, 1), 0.001)
+    even[language_id.NONE] = 0
+    tests = ["representatives", "international", "rest"]
+    for word, score in zip(tests, language_id.word_scores(tests, pieces, even)[:, 0]):
+        marked, sums = language_id.START + word, [1.0]
+        for end in range(1, len(marked) + 1):
+            sums.append(sum(0.001 * sums[k] for k in range(end) if end - k == 1 or marked[k:end] in known))
+        assert score == pytest.approx(np.log(sums[-1]))
+
+
 def test_toxic_texts_score_higher(spark, empty):
     """Made-up texts; "badword" and "worseword" stand for abuse, and a third of the toxic texts has no label."""
     rng = random.Random(6)
