@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assura.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, repeats, sharding, token_files, toxicity
+from assura.llm import (context_trees, decontaminate, exact_dedup, language_id, merkle, mixing, near_dedup, repeats, sharding, token_files, toxicity,
+                        whitening)
 from assura.llm.staging import fingerprint
 from assura.session import work_dir
 
@@ -89,3 +90,39 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "tokens")
     token_files.write_tokens(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return token_files.read_index(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against one root, and show that the proofs of changed documents fail.
+
+    Documents whose id has a CRC-32 divisible by 7 are checked with one more character than they have.
+    """
+    docs = table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.col("n_chars") + 1 if f == "n_chars" else F.col(f) for f in fields]
+    leaves = docs.select("doc_id", "lang", merkle.leaf_hash(*[F.col(f) for f in fields]).alias("leaf"),
+                         F.when(fold("doc_id", 7) == 0, merkle.leaf_hash(*changed)).alias("changed"))
+    proven = merkle.prove(leaves, ["doc_id"], group="lang")
+    proof = F.col("proof")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(merkle.siblings(proof), "").cast("binary"), 256).alias("proof_sha256"),
+        merkle.folded_root(F.coalesce("changed", "leaf"), proof).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings, in steps of 1/64, and return each vector's first 32 components.
+
+    Vectors with null, infinite or undefined entries are left out, and so are those with entries of 2 ** 40 or more.
+    """
+    vector = F.col("embedding")
+    whole = table(spark, folder, "embeddings").where(vector.isNotNull() & F.forall(vector, lambda c: F.coalesce(F.abs(c) < 2.0 ** 40, F.lit(False))))
+    steps = F.transform(vector, lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    return whitening.whiten(whole.select(F.col("vec_id").alias("id"), steps.alias("x")), components=32).withColumnRenamed("id", "vec_id")
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a byte model that learnt from six sevenths of them, and by word counts."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.coalesce(fold("doc_id", 7) != 2, F.lit(True)).alias("learn"))
+    found = context_trees.score_texts(docs, "learn", depth=5)
+    return found.select(F.col("id").alias("doc_id"), F.coalesce(fold("id", 7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score", "n_bytes", "bits_per_byte")
