@@ -42,7 +42,7 @@ LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), EDGE])
 #: Word that ends each text.
 END = np.uint64(1)
-ASKED = "array<struct<bucket:int,keys:binary,counts:binary>>"
+NAMES = ["block", "id", "text", "bucket", "keys", "counts"]
 
 
 # ---- strings and words of texts ------------------------------------------------
@@ -106,44 +106,39 @@ def dealt(keys: np.ndarray, buckets: np.ndarray, counts: np.ndarray, kind: type)
     return [{"bucket": int(buckets[a]), "keys": keys[a:b].tobytes(), "counts": counts[a:b].astype(np.int64).tobytes()} for a, b in zip(first, stops)]
 
 
-def questions(texts: pa.Array, learn: np.ndarray, depth: int) -> list[dict]:
-    """Distinct strings and words of a block with their counts in training texts, by bucket."""
-    found, start = ([], []), 0
-    for part in text_slices(texts, SLICE_BYTES):
-        data, ends = framed(part, depth)
-        some = learn[start:start + len(part)]
-        start += len(part)
-        for kind, (keys, stops) in zip(found, (strings(data, ends, depth), words(data, ends))):
-            kind.append(counted(keys, np.repeat(some, np.diff(stops, prepend=0))))
-    (keys, counts), (hashes, times) = (summed(*(np.concatenate(c) for c in zip(*kind))) for kind in found)
-    return (dealt(keys & 0xFFFFFFFF, keys >> 32, counts, np.uint32)
-            + dealt(hashes, WORDS + (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), times, np.uint64))
-
-
 def blocks(depth: int):
-    """Gather whole texts into blocks: block, ids, texts and asked."""
+    """Give each text the number of its block, and follow each block by its questions.
+
+    A question holds distinct strings or words of the block, with their counts in training texts.
+    """
     def run(batches):
-        waiting, held, made = [], 0, 0
-
-        def block():
-            rows = pa.Table.from_batches(waiting).combine_chunks()
-            texts = pc.fill_null(rows["text"].combine_chunks(), "")
-            asked = questions(texts, pc.fill_null(rows["learn"], False).to_numpy(), depth)
-            number = (TaskContext.get().partitionId() << 32) + made
-            whole = lambda column: pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), column)
-            types = pa.list_(pa.struct([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
-            return pa.RecordBatch.from_arrays([pa.array([number]), whole(rows["id"].combine_chunks()), whole(texts), pa.array([asked], types)],
-                                              ["block", "ids", "texts", "asked"])
+        made, held, found = 0, 0, ([], [])
+        number = lambda: (TaskContext.get().partitionId() << 32) + made
+
+        def asked():
+            (keys, counts), (hashes, times) = (summed(*(np.concatenate(c) for c in zip(*kind))) for kind in found)
+            rows = (dealt(keys & 0xFFFFFFFF, keys >> 32, counts, np.uint32)
+                    + dealt(hashes, WORDS + (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), times, np.uint64))
+            bucket, keys, counts = (pa.array([r[c] for r in rows]) for c in ("bucket", "keys", "counts"))
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), number())), pa.nulls(len(rows), ids), pa.nulls(len(rows), pa.string()),
+                                               bucket.cast(pa.int32()), keys, counts], NAMES)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                waiting.append(part)
-                held += pc.sum(pc.binary_length(part["text"])).as_py() or 0
+            ids, start = batch["id"].type, 0
+            for part in text_slices(batch["text"], SLICE_BYTES):
+                rows = batch.slice(start, len(part))
+                start += len(part)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), number())), rows["id"], part, pa.nulls(len(part), pa.int32()),
+                                                  *[pa.nulls(len(part), pa.binary())] * 2], NAMES)
+                data, ends = framed(part, depth)
+                learn = pc.fill_null(rows["learn"], False).to_numpy(zero_copy_only=False)
+                for kind, (keys, stops) in zip(found, (strings(data, ends, depth), words(data, ends))):
+                    kind.append(counted(keys, np.repeat(learn, np.diff(stops, prepend=0))))
+                held += len(data)
                 if held >= BLOCK_BYTES:
-                    yield block()
-                    waiting, held, made = [], 0, made + 1
-        if waiting:
-            yield block()
+                    yield asked()
+                    made, held, found = made + 1, 0, ([], [])
+        if held:
+            yield asked()
     return run
 
 
@@ -293,15 +288,16 @@ def looked_up(batches) -> Iterator[pa.RecordBatch]:
     """Answer each block's questions from the row of answers that comes before them."""
     known, values = None, None
     for batch in batches:
-        out = {"block": [], "bucket": [], "found": []}
-        for block, bucket, keys, found in zip(*(batch[c].to_pylist() for c in ("block", "bucket", "keys", "found"))):
+        asked = pc.is_null(batch["found"]).to_numpy(zero_copy_only=False)
+        out = []
+        for bucket, keys, found in zip(*(batch[c].to_pylist() for c in ("bucket", "keys", "found"))):
             keys = numbers(bucket, keys)
             if found is not None:
                 known, values = keys, np.frombuffer(found, np.float32 if bucket < WORDS else np.int64)
             else:
-                for name, value in zip(out, (block, bucket, values[np.searchsorted(known, keys)].tobytes())):
-                    out[name].append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(out["block"], pa.int64()), pa.array(out["bucket"], pa.int32()), pa.array(out["found"], pa.binary())], list(out))
+                out.append(values[np.searchsorted(known, keys)].tobytes())
+        kept = batch.select(["block", "bucket", "keys"]).filter(pa.array(asked))
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(out, pa.binary())], ["block", "bucket", "keys", "found"])
 
 
 # ---- scores --------------------------------------------------------------------
@@ -311,31 +307,50 @@ def row_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def scores(depth: int, n: int, distinct: int):
-    """Score the texts of each block with the answers that it got."""
+    """Score texts with the answers that come before them, sorted by bucket, in each block."""
     def run(batches):
+        block, answered, tables = None, [], None
         for batch in batches:
-            for k in range(batch.num_rows):
-                asked, found = batch["asked"][k].as_py(), batch["found"][k].as_py()
-                strings_asked = [(a["bucket"] << 32) + numbers(a["bucket"], a["keys"]).astype(np.int64) for a in asked if a["bucket"] < WORDS]
-                words_asked = [numbers(a["bucket"], a["keys"]) for a in asked if a["bucket"] >= WORDS]
-                logs = np.concatenate([np.frombuffer(f["found"], np.float32) for f in found if f["bucket"] < WORDS])
-                times = np.concatenate([np.frombuffer(f["found"], np.int64) for f in found if f["bucket"] >= WORDS])
-                tables = ((np.concatenate(strings_asked), logs.astype(float)), (np.concatenate(words_asked), times))
-                texts, columns = batch["texts"][k].values, []
-                for part in text_slices(texts, SLICE_BYTES):
-                    data, ends = framed(part, depth)
-                    values = []
-                    for (known, value), (keys, stops) in zip(tables, (strings(data, ends, depth), words(data, ends))):
-                        coded = pa.array(keys).dictionary_encode()
-                        values += [value[np.searchsorted(known, coded.dictionary.to_numpy())][coded.indices.to_numpy()], stops]
-                    logs, ends, times, word_ends = values
-                    base = np.log10((times + 1) / (n + distinct + 1))
-                    columns.append((np.diff(ends, prepend=0) - 1, row_sums(logs, ends), np.diff(word_ends, prepend=0), row_sums(times > 0, word_ends), row_sums(base, word_ends)))
-                yield pa.RecordBatch.from_arrays([batch["ids"][k].values, *(pa.array(np.concatenate(c)) for c in zip(*columns))],
-                                                 ["id", "n_bytes", "score", "n_tokens", "n_known", "base_score"])
+            at = batch["block"].to_numpy()
+            change = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1], [True]]))
+            for start, stop in zip(change[:-1], change[1:]):
+                rows = batch.slice(start, stop - start)
+                if at[start] != block:
+                    block, answered, tables = at[start], [], None
+                is_text = pc.is_null(rows["bucket"])
+                told, texts = rows.filter(pc.invert(is_text)), rows.filter(is_text)
+                answered += zip(*(told[c].to_pylist() for c in ("bucket", "keys", "found")))
+                if texts.num_rows:
+                    tables = tables or collected(answered)
+                    answered = []
+                    yield from scored(texts, tables, depth, n + distinct + 1)
     return run
 
 
+def collected(answered: list[tuple]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A block's strings with their log probabilities and its words with their counts, each in order."""
+    near = [(b, numbers(b, k), f) for b, k, f in answered]
+    return [(np.concatenate([(b << 32) + k.astype(np.int64) for b, k, _ in near if b < WORDS]),
+             np.concatenate([np.frombuffer(f, np.float32) for b, _, f in near if b < WORDS]).astype(float)),
+            (np.concatenate([k for b, k, _ in near if b >= WORDS]), np.concatenate([np.frombuffer(f, np.int64) for b, _, f in near if b >= WORDS]))]
+
+
+def scored(rows: pa.RecordBatch, tables, depth: int, words_and_one: int) -> Iterator[pa.RecordBatch]:
+    start = 0
+    for part in text_slices(rows["text"], SLICE_BYTES):
+        data, ends = framed(part, depth)
+        values = []
+        for (known, value), (keys, stops) in zip(tables, (strings(data, ends, depth), words(data, ends))):
+            coded = pa.array(keys).dictionary_encode()
+            values += [value[np.searchsorted(known, coded.dictionary.to_numpy())][coded.indices.to_numpy()], stops]
+        logs, ends, times, word_ends = values
+        base = np.log10((times + 1) / words_and_one)
+        columns = (np.diff(ends, prepend=0) - 1, row_sums(logs, ends), np.diff(word_ends, prepend=0), row_sums(times > 0, word_ends), row_sums(base, word_ends))
+        yield pa.RecordBatch.from_arrays([rows["id"].slice(start, len(part)), *map(pa.array, columns)],
+                                         ["id", "n_bytes", "score", "n_tokens", "n_known", "base_score"])
+        start += len(part)
+
+
 def score_texts(docs: DataFrame, learn: str, depth: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the texts of rows where ``learn`` is true and score all texts.
 
@@ -350,8 +365,8 @@ def score_texts(docs: DataFrame, learn: str, depth: int = 5, id_col: str = "doc_
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(learn).alias("learn"))
     kind = rows.schema["id"].dataType.simpleString()
-    made = staged(rows.mapInArrow(blocks(depth), f"block long, ids array<{kind}>, texts array<string>, asked {ASKED}"), "text-blocks")
-    asked = made.select("block", F.inline("asked"))
+    made = staged(rows.mapInArrow(blocks(depth), f"block long, id {kind}, text string, bucket int, keys binary, counts binary"), "text-blocks")
+    asked = made.where("bucket is not null").select("block", "bucket", "keys", "counts")
     sums = "bucket int, keys binary, counts binary"
     some = asked.repartition("bucket", F.pmod(F.hash("block"), F.lit(SPREAD))).sortWithinPartitions("bucket").select("bucket", "keys", "counts").mapInArrow(merged, sums)
     model = staged(some.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merged, sums), "string-counts")
@@ -365,9 +380,10 @@ def score_texts(docs: DataFrame, learn: str, depth: int = 5, id_col: str = "doc_
     spread = known.select(F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"), F.lit(-1).cast("long").alias("block"), "bucket", "keys", "found")
     asking = asked.select(F.pmod(F.hash("block"), F.lit(SPREAD)).alias("part"), "block", "bucket", "keys", F.lit(None).cast("binary").alias("found"))
     told = (spread.union(asking).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "block")
-            .mapInArrow(looked_up, "block long, bucket int, found binary")
-            .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "found"))).alias("found")))
-    scored = made.join(told, "block").select("ids", "texts", "asked", "found").mapInArrow(
+            .select("block", "bucket", "keys", "found").mapInArrow(looked_up, "block long, bucket int, keys binary, found binary"))
+    texts = made.where("bucket is null").select("block", "bucket", "keys", F.lit(None).cast("binary").alias("found"), "id", "text")
+    ready = told.select("*", F.lit(None).cast(kind).alias("id"), F.lit(None).cast("string").alias("text")).union(texts)
+    found = ready.repartition("block").sortWithinPartitions("block", F.asc_nulls_last("bucket")).mapInArrow(
         scores(depth, n, distinct), f"id {kind}, n_bytes long, score double, n_tokens long, n_known long, base_score double")
-    return scored.select("id", "n_bytes", "score", (-F.col("score") * math.log2(10) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+    return found.select("id", "n_bytes", "score", (-F.col("score") * math.log2(10) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
                          "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score")
