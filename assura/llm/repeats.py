@@ -121,15 +121,23 @@ def repeated_spans(group: pa.Table, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"row": row[some], "start": low[some], "stop": high[some]})
 
 
+def small_pieces(batches):
+    """Cut batches so that one more piece adds little to a group; a batch can hold many times GROUP_BYTES."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["bytes"]).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // (GROUP_BYTES // 4), prepend=0, append=-1))
+        for start, stop in zip([0, *cuts], [*cuts, len(ends)]):
+            if stop > start:
+                yield batch.slice(start, stop - start)
+
+
 def sort_groups(length: int):
     """Collect whole anchors, sorted by anchor, up to a bounded size and find their repeated spans."""
     def run(batches):
         waiting, held = [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            waiting.append(batch)
-            held += batch["bytes"].nbytes
+        for piece in small_pieces(batches):
+            waiting.append(piece)
+            held += piece["bytes"].nbytes
             if held >= GROUP_BYTES:
                 table = pa.Table.from_batches(waiting).combine_chunks()
                 whole = int(np.searchsorted(table["anchor"].to_numpy(), table["anchor"][-1].as_py()))

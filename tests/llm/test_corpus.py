@@ -127,6 +127,17 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch, most):
     assert Counter((r.id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == want
 
 
+def test_one_large_batch_is_sorted_in_small_groups(monkeypatch):
+    """Many surroundings (made up) in one batch, and one anchor that has more than a group should hold."""
+    rng, sizes = np.random.default_rng(4), []
+    monkeypatch.setattr(repeats, "repeated_spans", lambda group, length: sizes.append((group["bytes"].nbytes, set(group["anchor"].to_pylist()))))
+    anchors = np.sort(np.concatenate([rng.integers(0, 3000, 20_000), np.full(3000, 1500)]))
+    batch = pa.RecordBatch.from_pydict({"anchor": anchors, "bytes": [b"x" * 600] * len(anchors)})
+    list(repeats.sort_groups(400)([batch]))
+    assert len(sizes) > 5 and max(size for size, _ in sizes) < 3 * repeats.GROUP_BYTES
+    assert sum(len(names) for _, names in sizes) == len(set(anchors.tolist()))
+
+
 def test_suffix_order_equals_sorting():
     rng = np.random.default_rng(0)
     for _ in range(300):
@@ -174,7 +185,7 @@ def test_words_encode_as_in_their_text():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
     rng = random.Random(8)
-    signs = ["a", "b'", "'s", " ", " ", "  ", "\n", "\t", "\u3000", "\xa0", "\x85", "\x1c", "9", "!", "é", "\r\n", "\0"]
+    signs = ["a", "b'", "'s", " ", " ", "  ", "\n", "\t", "\u3000", "\xa0", "\x85", "\x1c", "9", "!", "é", "\r\n", "\0", "<|endoftext|>"]
     made = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(5000)]
     ids, counts = token_files.Encoder(definition, 0)(pa.array(made))
     want = [[*coded.ids, 0] for coded in Tokenizer.from_str(definition).encode_batch(made, add_special_tokens=False)]
@@ -185,7 +196,6 @@ def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     file, path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), work_dir(spark, "t-tokens")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     token_files.write_tokens(docs, path, file)
     rows = sorted(token_files.read_index(spark, path).collect(), key=lambda r: r.start)
     want = Counter()
