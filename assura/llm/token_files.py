@@ -36,9 +36,7 @@ def tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    loaded = Tokenizer.from_str(definition)
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_str(definition)
 
 
 class Encoder:
@@ -123,7 +121,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     """Write the token ids of all whole texts to ``path``, in id order, ``end_id`` after each document.
 
     ``tokenizer_file`` is a byte-level definition for the tokenizers library;
-    special tokens in a text are ordinary text.  A null text is empty; null
+    the names of special tokens in a text become those tokens, as is the library's default.  A null text is empty; null
     ids come first, and rows that repeat an id follow each other.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
