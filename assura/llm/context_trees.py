@@ -33,7 +33,7 @@ SLICE_BYTES = 2 << 20
 #: Strings are dealt by their two nearest context bytes, words by their highest bits, in numbers from WORDS on.
 WORDS = 1 << 16
 WORD_BITS = 10
-#: Tasks that answer questions about the same strings.
+#: Tasks that answer questions about the same strings; words are spread evenly by their hash.
 SPREAD = 8
 #: Stands before and after each text; it never occurs in UTF-8.
 EDGE = 0xFF
@@ -377,8 +377,9 @@ def score_texts(docs: DataFrame, learn: str, depth: int = 5, id_col: str = "doc_
     totals = model.where(F.col("bucket") >= WORDS).mapInArrow(word_totals, "n long, distinct long").agg(F.sum("n"), F.sum("distinct")).first()
     n, distinct = (t or 0 for t in totals)
 
-    spread = known.select(F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"), F.lit(-1).cast("long").alias("block"), "bucket", "keys", "found")
-    asking = asked.select(F.pmod(F.hash("block"), F.lit(SPREAD)).alias("part"), "block", "bucket", "keys", F.lit(None).cast("binary").alias("found"))
+    last = F.when(F.col("bucket") < WORDS, SPREAD - 1).otherwise(0)
+    spread = known.select(F.explode(F.sequence(F.lit(0), last)).alias("part"), F.lit(-1).cast("long").alias("block"), "bucket", "keys", "found")
+    asking = asked.select(F.pmod(F.hash("block"), last + 1).alias("part"), "block", "bucket", "keys", F.lit(None).cast("binary").alias("found"))
     told = (spread.union(asking).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "block")
             .select("block", "bucket", "keys", "found").mapInArrow(looked_up, "block long, bucket int, keys binary, found binary"))
     texts = made.where("bucket is null").select("block", "bucket", "keys", F.lit(None).cast("binary").alias("found"), "id", "text")
