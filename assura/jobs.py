@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assura.operators import specs as S
 from assura.plans import analytics as A
@@ -264,7 +265,7 @@ def customer_event_lookup(spark: SparkSession, root: str, customer_id: str,
 
 # ---- ingest views ------------------------------------------------------------
 
-def _classified(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+def _classified(spark: SparkSession, root: str, *columns: str | Column) -> DataFrame:
     return P.classified_messages(_tables(spark, root).envelopes, columns=list(columns))
 
 
@@ -360,7 +361,7 @@ def envelope_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def envelope_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Event ids seen in several messages of a topic: replays versus re-sends."""
-    return P.envelope_duplicate_audit(_classified(spark, root, "payload_event_id", "value"))
+    return P.envelope_duplicate_audit(_classified(spark, root, "payload_event_id", F.sha2("value", 256).alias("payload")))
 
 
 # ---- ingest with writes ----------------------------------------------------
@@ -448,7 +449,6 @@ def stream_replay_safe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_outputs(store: EventStore) -> DataFrame:
-    from pyspark.sql import functions as F
     from assura.sources.store import DEAD_LETTER, MESSAGE_LOG
     log = store.table(MESSAGE_LOG).where(F.col("stored")).select("topic", "partition", "offset", "event_id")
     parts = []
@@ -536,7 +536,23 @@ def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
     """Re-ingest dead-lettered payloads; those that now pass are stored once."""
     from assura.plans.maintain import replay_dead_letters
     store = new_store(spark, root, "dlq-replay")
-    return replay_dead_letters(store, _tables(spark, root).dead_letter_log, "all")
+    return replay_dead_letters(store, _tables(spark, root).dead_letter_log)
+
+
+def store_across_runs(spark: SparkSession, root: str, split: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Load one store in three runs and tell which run added each event.
+
+    The first takes the messages before ``split``, the next replays the dead
+    letters, and the last takes all messages again with those since.
+    """
+    from assura.plans.ingest_job import run_backlog
+    from assura.plans.maintain import replay_dead_letters
+    t = _tables(spark, root)
+    store = new_store(spark, root, "runs")
+    run_backlog(spark, t.envelopes.where(F.col("msg_timestamp") < F.lit(split)), store, run="first")
+    replay_dead_letters(store, t.dead_letter_log, "replay")
+    run_backlog(spark, t.envelopes, store, run="second")
+    return P.origins(store)
 
 
 def raw_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -550,7 +566,6 @@ def raw_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, root: str) -> DataFrame:
     """Publish stored events to files standing in for the topics; returns what was written."""
-    from pyspark.sql import functions as F
     from assura.plans.publish import held_back, published_messages, write_topic_files
     t = _tables(spark, root)
     histories = {s.history: t.history(s.history) for s in S.DEFAULT_SPECS}
@@ -612,15 +627,13 @@ def product_dimension_seed(spark: SparkSession, root: str, seed: DataFrame) -> D
 
 def custom_event_spec(spark: SparkSession, root: str) -> DataFrame:
     """Ingest a fourth event kind, added by configuration alone, into its own history."""
-    from pyspark.sql import functions as F
     from assura.plans.custom import AGENT_ACTIVITY
-    from assura.plans.ingest_job import classify_batch, ingest_batch
+    from assura.plans.ingest_job import run_backlog
     specs = S.DEFAULT_SPECS + (AGENT_ACTIVITY,)
-    store = new_store(spark, root, "custom-events")
-    ingest_batch(store, _tables(spark, root).envelopes.where(F.col("topic") == F.lit(AGENT_ACTIVITY.topic)), "agent", specs)
-    return classify_batch(store, None, "agent", specs).select(
-        "topic", "partition", "offset", "kind", "stage", "reason", "event_id", "event_type",
-        "event_timestamp", "policy_number", "customer_id")
+    envelopes = _tables(spark, root).envelopes.where(F.col("topic") == F.lit(AGENT_ACTIVITY.topic))
+    run_backlog(spark, envelopes, new_store(spark, root, "custom-events"), specs)
+    return P.classified_messages(envelopes, specs, columns=[
+        "kind", "stage", "reason", "event_id", "event_type", "event_timestamp", "policy_number", "customer_id"])
 
 
 # ---- models and graph ------------------------------------------------------------

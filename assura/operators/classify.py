@@ -49,6 +49,25 @@ def distinct_messages(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(*ENVELOPE_COLUMNS).distinct()
 
 
+def spread(envelopes: DataFrame) -> DataFrame:
+    """Deal envelopes over all cores where the input has fewer partitions than that.
+
+    Decoding is the costly part.  A large feed has partitions enough and is decoded where it is read.
+    """
+    cores = envelopes.sparkSession.sparkContext.defaultParallelism
+    return envelopes if envelopes.rdd.getNumPartitions() >= cores else envelopes.repartition(cores)
+
+
+def classify_distinct(envelopes: DataFrame, specs: tuple[S.EventSpec, ...], columns: list) -> DataFrame:
+    """Each message's key and the given ``columns`` of its classification, once.
+
+    Messages are decoded first and copies removed after: copies are
+    byte-identical, so their results are too, and the shuffle that brings
+    them together carries these columns instead of payloads.
+    """
+    return classify(spread(envelopes.select(*ENVELOPE_COLUMNS)), specs).select(*MESSAGE_KEY, *columns).distinct()
+
+
 def _stored_types(specs: tuple[S.EventSpec, ...]) -> dict[str, str]:
     stored: dict[str, str] = {}
     for spec in specs:

@@ -5,8 +5,8 @@ message with its first failing stage.  This module turns that into the
 per-stage views, first-copy deduplication, the anti-join against what the
 histories already hold, and the typed rows each sink appends.
 
-Shuffles, in order: one to collapse byte-identical copies on the message
-key, one on ``(topic, event_id)`` to find each event's first accepted copy
+Shuffles, in order: one to collapse copies of a message after it is decoded
+(the columns a job needs, no payloads), one on ``(topic, event_id)`` to find each event's first accepted copy
 (a partially aggregated ``min``, so a hot event id costs one row per map
 task), one for the anti-join against stored event ids, and a join back on
 the unique message key (no skew possible there).
@@ -14,12 +14,15 @@ the unique message key (no skew possible there).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assura.operators import specs as S
-from assura.operators.classify import MESSAGE_KEY, classify, distinct_messages
+from assura.operators.classify import MESSAGE_KEY, classify, classify_distinct, distinct_messages
 from assura.session import materialize as materialize_frame
+from assura.sources.store import EventStore
 
 
 def classified_messages(envelopes: DataFrame, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS,
@@ -32,9 +35,10 @@ def classified_messages(envelopes: DataFrame, specs: tuple[S.EventSpec, ...] = S
     push those filters back through every classification projection,
     inlining the whole decode into each predicate.
     """
-    classified = classify(distinct_messages(envelopes), specs)
     if columns is not None:
-        classified = classified.select(*MESSAGE_KEY, *columns)
+        classified = classify_distinct(envelopes, specs, columns)
+    else:
+        classified = classify(distinct_messages(envelopes), specs)
     if not materialize:
         return classified
     return materialize_frame(classified, "classified")
@@ -123,6 +127,13 @@ def position() -> Column:
     return F.col("partition").cast("decimal(10,0)") * F.expr(f"{OFFSETS}BD") + F.col("offset").cast("decimal(19,0)")
 
 
+def earliest_copies(classified: DataFrame) -> DataFrame:
+    """Per ``(topic, event_id)`` of accepted messages, the position of the one that arrived first."""
+    return (classified.where(F.col("accepted")).groupBy("topic", "event_id")
+            .agg(F.min(F.struct("msg_timestamp", "partition", "offset")).alias("_first"))
+            .select("topic", "event_id", "_first.partition", "_first.offset"))
+
+
 def first_copies(classified: DataFrame) -> DataFrame:
     """Per ``(topic, event_id)`` of accepted messages, the lowest ``(partition, offset)``."""
     accepted = classified.where(F.col("accepted")).select("topic", "event_id", "partition", "offset")
@@ -170,11 +181,11 @@ def with_stored_flag(classified: DataFrame, histories: dict[str, DataFrame],
             .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
 
 
-def ingest_status(flagged: DataFrame) -> DataFrame:
+def ingest_status(flagged: DataFrame, *more: str) -> DataFrame:
     return flagged.select(
         *MESSAGE_KEY,
         F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        "stage", "reason", "stored")
+        "stage", "reason", "stored", *more)
 
 
 def history_rows(flagged: DataFrame, spec: S.EventSpec) -> DataFrame:
@@ -183,6 +194,12 @@ def history_rows(flagged: DataFrame, spec: S.EventSpec) -> DataFrame:
             .select(*[F.col(c) for c in spec.stored_columns]))
 
 
+def origins(store: EventStore, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
+    """Every event in the histories of ``store``: its topic, id, the run that added it and its amount."""
+    parts = [store.with_origin(s.history).select(F.lit(s.topic).alias("topic"), "event_id", "origin", F.col(s.amount_field).alias("amount")) for s in specs]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dead_letters(flagged: DataFrame) -> DataFrame:
     """Rejected messages with their reason and lossy-decoded payload text."""
     return (flagged.where(~F.col("accepted"))
@@ -203,7 +220,7 @@ def envelope_duplicate_audit(classified: DataFrame) -> DataFrame:
     rows = classified.where(F.col("payload_event_id").isNotNull())
     agg = rows.groupBy("topic", F.col("payload_event_id").alias("event_id")).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("value").alias("distinct_payloads"),
+        F.count_distinct("payload").alias("distinct_payloads"),
         F.min(F.struct("partition", "offset")).alias("_first"),
     )
     return agg.where(F.col("copies") >= 2).select(

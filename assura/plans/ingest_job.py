@@ -2,25 +2,28 @@
 
 One batch (a whole backlog, or one streaming micro-batch) goes through:
 
-1. collapse byte-identical copies, and drop messages the message log
-   already holds (a repeat that arrives in a later batch counts once);
-2. classify, find first copies, anti-join the histories → ``stored``;
-3. persist that classified batch and the keys to store (Parquet, below
-   the store root).  This cuts the lineage: every later write reads the
-   same frozen rows, so a restart after a partial write rewrites
-   identical files;
+1. decode and classify the messages where they are read, collapse copies,
+   and drop messages the message log already holds (a repeat that arrives in
+   a later batch counts once); only rejected messages keep their payload;
+2. find first copies and anti-join the histories → ``stored``;
+3. persist the flagged batch (Parquet, below the store root).  This cuts
+   the lineage: every later write is a plain filter over the same frozen
+   rows, so a restart after a partial write rewrites identical files;
 4. write the history parts and the dead letters, each as this batch's
-   folder (idempotent overwrite), as concurrent jobs;
-5. write the message log, which marks the batch as committed.
+   folder, as concurrent jobs;
+5. write the message log, which commits the batch.  A batch that is
+   committed is never written again, however often it is repeated.
 
 Batch names are never used for other messages: a stream's batches carry its
-checkpoint's id, and every backlog gets a name of its own.  A run first
-finishes batches that an earlier run classified but did not commit.
+checkpoint's id, and every run over a backlog or over dead letters gets a name
+of its own.  A run first finishes batches that an earlier run classified but
+did not commit.
 
 The two "already seen?" checks are semi-joins from the big stored side to
 the batch's keys, then an anti-join against those few hits, so the batch
 is never sorted against the whole history when Spark can broadcast the
-batch keys (sized by ``spark.sql.autoBroadcastJoinThreshold``).
+batch keys (sized by ``spark.sql.autoBroadcastJoinThreshold``).  Of the message
+log only files whose offsets overlap the batch's are read.
 """
 
 from __future__ import annotations
@@ -33,101 +36,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assura.operators import specs as S
-from assura.operators.classify import MESSAGE_KEY, classify, distinct_messages
+from assura.operators.classify import MESSAGE_KEY, classify_distinct
 from assura.plans import ingest as P
 from assura.session import wide_projection_settings
-from assura.sources.store import DEAD_LETTER, MESSAGE_LOG, EventStore, is_complete
+from assura.sources.store import DEAD_LETTER, DEAD_LETTERS, MESSAGE_LOG, TOPICS, EventStore, Feed, is_complete
 
 
-def _unseen(messages: DataFrame, log: DataFrame) -> DataFrame:
-    keys = messages.select(*MESSAGE_KEY)
-    seen = log.select(*MESSAGE_KEY).join(keys, MESSAGE_KEY, "left_semi")
-    return messages.join(seen, MESSAGE_KEY, "left_anti")
+def _unseen(messages: DataFrame, envelopes: DataFrame, log: DataFrame) -> DataFrame:
+    """Messages that ``log`` does not hold; ``envelopes`` are those they were made from."""
+    low, high = envelopes.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        return messages
+    seen = log.where(F.col("offset").between(low, high)).select(*MESSAGE_KEY)
+    return messages.join(seen.join(envelopes.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi"), MESSAGE_KEY, "left_anti")
 
 
-def _histories_touching(store: EventStore, classified: DataFrame, specs, batch_id: str) -> dict[str, DataFrame]:
-    """Stored event ids that the batch's accepted events could collide with."""
-    wanted = classified.where(F.col("accepted")).select("event_id")
-    out = {}
-    for spec in specs:
-        hist = store.table(spec.history, exclude_batch=batch_id).select("event_id")
-        out[spec.history] = hist.join(wanted, "event_id", "left_semi")
-    return out
+def _stored_columns(specs: tuple[S.EventSpec, ...]) -> list[str]:
+    return list(dict.fromkeys(c for spec in specs for c in spec.stored_columns))
 
 
-def classify_batch(store: EventStore, envelopes: DataFrame | None, batch_id: str,
-                   specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
-    """Steps 1-3: the persisted, classified and flagged batch.
+def flag_batch(store: EventStore, envelopes: DataFrame | None, batch_id: str, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS,
+               feed: Feed = TOPICS) -> DataFrame:
+    """Steps 1-3: the persisted batch with its classification and ``stored``.
 
-    The batch record is two Parquet folders written before any table:
-    the classified messages (computed once) and the keys of the messages
-    to store (small).  A rerun finds them complete and reuses them; it
-    needs no ``envelopes``.
+    A rerun finds complete records and reuses them; it needs no ``envelopes``.
     """
     spark = store.spark
-    base = store.work_dir(batch_id)
-    classified_path, stored_path = f"{base}/classified", f"{base}/stored"
+    base = store.work_dir(batch_id, feed)
+    classified_path, flagged_path = f"{base}/classified", f"{base}/flagged"
     if not is_complete(spark, classified_path):
-        messages = distinct_messages(envelopes)
-        messages = _unseen(messages, store.table(MESSAGE_LOG, exclude_batch=batch_id))
+        rejected_payload = F.when(~F.col("accepted"), F.col("value")).alias("value")
         with wide_projection_settings(spark):
-            (classify(messages, specs).withColumn("ingested_at", F.current_timestamp())
-             .write.mode("overwrite").parquet(classified_path))
-    classified = spark.read.parquet(classified_path)
+            messages = classify_distinct(envelopes, specs, ["msg_timestamp", "kind", "accepted", "stage", "reason", rejected_payload, *_stored_columns(specs)])
+            if feed is TOPICS:
+                messages = _unseen(messages, envelopes, store.table(MESSAGE_LOG))
+            messages.withColumn("ingested_at", F.current_timestamp()).write.mode("overwrite").parquet(classified_path)
+    if not is_complete(spark, flagged_path):
+        classified = spark.read.parquet(classified_path)
+        for spec in specs:
+            store.schemas.setdefault(spec.history, classified.select(*spec.stored_columns, "ingested_at").schema)
+        wanted = classified.where(F.col("accepted")).select("event_id")
+        held = {spec.history: store.table(spec.history).select("event_id").join(wanted, "event_id", "left_semi") for spec in specs}
+        first = P.first_copies(classified) if feed is TOPICS else P.earliest_copies(classified)
+        new = first.join(P.stored_event_ids(held, specs), ["topic", "event_id"], "left_anti")
+        marks = new.select(*MESSAGE_KEY, F.lit(True).alias("stored"))
+        (classified.join(marks, MESSAGE_KEY, "left").withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
+         .write.mode("overwrite").parquet(flagged_path))
+    flagged = spark.read.parquet(flagged_path)
     for spec in specs:
-        store.schemas.setdefault(spec.history, classified.select(*spec.stored_columns, "ingested_at").schema)
-    if not is_complete(spark, stored_path):
-        histories = _histories_touching(store, classified, specs, batch_id)
-        first = P.first_copies(classified)
-        stored_ids = P.stored_event_ids(histories, specs)
-        first = first.join(stored_ids, ["topic", "event_id"], "left_anti")
-        first.select(*MESSAGE_KEY).write.mode("overwrite").parquet(stored_path)
-    marks = spark.read.parquet(stored_path).withColumn("stored", F.lit(True))
-    return (classified.join(marks, MESSAGE_KEY, "left")
-            .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
-
-
-def _write_outputs(store: EventStore, flagged: DataFrame, batch_id: str, specs: tuple[S.EventSpec, ...],
+        store.schemas.setdefault(spec.history, flagged.select(*spec.stored_columns, "ingested_at").schema)
+    return flagged
+
+
+def _write_outputs(store: EventStore, flagged: DataFrame, batch_id: str, specs: tuple[S.EventSpec, ...], feed: Feed,
                    after_write: Callable[[str, str], None] | None) -> None:
     outputs = {spec.history: (flagged.where(F.col("stored") & (F.col("kind") == F.lit(spec.kind)))
                               .select(*spec.stored_columns, "ingested_at")) for spec in specs}
-    outputs[DEAD_LETTER] = P.dead_letters(flagged)
-    log = flagged.select(
-        *MESSAGE_KEY, F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        "stage", "reason", "stored", "event_id")
+    if feed is TOPICS:
+        outputs[DEAD_LETTER] = P.dead_letters(flagged)
+    log = P.ingest_status(flagged, "event_id")
     if after_write is None:
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
             for done in [pool.submit(store.write_batch, table, rows, batch_id) for table, rows in outputs.items()]:
                 done.result()
-        store.write_batch(MESSAGE_LOG, log, batch_id)
+        store.write_batch(feed.log, log, batch_id)
         return
-    for table, rows in (outputs | {MESSAGE_LOG: log}).items():
+    for table, rows in (outputs | {feed.log: log}).items():
         store.write_batch(table, rows, batch_id)
         after_write(table, batch_id)
 
 
 def finish_open_batches(store: EventStore, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> None:
-    """Write all outputs of batches that a stopped run left without a message log."""
-    for name in store.open_batches():
-        _write_outputs(store, classify_batch(store, None, name, specs), name, specs, None)
+    """Write all outputs of batches that a stopped run left without a log."""
+    for feed in (TOPICS, DEAD_LETTERS):
+        for name in store.open_batches(feed):
+            _write_outputs(store, flag_batch(store, None, name, specs, feed), name, specs, feed, None)
 
 
 def ingest_batch(store: EventStore, envelopes: DataFrame, batch_id: str,
                  specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS,
-                 after_write: Callable[[str, str], None] | None = None) -> DataFrame:
+                 after_write: Callable[[str, str], None] | None = None, feed: Feed = TOPICS) -> DataFrame:
     """Ingest ``envelopes`` as batch ``batch_id`` and return its per-message status.
 
-    Use a name again only to repeat the same messages.  With
-    ``after_write(table, batch_id)`` the tables are written one after
-    another, and it is called after each.
+    Use a name again only to repeat the same messages; once it is committed
+    that writes nothing.  With ``after_write(table, batch_id)`` the tables are
+    written one after another, and it is called after each.
     """
-    flagged = classify_batch(store, envelopes, batch_id, specs)
-    _write_outputs(store, flagged, batch_id, specs, after_write)
-    return P.ingest_status(flagged)
+    if not store.is_committed(batch_id, feed):
+        own = not is_complete(store.spark, f"{store.work_dir(batch_id, feed)}/classified")
+        _write_outputs(store, flag_batch(store, envelopes, batch_id, specs, feed), batch_id, specs, feed, after_write)
+        if own:
+            store.drop_work(batch_id, feed)
+    return store.batch(feed.log, batch_id).drop("event_id")
 
 
 def run_backlog(spark: SparkSession, envelopes: DataFrame, store: EventStore,
-                specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
-    """Ingest a whole envelope backlog as one batch with a name of its own."""
+                specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS, run: str = "backlog", feed: Feed = TOPICS) -> DataFrame:
+    """Ingest all ``envelopes`` as one batch with a name of its own; the store remembers ``run`` as the rows' origin."""
     finish_open_batches(store, specs)
-    return ingest_batch(store, envelopes, f"backlog-{uuid.uuid4().hex}", specs)
+    return ingest_batch(store, envelopes, f"{run}-{uuid.uuid4().hex}", specs, feed=feed)

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assura.operators import specs as S
-from assura.operators.classify import classify, distinct_messages
-from assura.plans import ingest as P
+from assura.operators.classify import distinct_messages
 from assura.plans import reports as R
-from assura.sources.store import EventStore
+from assura.plans.ingest_job import run_backlog
+from assura.sources.store import DEAD_LETTERS, EventStore, path_exists
 from assura.sources.versioned import VersionedTable
 
 STATUS_COLUMNS = ["policy_number", "customer_id", "product_code", "channel", "current_status",
@@ -119,42 +119,19 @@ def dead_letter_envelopes(dead_letter_log: DataFrame) -> DataFrame:
                     F.col("raw").cast("binary").alias("value"), F.col("dlq_timestamp").alias("msg_timestamp")))
 
 
-def replay_dead_letters(store: EventStore, dead_letter_log: DataFrame, batch_id: str,
+def replay_dead_letters(store: EventStore, dead_letter_log: DataFrame, run: str = "dead-letters",
                         specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
     """Re-ingest dead-lettered payloads; store those that now pass, once each.
 
     The earliest accepted copy of an event id (by arrival time, then
     position) is stored when the topic's history lacks it.  Rejected
-    payloads are reported but not dead-lettered again.  Stored rows are
-    appended to the store's histories as replay ``batch_id``, a name apart
-    from those of ingested batches.
+    payloads are reported but not dead-lettered again.  Every replay is a
+    batch of its own, committed by the replay log, with ``run`` as its rows'
+    origin.
     """
-    batch_id = f"dead-letters-{batch_id}"
-    from assura.session import materialize
-    envelopes = dead_letter_envelopes(dead_letter_log)
-    classified = materialize(classify(distinct_messages(envelopes), specs), "dead-letter-classified")
-    accepted = classified.where(F.col("accepted"))
-    first = (accepted.groupBy("topic", "event_id")
-             .agg(F.min(F.struct("msg_timestamp", "partition", "offset")).alias("_f"))
-             .select("topic", "event_id", F.col("_f.partition").alias("partition"),
-                     F.col("_f.offset").alias("offset")))
-    stored_ids = P.stored_event_ids({s.history: store.table(s.history, exclude_batch=batch_id) for s in specs},
-                                    specs)
-    first = first.join(stored_ids, ["topic", "event_id"], "left_anti")
-    marks = first.select("topic", "partition", "offset", F.lit(True).alias("stored"))
-    flagged = (classified.join(marks, ["topic", "partition", "offset"], "left")
-               .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
-               .withColumn("ingested_at", F.current_timestamp()))
-    flagged = materialize(flagged, "dead-letter-replay")
-    for spec in specs:
-        rows = flagged.where(F.col("stored") & (F.col("kind") == F.lit(spec.kind))) \
-            .select(*spec.stored_columns, "ingested_at")
-        store.write_batch(spec.history, rows, batch_id)
-    return flagged.select(
-        F.col("partition").alias("dlq_partition"), F.col("offset").alias("dlq_offset"),
-        F.col("topic").alias("original_topic"),
-        F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        "stage", "reason", "stored")
+    status = run_backlog(store.spark, dead_letter_envelopes(dead_letter_log), store, specs, run, DEAD_LETTERS)
+    return status.select(F.col("partition").alias("dlq_partition"), F.col("offset").alias("dlq_offset"),
+                         F.col("topic").alias("original_topic"), "status", "stage", "reason", "stored")
 
 
 def archive_envelopes(envelopes: DataFrame, archive_root: str) -> None:
@@ -165,7 +142,6 @@ def archive_envelopes(envelopes: DataFrame, archive_root: str) -> None:
     """
     spark = envelopes.sparkSession
     messages = distinct_messages(envelopes).withColumn("archive_date", F.to_date(F.col("msg_timestamp")))
-    from assura.sources.store import path_exists
     if path_exists(spark, archive_root):
         existing = spark.read.parquet(archive_root).select("topic", "archive_date", "partition", "offset")
         messages = messages.join(existing, ["topic", "archive_date", "partition", "offset"], "left_anti")

@@ -5,17 +5,21 @@ load) plus the parts this engine appends, one folder per batch name::
 
     <root>/<table>/batch=<name>/part-*.parquet
 
-Appending a batch overwrites exactly that batch's folder, so repeating a
-batch (a retry, a restart) converges to the same content instead of
-adding rows.  Readers build a fresh DataFrame per call, so they see parts
-appended after an earlier read.  Everything lives below ``root`` on a
+Appending a batch overwrites exactly that batch's folder, so finishing a
+stopped batch converges to the same content instead of adding rows.  The
+batch's log is written last and commits it; from then on its folders are
+never written again.  Readers build a fresh DataFrame per call, so they see
+parts appended after an earlier read.  Everything lives below ``root`` on a
 shared file system; executors can be lost at any point and a rerun
 rewrites the same files.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assura.sources.tables import HISTORY_SCHEMAS
@@ -41,8 +45,24 @@ MESSAGE_LOG_SCHEMA = T.StructType([
 
 DEAD_LETTER = "dead_letter"
 MESSAGE_LOG = "message_log"
+REPLAY_LOG = "replay_log"
+
+SCHEMAS = dict(HISTORY_SCHEMAS, **{DEAD_LETTER: DEAD_LETTER_SCHEMA, MESSAGE_LOG: MESSAGE_LOG_SCHEMA, REPLAY_LOG: MESSAGE_LOG_SCHEMA})
+
+#: Rows of the initial load have this origin.
+START = "start"
+
 
-SCHEMAS = dict(HISTORY_SCHEMAS, **{DEAD_LETTER: DEAD_LETTER_SCHEMA, MESSAGE_LOG: MESSAGE_LOG_SCHEMA})
+@dataclass(frozen=True)
+class Feed:
+    """What a batch's messages are: ``work`` is the folder of its records, ``log`` the table that commits it."""
+    work: str
+    log: str
+
+
+TOPICS = Feed("_batches", MESSAGE_LOG)
+#: Dead letters under their original topic; their positions are those of the dead-letter topic.
+DEAD_LETTERS = Feed("_replays", REPLAY_LOG)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -77,43 +97,53 @@ class EventStore:
     def batch_dir(self, name: str, batch_id: str) -> str:
         return f"{self.table_dir(name)}/batch={batch_id}"
 
-    def work_dir(self, batch_id: str) -> str:
-        return f"{self.root}/_batches/batch={batch_id}"
+    def work_dir(self, batch_id: str, feed: Feed = TOPICS) -> str:
+        return f"{self.root}/{feed.work}/batch={batch_id}"
+
+    def is_committed(self, batch_id: str, feed: Feed = TOPICS) -> bool:
+        return is_complete(self.spark, self.batch_dir(feed.log, batch_id))
 
-    def open_batches(self) -> list[str]:
-        """Batches that were classified but whose message log, which is written last, is missing."""
-        folder = f"{self.root}/_batches"
+    def open_batches(self, feed: Feed = TOPICS) -> list[str]:
+        """Batches that were classified but whose log, which is written last, is missing."""
+        folder = f"{self.root}/{feed.work}"
         if not path_exists(self.spark, folder):
             return []
         path, fs = _hadoop_path(self.spark, folder)
         names = [entry.getPath().getName().removeprefix("batch=") for entry in fs.listStatus(path)]
-        return [n for n in names if is_complete(self.spark, f"{self.work_dir(n)}/classified")
-                and not is_complete(self.spark, self.batch_dir(MESSAGE_LOG, n))]
+        return [n for n in names if is_complete(self.spark, f"{self.work_dir(n, feed)}/classified") and not self.is_committed(n, feed)]
+
+    def drop_work(self, batch_id: str, feed: Feed = TOPICS) -> None:
+        """Remove the records of a batch that this run has made and committed."""
+        path, fs = _hadoop_path(self.spark, self.work_dir(batch_id, feed))
+        fs.delete(path, True)
+
+    def _parts(self, name: str) -> DataFrame:
+        with_batch = T.StructType(list(self.schemas[name].fields) + [T.StructField("batch", T.StringType())])
+        if not path_exists(self.spark, self.table_dir(name)):
+            return self.spark.createDataFrame([], with_batch)
+        return self.spark.read.schema(with_batch).parquet(self.table_dir(name))
 
     def appended(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         """Rows this engine appended to ``name`` (optionally without one batch)."""
-        schema = self.schemas[name]
-        folder = self.table_dir(name)
-        if not path_exists(self.spark, folder):
-            return self.spark.createDataFrame([], schema)
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
-        df = self.spark.read.schema(with_batch).parquet(folder)
+        df = self._parts(name)
         if exclude_batch is not None:
             df = df.where(df["batch"] != str(exclude_batch))
         return df.drop("batch")
 
+    def with_origin(self, name: str) -> DataFrame:
+        """The table's rows with ``origin``: the run that added them, or ``start`` for the initial load."""
+        run = F.regexp_replace("batch", "-[0-9a-f]{32}$", "")
+        added = self._parts(name).withColumn("origin", run).drop("batch")
+        return self._base(name).withColumn("origin", F.lit(START)).unionByName(added) if name in self.base else added
+
+    def _base(self, name: str) -> DataFrame:
+        base = self.spark.read.parquet(self.base[name])
+        return base.select(*[base[f.name].cast(f.dataType).alias(f.name) for f in self.schemas[name].fields])
+
     def table(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         """Base rows plus appended rows, in the table's schema."""
-        schema = self.schemas[name]
-        parts = []
-        if name in self.base:
-            base = self.spark.read.parquet(self.base[name])
-            parts.append(base.select(*[base[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]))
-        parts.append(self.appended(name, exclude_batch))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        added = self.appended(name, exclude_batch)
+        return self._base(name).unionByName(added) if name in self.base else added
 
     def batch(self, name: str, batch_id: str) -> DataFrame:
         path = self.batch_dir(name, batch_id)

@@ -287,6 +287,61 @@ def test_stop_between_writes_is_finished_by_the_next_run(spark, same_name):
     assert _outputs(store) == ({("premium_history", f"e{n}") for n in offsets}, [("policy_events", 0, n) for n in offsets])
 
 
+def test_repeated_batches_are_not_written_again(spark):
+    """A restarted stream repeats its last batch; a stop during that must not cost stored events."""
+    store = _empty_store(spark, "t-repeat")
+    first = ingest_batch(store, _messages(spark, 1, 2), "stream-0").collect()
+
+    def stop(table, batch_id):
+        raise RuntimeError("a committed batch was written again")
+
+    assert sorted(map(str, ingest_batch(store, _messages(spark, 1, 2), "stream-0", after_write=stop).collect())) == sorted(map(str, first))
+    run_backlog(spark, _messages(spark, 1, 2), store)
+    assert _outputs(store) == ({("premium_history", "e1"), ("premium_history", "e2")}, [("policy_events", 0, 1), ("policy_events", 0, 2)])
+
+
+def _dead_letter_log(spark, *event_ids):
+    """Made-up dead letters, each with a good premium event, at the same positions."""
+    rows = [("premium_events", "db_write_error: made up", _premium(e).decode(), 0, n, None) for n, e in enumerate(event_ids)]
+    return spark.createDataFrame(rows, "original_topic string, reason string, raw string, dlq_partition int, dlq_offset long, dlq_timestamp timestamp")
+
+
+def test_replays_of_different_logs_keep_all_events(spark):
+    store = _empty_store(spark, "t-replays")
+    assert replay_dead_letters(store, _dead_letter_log(spark, "a", "b")).where("stored").count() == 2
+    assert replay_dead_letters(store, _dead_letter_log(spark, "c", "b")).where("stored").count() == 1
+    assert replay_dead_letters(store, _dead_letter_log(spark, "a", "b")).where("stored").count() == 0
+    assert {r.event_id for r in store.appended("premium_history").collect()} == {"a", "b", "c"}
+
+
+def test_runs_over_one_store_keep_the_origin_of_each_event(spark, sf0001):
+    """Against dictionaries: each run adds the accepted event ids that its topic lacks."""
+    from assura.plans.ingest import classified_messages
+    from assura.plans.maintain import dead_letter_envelopes
+    want = {(s.topic, r.event_id): ("start", r[s.amount_field]) for s in S.DEFAULT_SPECS for r in spark.read.parquet(table_path(sf0001, s.history)).collect()}
+    topics = {s.topic: s for s in S.DEFAULT_SPECS}
+    rows = classified_messages(spark.read.parquet(table_path(sf0001, "event_envelopes"))).where("accepted").collect()
+    dead = classified_messages(dead_letter_envelopes(spark.read.parquet(table_path(sf0001, "dead_letter_log")))).where("accepted").collect()
+    place = lambda r: (r.partition, r.offset)
+    for run, some in (("first", sorted((r for r in rows if r.msg_timestamp.year < 2025 or r.msg_timestamp.month < 7 and r.msg_timestamp.year == 2025), key=place)),
+                      ("replay", sorted(dead, key=lambda r: (r.msg_timestamp, place(r)))), ("second", sorted(rows, key=place))):
+        for r in some:
+            want.setdefault((r.topic, r.event_id), (run, r[topics[r.topic].amount_field]))
+    found = jobs.store_across_runs(spark, sf0001).collect()
+    assert {(r.topic, r.event_id): (r.origin, r.amount) for r in found} == want and len(found) == len(want)
+    assert {"first", "second"} <= {r.origin for r in found}
+
+
+def test_no_payload_is_shuffled(spark, sf0001):
+    """With as many input files as cores, copies are brought together without their payloads."""
+    source = work_dir(spark, "t-many-files")
+    spark.read.parquet(table_path(sf0001, "event_envelopes")).repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(source)
+    from assura.plans.ingest import classified_messages
+    plan = classified_messages(spark.read.parquet(source), columns=["accepted", "stage"], materialize=False)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("value#" in line for line in exchanges) and "RoundRobin" not in plan
+
+
 def test_new_checkpoint_with_other_batches_loses_nothing(spark):
     store, source = _empty_store(spark, "t-checkpoints"), work_dir(spark, "t-source")
     _messages(spark, 1).coalesce(1).write.parquet(source)
