@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from assura.operators import specs as S
 from assura.plans import analytics as A
+from assura.plans import book as B
 from assura.plans import ingest as P
+from assura.plans import inspect as I
 from assura.plans import reports as R
 from assura.plans.ingest_job import ingest_batch as _run_ingest
 from assura.session import configure, work_dir
@@ -242,6 +244,18 @@ def approx_ingest_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_ingest_lag_percentiles(t.policy_history, t.claim_history, t.premium_history)
 
 
+def monthly_in_force_book(spark: SparkSession, root: str, first: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+                          last: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Policies in force at each month's end, with cover and premium, by product type."""
+    t = _tables(spark, root)
+    return B.monthly_in_force_book(t.policy_history, t.product_catalog, first, last)
+
+
+def claim_reserve_estimate(spark: SparkSession, root: str, valuation: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Expected final claim payments and open reserve by the month in which claims began."""
+    return B.claim_reserve_estimate(_tables(spark, root).claim_history, valuation)
+
+
 def filtered_event_scan(spark: SparkSession, root: str, event_type: str | None = None,
                         product_code: str | None = None, channel: str | None = None,
                         customer_id: str | None = None, start: dt.datetime | None = None,
@@ -364,6 +378,18 @@ def envelope_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     return P.envelope_duplicate_audit(_classified(spark, root, "payload_event_id", F.sha2("value", 256).alias("payload")))
 
 
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that each topic's payloads really hold, with their JSON types."""
+    return I.payload_field_profile(_tables(spark, root).envelopes)
+
+
+def reconcile_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Events never stored, stored with other values, or stored without a message."""
+    t = _tables(spark, root)
+    columns = dict.fromkeys(f for s in S.DEFAULT_SPECS for f in s.field_names)
+    return I.reconcile_histories(_classified(spark, root, "accepted", "msg_timestamp", *columns), {s.history: t.history(s.history) for s in S.DEFAULT_SPECS})
+
+
 # ---- ingest with writes ----------------------------------------------------
 
 def new_store(spark: SparkSession, root: str, label: str = "store") -> EventStore:
