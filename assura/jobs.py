@@ -11,6 +11,7 @@ wrote; the input folder is only read.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from assura.plans import inspect as I
 from assura.plans import reports as R
 from assura.plans.ingest_job import ingest_batch as _run_ingest
 from assura.session import configure, work_dir
+from assura.sources.jdbc import JdbcTarget, deliver_from_store, deliver_missing, delivered_rows
 from assura.sources.store import DEAD_LETTER, EventStore
 from assura.sources.tables import Tables, table_path
 
@@ -522,6 +524,13 @@ def stream_premium_collection_rate(spark: SparkSession, root: str) -> DataFrame:
     return _report_stream(spark, root, "premium_collection_rate", "premium_history")
 
 
+def stream_customer_360(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The per-customer summary maintained from the streams of all three histories."""
+    from assura.streaming.customers import run_customer_stream
+    out = work_dir(configure(spark), "stream-customers")
+    return run_customer_stream(spark, {s.history: table_path(root, s.history) for s in S.DEFAULT_SPECS}, out, f"{out}/_checkpoint", max_files_per_trigger)
+
+
 # ---- upkeep after an ingest ---------------------------------------------------
 
 def _ingested(spark: SparkSession, root: str, label: str) -> EventStore:
@@ -603,28 +612,55 @@ def publish_events(spark: SparkSession, root: str) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
-def jdbc_sink(spark: SparkSession, root: str, url: str | None = None,
-              properties: dict[str, str] | None = None) -> DataFrame:
-    """Deliver the histories, then the newly stored events, to JDBC tables.
-
-    Without ``url`` an in-memory embedded Derby database is used, which
-    only this Spark process can reach (local mode).
-    """
-    import uuid
-    from assura.sources.jdbc import JdbcTarget, delivered_rows
+def _database(spark: SparkSession, url: str | None, properties: dict[str, str] | None) -> JdbcTarget:
+    """The database at ``url``, or an embedded one in memory that only this Spark process can reach (local mode)."""
     if url is None:
         url = f"jdbc:derby:memory:assura_{uuid.uuid4().hex[:8]};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})}
     target = JdbcTarget(spark, url, properties)
     target.create_tables()
+    return target
+
+
+def jdbc_sink(spark: SparkSession, root: str, url: str | None = None,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Deliver the histories, then the newly stored events, to database tables."""
+    target = _database(spark, url, properties)
     t = _tables(spark, root)
     store = _ingested(spark, root, "jdbc")
-    for spec in S.DEFAULT_SPECS:
-        target.deliver(spec.kind, t.history(spec.history))
-        target.deliver(spec.kind, store.appended(spec.history))
+    target.deliver_batch("histories", {s.kind: t.history(s.history) for s in S.DEFAULT_SPECS})
+    deliver_missing(store, target)
+    return delivered_rows(target).select("target", "event_id", "event_type", "event_timestamp")
+
+
+def stream_database_delivery(spark: SparkSession, root: str, url: str | None = None, properties: dict[str, str] | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the envelope stream and deliver each micro-batch to database tables once it is stored."""
+    from assura.streaming.ingest import run_ingest_stream
+    target = _database(configure(spark), url, properties)
+    store = EventStore(spark, work_dir(spark, "database-stream"))
+    deliver_missing(store, target)
+    run_ingest_stream(spark, table_path(root, "event_envelopes"), store, f"{store.root}/_checkpoint", max_files_per_trigger,
+                      after_batch=lambda batch: deliver_from_store(store, target, batch))
     return delivered_rows(target)
 
 
+def compact_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Append each history to a store by month of arrival, rewrite it by month of event, and sum up each month."""
+    from functools import reduce
+    from assura.sources.monthly import MONTH, MonthlyTable, month_figures
+    t = _tables(spark, root)
+    store = EventStore(spark, work_dir(spark, "monthly"))
+    months = []
+    for spec in S.DEFAULT_SPECS:
+        arrivals = t.history(spec.history).withColumn("batch", F.date_format("ingested_at", MONTH))
+        arrivals.hint("rebalance", "batch").write.partitionBy("batch").parquet(store.table_dir(spec.history))
+        table = MonthlyTable(store, spec.history)
+        table.compact()
+        months.append(month_figures(table.read(), spec.kind, spec.amount_field))
+    return reduce(DataFrame.unionByName, months)
+
+
 def sql_views(spark: SparkSession, root: str) -> DataFrame:
     """Register the tables and five reports as SQL views; row count of each name."""
     from assura.plans.catalog import register_views, view_row_counts

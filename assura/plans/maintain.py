@@ -71,22 +71,9 @@ def customer_summary_for(customers: DataFrame, status: DataFrame, claims: DataFr
 
     Events are counted before the join, so a customer with very many costs one row per task.
     """
-    active = (status.where(~R.is_ended(F.col("current_status")))
-              .join(customers, "customer_id", "left_semi"))
-    per_customer = active.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_policies"),
-        F.sum("coverage_amount").alias("total_coverage"),
-        F.sum("annual_premium").alias("total_annual_premium"),
-        F.min("last_event_at").alias("first_policy_date"),
-        F.max("last_event_at").alias("latest_policy_date"))
-    claim_counts = R.customer_claim_counts(claims).join(customers, "customer_id", "left_semi")
-    lapse_counts = R.customer_lapse_counts(premiums).join(customers, "customer_id", "left_semi")
-    return (per_customer.join(claim_counts, "customer_id", "left").join(lapse_counts, "customer_id", "left")
-            .select("customer_id", "total_policies", "total_coverage", "total_annual_premium",
-                    "first_policy_date", "latest_policy_date",
-                    F.coalesce(F.col("claim_count"), F.lit(0)).alias("claim_count"),
-                    F.coalesce(F.col("lapse_risk_count"), F.lit(0)).alias("lapse_risk_count"),
-                    R.tier(F.col("total_annual_premium")).alias("customer_tier")))
+    active = _as_events(status).where(~R.is_ended(F.col("event_type"))).join(customers, "customer_id", "left_semi")
+    return R.summarise_customers(active, R.customer_claim_counts(claims).join(customers, "customer_id", "left_semi"),
+                                 R.customer_lapse_counts(premiums).join(customers, "customer_id", "left_semi"))
 
 
 def refresh_customer_summary(summary: VersionedTable, old_status: DataFrame, new_status: DataFrame,

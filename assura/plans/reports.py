@@ -187,29 +187,27 @@ def customer_tier(policy_history: DataFrame) -> DataFrame:
                                tier(F.col("total_annual_premium")).alias("customer_tier"))
 
 
-def customer_360(policy_history: DataFrame, claim_history: DataFrame, premium_history: DataFrame) -> DataFrame:
-    """Per customer with an active policy: cover, premium, dates, claims, lapse risk and tier.
-
-    Policies are aggregated per customer before the joins with the claim
-    and premium summaries, which are themselves one row per customer.
-    """
-    per_customer = active_policies(policy_history).groupBy("customer_id").agg(
+def summarise_customers(active: DataFrame, claim_counts: DataFrame, lapse_counts: DataFrame) -> DataFrame:
+    """One row per customer of ``active``, the latest events of unended policies, with counts of one row per customer."""
+    per_customer = active.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_policies"),
         F.sum("coverage_amount").alias("total_coverage"),
         F.sum("annual_premium").alias("total_annual_premium"),
         F.min("event_timestamp").alias("first_policy_date"),
         F.max("event_timestamp").alias("latest_policy_date"),
     )
-    joined = (per_customer
-              .join(customer_claim_counts(claim_history), "customer_id", "left")
-              .join(customer_lapse_counts(premium_history), "customer_id", "left"))
-    return joined.select(
-        "customer_id", "total_policies", "total_coverage", "total_annual_premium",
-        "first_policy_date", "latest_policy_date",
-        F.coalesce(F.col("claim_count"), F.lit(0)).alias("claim_count"),
-        F.coalesce(F.col("lapse_risk_count"), F.lit(0)).alias("lapse_risk_count"),
-        tier(F.col("total_annual_premium")).alias("customer_tier"),
-    )
+    joined = per_customer.join(claim_counts, "customer_id", "left").join(lapse_counts, "customer_id", "left")
+    return joined.select(*per_customer.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("claim_count", "lapse_risk_count")],
+                         tier(F.col("total_annual_premium")).alias("customer_tier"))
+
+
+def customer_360(policy_history: DataFrame, claim_history: DataFrame, premium_history: DataFrame) -> DataFrame:
+    """Per customer with an active policy: cover, premium, dates, claims, lapse risk and tier.
+
+    Policies are aggregated per customer before the joins with the claim
+    and premium summaries, which are themselves one row per customer.
+    """
+    return summarise_customers(active_policies(policy_history), customer_claim_counts(claim_history), customer_lapse_counts(premium_history))
 
 
 def policy_status_distribution(policy_history: DataFrame) -> DataFrame:

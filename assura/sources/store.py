@@ -103,21 +103,27 @@ class EventStore:
     def is_committed(self, batch_id: str, feed: Feed = TOPICS) -> bool:
         return is_complete(self.spark, self.batch_dir(feed.log, batch_id))
 
-    def open_batches(self, feed: Feed = TOPICS) -> list[str]:
-        """Batches that were classified but whose log, which is written last, is missing."""
-        folder = f"{self.root}/{feed.work}"
+    def committed_batches(self, feed: Feed = TOPICS) -> list[str]:
+        return [n for n in self._names(self.table_dir(feed.log)) if self.is_committed(n, feed)]
+
+    def _names(self, folder: str) -> list[str]:
+        """Names of the batches that have a folder below ``folder``."""
         if not path_exists(self.spark, folder):
             return []
         path, fs = _hadoop_path(self.spark, folder)
-        names = [entry.getPath().getName().removeprefix("batch=") for entry in fs.listStatus(path)]
-        return [n for n in names if is_complete(self.spark, f"{self.work_dir(n, feed)}/classified") and not self.is_committed(n, feed)]
+        return [name.removeprefix("batch=") for name in (entry.getPath().getName() for entry in fs.listStatus(path)) if name.startswith("batch=")]
+
+    def open_batches(self, feed: Feed = TOPICS) -> list[str]:
+        """Batches that were classified but whose log, which is written last, is missing."""
+        return [n for n in self._names(f"{self.root}/{feed.work}") if is_complete(self.spark, f"{self.work_dir(n, feed)}/classified") and not self.is_committed(n, feed)]
 
     def drop_work(self, batch_id: str, feed: Feed = TOPICS) -> None:
         """Remove the records of a batch that this run has made and committed."""
         path, fs = _hadoop_path(self.spark, self.work_dir(batch_id, feed))
         fs.delete(path, True)
 
-    def _parts(self, name: str) -> DataFrame:
+    def parts(self, name: str) -> DataFrame:
+        """Appended rows with the name of their ``batch``."""
         with_batch = T.StructType(list(self.schemas[name].fields) + [T.StructField("batch", T.StringType())])
         if not path_exists(self.spark, self.table_dir(name)):
             return self.spark.createDataFrame([], with_batch)
@@ -125,7 +131,7 @@ class EventStore:
 
     def appended(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         """Rows this engine appended to ``name`` (optionally without one batch)."""
-        df = self._parts(name)
+        df = self.parts(name)
         if exclude_batch is not None:
             df = df.where(df["batch"] != str(exclude_batch))
         return df.drop("batch")
@@ -133,7 +139,7 @@ class EventStore:
     def with_origin(self, name: str) -> DataFrame:
         """The table's rows with ``origin``: the run that added them, or ``start`` for the initial load."""
         run = F.regexp_replace("batch", "-[0-9a-f]{32}$", "")
-        added = self._parts(name).withColumn("origin", run).drop("batch")
+        added = self.parts(name).withColumn("origin", run).drop("batch")
         return self._base(name).withColumn("origin", F.lit(START)).unionByName(added) if name in self.base else added
 
     def _base(self, name: str) -> DataFrame:

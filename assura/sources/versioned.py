@@ -48,3 +48,8 @@ class VersionedTable:
             version = 0 if current is None else current + 1
         df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
         return version
+
+    def drop(self, version: int) -> None:
+        """Remove a version that this run has written and replaced."""
+        path, fs = _hadoop_path(self.spark, f"{self.root}/version={version}")
+        fs.delete(path, True)
