@@ -550,6 +550,16 @@ def policy_status_merge(spark: SparkSession, root: str) -> DataFrame:
     return merged.select(*STATUS_COLUMNS)
 
 
+def policy_terms_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Build the versions of all policies' terms from the history, then merge the newly ingested policy events."""
+    from assura.plans.terms import merge_policy_versions, policy_versions
+    from assura.sources.versioned import VersionedTable
+    store = _ingested(spark, root, "policy-terms")
+    table = VersionedTable(spark, f"{store.root}/policy_terms")
+    table.write(policy_versions(_tables(spark, root).policy_history))
+    return merge_policy_versions(table, store.table(S.POLICY.history), store.appended(S.POLICY.history))
+
+
 def customer_360_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Summarise the histories, ingest the envelopes, then refresh only the touched customers."""
     from assura.plans.maintain import merge_policy_status, refresh_customer_summary, status_rows
@@ -622,6 +632,15 @@ def _database(spark: SparkSession, url: str | None, properties: dict[str, str] |
     return target
 
 
+def dead_letter_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each rejected message as JSON on the dead-letter topic, with files standing in for it."""
+    from assura.plans.publish import dead_letter_messages, write_topic_files
+    out = work_dir(configure(spark), "dead-letter-topic")
+    write_topic_files(dead_letter_messages(_ingested(spark, root, "dead-letters").table(DEAD_LETTER)), out)
+    written = spark.read.parquet(out)
+    return written.select("original_topic", "partition", "offset", "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def jdbc_sink(spark: SparkSession, root: str, url: str | None = None,
               properties: dict[str, str] | None = None) -> DataFrame:
     """Deliver the histories, then the newly stored events, to database tables."""

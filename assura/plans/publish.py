@@ -42,6 +42,12 @@ def published_messages(histories: dict[str, DataFrame],
     return out
 
 
+def dead_letter_messages(dead_letters: DataFrame, topic: str = "dead_letter_events") -> DataFrame:
+    """Each stored dead letter as a JSON message without a key, with the position of the message it came from."""
+    value = F.to_json(F.struct("original_topic", "reason", "raw"), {"ignoreNullFields": "false"})
+    return dead_letters.select("original_topic", "partition", "offset", F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), value.alias("value"))
+
+
 def held_back(histories: dict[str, DataFrame], specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS) -> DataFrame:
     """Stored events not published, counted by topic and event type."""
     out = None
@@ -54,9 +60,8 @@ def held_back(histories: dict[str, DataFrame], specs: tuple[S.EventSpec, ...] =
 
 
 def write_topic_files(messages: DataFrame, root: str) -> None:
-    """Files standing in for the topics: one folder per topic, key and value as UTF-8 bytes."""
-    (messages.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                     "event_id")
+    """Files standing in for the topics: one folder per topic, key and value as UTF-8 bytes, other columns as they are."""
+    (messages.withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
      .write.mode("overwrite").partitionBy("topic").parquet(root))
 
 

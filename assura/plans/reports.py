@@ -86,24 +86,33 @@ def policy_product_join(policy_history: DataFrame, product_catalog: DataFrame) -
             .select("event_id", "product_code", "product_type"))
 
 
-def daily_new_policies(policy_history: DataFrame, product_catalog: DataFrame) -> DataFrame:
+def daily_new_policy_sums(policy_history: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """Additive figures of the daily report; also over a stream."""
     issued = policy_history.where(F.col("event_type") == F.lit(ISSUED)).select(
         "event_timestamp", "product_code", "channel", "coverage_amount", "annual_premium")
     joined = issued.join(product_catalog.select("product_code", "product_type"), "product_code", "inner")
-    agg = joined.groupBy(
+    return joined.groupBy(
         day_start(F.col("event_timestamp")).alias("report_date"), "product_code", "product_type", "channel",
     ).agg(
         F.count(F.lit(1)).alias("new_policies"),
         F.sum("coverage_amount").alias("total_coverage"),
         F.sum("annual_premium").alias("total_premium"),
     )
-    return agg.withColumn(
+
+
+def with_average_premium(sums: DataFrame) -> DataFrame:
+    return sums.withColumn(
         "avg_premium", scaled_quotient(F.col("total_premium"), F.col("new_policies"), 0).cast("long"))
 
 
-def monthly_claim_analysis(claim_history: DataFrame) -> DataFrame:
+def daily_new_policies(policy_history: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    return with_average_premium(daily_new_policy_sums(policy_history, product_catalog))
+
+
+def monthly_claim_sums(claim_history: DataFrame) -> DataFrame:
+    """Additive figures of the monthly claim report; also over a stream."""
     positive_ratio = F.col("loss_ratio") > 0
-    agg = claim_history.groupBy(
+    return claim_history.groupBy(
         month_start(F.col("event_timestamp")).alias("report_month"), "claim_type",
     ).agg(
         F.count(F.lit(1)).alias("total_claims"),
@@ -115,7 +124,10 @@ def monthly_claim_analysis(claim_history: DataFrame) -> DataFrame:
         F.sum(F.when(positive_ratio, (F.col("loss_ratio") * 10000).cast("long"))).alias("_ratio_units"),
         F.count_if(positive_ratio).alias("_ratio_n"),
     )
-    return agg.select(
+
+
+def with_claim_rates(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "report_month", "claim_type", "total_claims", "approved_claims", "rejected_claims",
         round_pct(F.col("approved_claims"), F.col("total_claims")).alias("approval_rate_pct"),
         "total_paid_amount",
@@ -125,22 +137,34 @@ def monthly_claim_analysis(claim_history: DataFrame) -> DataFrame:
     )
 
 
-def premium_collection_rate(premium_history: DataFrame) -> DataFrame:
+def monthly_claim_analysis(claim_history: DataFrame) -> DataFrame:
+    return with_claim_rates(monthly_claim_sums(claim_history))
+
+
+def premium_collection_sums(premium_history: DataFrame) -> DataFrame:
+    """Additive figures of the monthly premium report; also over a stream."""
     paid = F.col("event_type") == F.lit("PREMIUM_PAID")
-    agg = premium_history.groupBy(month_start(F.col("event_timestamp")).alias("report_month")).agg(
+    return premium_history.groupBy(month_start(F.col("event_timestamp")).alias("report_month")).agg(
         F.count_if(F.col("event_type") == F.lit("PREMIUM_DUE")).alias("total_due"),
         F.count_if(paid).alias("total_paid"),
         F.count_if(F.col("event_type") == F.lit("PREMIUM_OVERDUE")).alias("overdue_count"),
         F.count_if(F.col("is_lapse_risk")).alias("lapse_risk_count"),
         F.sum(F.when(paid, F.col("amount"))).alias("collected_amount"),
     )
-    return agg.select(
+
+
+def with_collection_rate(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "report_month", "total_due", "total_paid",
         round_pct(F.col("total_paid"), F.col("total_due")).alias("collection_rate_pct"),
         "overdue_count", "lapse_risk_count", "collected_amount",
     )
 
 
+def premium_collection_rate(premium_history: DataFrame) -> DataFrame:
+    return with_collection_rate(premium_collection_sums(premium_history))
+
+
 def customer_claim_counts(claim_history: DataFrame) -> DataFrame:
     return claim_history.groupBy("customer_id").agg(
         F.count_if(F.col("event_type") == F.lit("CLAIM_SUBMITTED")).alias("claim_count"))

@@ -1,25 +1,13 @@
 -- Per customer with an active policy: cover, premium, dates, claims, lapse risk and tier.
-WITH latest AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY policy_number
-                                              ORDER BY event_timestamp DESC, event_id DESC) AS rn
-                 FROM policy_history) t WHERE rn = 1),
-active AS (
-  SELECT * FROM latest WHERE event_type NOT IN ('POLICY_LAPSED', 'POLICY_SURRENDERED', 'POLICY_CANCELLED')),
-cs AS (SELECT customer_id, count(*) FILTER (WHERE event_type = 'CLAIM_SUBMITTED') AS claim_count
-       FROM claim_history GROUP BY customer_id),
-ps AS (SELECT customer_id, count(*) FILTER (WHERE is_lapse_risk) AS lapse_risk_count
-       FROM premium_history GROUP BY customer_id),
-agg AS (
-  SELECT customer_id, count(DISTINCT policy_number) AS total_policies,
-         CAST(sum(coverage_amount) AS BIGINT) AS total_coverage,
-         CAST(sum(annual_premium) AS BIGINT) AS total_annual_premium,
-         min(event_timestamp) AT TIME ZONE 'UTC' AS first_policy_date,
-         max(event_timestamp) AT TIME ZONE 'UTC' AS latest_policy_date
-  FROM active GROUP BY customer_id)
-SELECT agg.customer_id, total_policies, total_coverage, total_annual_premium,
-       first_policy_date, latest_policy_date,
-       coalesce(cs.claim_count, 0) AS claim_count, coalesce(ps.lapse_risk_count, 0) AS lapse_risk_count,
-       CASE WHEN total_annual_premium >= 500000 THEN 'PLATINUM'
-            WHEN total_annual_premium >= 200000 THEN 'GOLD'
-            WHEN total_annual_premium >= 50000 THEN 'SILVER' ELSE 'STANDARD' END AS customer_tier
-FROM agg LEFT JOIN cs ON agg.customer_id = cs.customer_id LEFT JOIN ps ON agg.customer_id = ps.customer_id
+SELECT customer_id, count(*) AS total_policies, sum(cover)::BIGINT AS total_coverage, sum(premium)::BIGINT AS total_annual_premium,
+  min(happened)::TIMESTAMP AS first_policy_date, max(happened)::TIMESTAMP AS latest_policy_date,
+  (SELECT count(*) FROM claim_history c WHERE c.customer_id = p.customer_id AND c.event_type = 'CLAIM_SUBMITTED') AS claim_count,
+  (SELECT count(*) FROM premium_history m WHERE m.customer_id = p.customer_id AND m.is_lapse_risk) AS lapse_risk_count,
+  CASE WHEN sum(premium) < 50000 THEN 'STANDARD' WHEN sum(premium) < 200000 THEN 'SILVER'
+       WHEN sum(premium) < 500000 THEN 'GOLD' ELSE 'PLATINUM' END AS customer_tier
+FROM (
+  SELECT last.customer_id, last.coverage_amount AS cover, last.annual_premium AS premium, last.event_timestamp AS happened, last.event_type AS status
+  FROM (SELECT arg_max(h, (h.event_timestamp, h.event_id)) AS last FROM policy_history h GROUP BY h.policy_number)
+) p
+WHERE status NOT IN ('POLICY_LAPSED', 'POLICY_SURRENDERED', 'POLICY_CANCELLED')
+GROUP BY customer_id

@@ -18,6 +18,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: list[int] = []
 
     def versions(self) -> list[int]:
         path, fs = _hadoop_path(self.spark, self.root)
@@ -49,7 +50,14 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
         return version
 
-    def drop(self, version: int) -> None:
-        """Remove a version that this run has written and replaced."""
-        path, fs = _hadoop_path(self.spark, f"{self.root}/version={version}")
-        fs.delete(path, True)
+    def advance(self, df: DataFrame, version: int) -> None:
+        """Write ``version`` and remove what this object wrote before the version in front of it.
+
+        That one stays, as readers may still be at it and a repeated step may start from it.
+        """
+        self.write(df, version)
+        self.made.append(version)
+        for old in self.made[:-2]:
+            path, fs = _hadoop_path(self.spark, f"{self.root}/version={old}")
+            fs.delete(path, True)
+        self.made = self.made[-2:]

@@ -41,7 +41,6 @@ class CustomerSummary:
 
     def __init__(self, spark: SparkSession, root: str):
         self.policies, self.counts, self.summary = (VersionedTable(spark, f"{root}/{name}") for name in ("policies", "counts", "summary"))
-        self.made: list[int] = []
 
     def read(self) -> DataFrame | None:
         return self.summary.read()
@@ -52,17 +51,11 @@ class CustomerSummary:
         if batch_id:
             policies, counts = policies.unionByName(self.policies.read(batch_id)), counts.unionByName(self.counts.read(batch_id))
         version = batch_id + 1
-        self.policies.write(R.latest_by(policies, "policy_number", LATEST[:2], LATEST), version)
-        self.counts.write(counts.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in COUNTS]), version)
+        self.policies.advance(R.latest_by(policies, "policy_number", LATEST[:2], LATEST), version)
+        self.counts.advance(counts.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in COUNTS]), version)
         kept = self.counts.read(version)
         latest = self.policies.read(version)
-        self.summary.write(R.summarise_customers(latest.where(~R.is_ended(F.col("event_type"))), *[kept.select("customer_id", c) for c in COUNTS]), version)
-        # A restart needs the version before this one, and readers may still be at its summary.
-        self.made.append(version)
-        for old in self.made[:-2]:
-            for table in (self.policies, self.counts, self.summary):
-                table.drop(old)
-        self.made = self.made[-2:]
+        self.summary.advance(R.summarise_customers(latest.where(~R.is_ended(F.col("event_type"))), *[kept.select("customer_id", c) for c in COUNTS]), version)
 
 
 def run_customer_stream(spark: SparkSession, sources: dict[str, str], root: str, checkpoint: str,

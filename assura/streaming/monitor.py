@@ -19,6 +19,7 @@ from assura.operators import specs as S
 from assura.operators.classify import MESSAGE_KEY, STAGES, classify
 from assura.session import configure, wide_projection_settings
 from assura.sources.tables import ENVELOPE_SCHEMA
+from assura.sources.versioned import VersionedTable
 from assura.streaming.ingest import file_stream
 
 
@@ -43,16 +44,18 @@ def reject_rows(counts: DataFrame) -> DataFrame:
 
 def run_reject_monitor(spark: SparkSession, source: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available in ``source`` into the monitoring table and return it."""
+    """Process everything available in ``source`` into the monitoring table and return its latest version."""
     configure(spark)
     stream = file_stream(spark, source, ENVELOPE_SCHEMA, max_files_per_trigger)
     counts = hourly_reject_counts(stream)
 
+    kept = VersionedTable(spark, table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        reject_rows(batch).write.mode("overwrite").parquet(table)
+        kept.advance(reject_rows(batch), batch_id)
 
     with wide_projection_settings(spark):
         query: StreamingQuery = (counts.writeStream.outputMode("complete").foreachBatch(write)
                                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return kept.read()

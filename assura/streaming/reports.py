@@ -4,105 +4,39 @@ Each report keeps only additive state per group (counts and sums) in the
 streaming aggregation; rounded columns are derived when a micro-batch is
 written.  The output mode is ``complete``: report groups are calendar
 buckets times a few dimensions, so the full table is small, and every
-micro-batch rewrites it whole, which makes a restart from the checkpoint
-exact (no double counting) and lets a late event revise its old bucket.
-No watermark is set, so no late event is dropped.
+micro-batch writes it whole as a new version, which makes a restart from the
+checkpoint exact (no double counting), lets a late event revise its old
+bucket, and never leaves readers without a table.  No watermark is set, so no
+late event is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from assura.functions.rounding import round_pct, round_ratio, scaled_quotient
-from assura.functions.timefns import day_start, month_start
+from assura.plans import reports as R
 from assura.session import configure
-from assura.sources.tables import CLAIM_HISTORY_SCHEMA, POLICY_HISTORY_SCHEMA, PREMIUM_HISTORY_SCHEMA
+from assura.sources.tables import HISTORY_SCHEMAS
+from assura.sources.versioned import VersionedTable
 from assura.streaming.ingest import file_stream
 
-
-def _start(aggregated: DataFrame, finish: Callable[[DataFrame], DataFrame], table: str,
-           checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(table)
-
-    writer = (aggregated.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def daily_new_policies_stream(policy_events: DataFrame, product_catalog: DataFrame) -> tuple[DataFrame, Callable]:
-    issued = (policy_events.where(F.col("event_type") == F.lit("POLICY_ISSUED"))
-              .join(product_catalog.select("product_code", "product_type"), "product_code", "inner"))
-    agg = issued.groupBy(day_start(F.col("event_timestamp")).alias("report_date"), "product_code",
-                         "product_type", "channel").agg(
-        F.count(F.lit(1)).alias("new_policies"),
-        F.sum("coverage_amount").alias("total_coverage"),
-        F.sum("annual_premium").alias("total_premium"))
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.withColumn("avg_premium",
-                             scaled_quotient(F.col("total_premium"), F.col("new_policies"), 0).cast("long"))
-    return agg, finish
-
-
-def monthly_claim_analysis_stream(claim_events: DataFrame) -> tuple[DataFrame, Callable]:
-    positive = F.col("loss_ratio") > 0
-    agg = claim_events.groupBy(month_start(F.col("event_timestamp")).alias("report_month"), "claim_type").agg(
-        F.count(F.lit(1)).alias("total_claims"),
-        F.count_if(F.col("event_type") == F.lit("CLAIM_APPROVED")).alias("approved_claims"),
-        F.count_if(F.col("event_type") == F.lit("CLAIM_REJECTED")).alias("rejected_claims"),
-        F.sum("approved_amount").alias("total_paid_amount"),
-        F.sum("days_to_process").alias("_days_sum"),
-        F.count("days_to_process").alias("_days_n"),
-        F.sum(F.when(positive, (F.col("loss_ratio") * 10000).cast("long"))).alias("_ratio_units"),
-        F.count_if(positive).alias("_ratio_n"))
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            "report_month", "claim_type", "total_claims", "approved_claims", "rejected_claims",
-            round_pct(F.col("approved_claims"), F.col("total_claims")).alias("approval_rate_pct"),
-            "total_paid_amount",
-            round_ratio(F.col("_days_sum"), F.col("_days_n"), 1).alias("avg_process_days"),
-            (scaled_quotient(F.col("_ratio_units"), F.col("_ratio_n"), 0).cast("double") / F.lit(10000.0))
-            .alias("avg_loss_ratio"))
-    return agg, finish
-
-
-def premium_collection_rate_stream(premium_events: DataFrame) -> tuple[DataFrame, Callable]:
-    paid = F.col("event_type") == F.lit("PREMIUM_PAID")
-    agg = premium_events.groupBy(month_start(F.col("event_timestamp")).alias("report_month")).agg(
-        F.count_if(F.col("event_type") == F.lit("PREMIUM_DUE")).alias("total_due"),
-        F.count_if(paid).alias("total_paid"),
-        F.count_if(F.col("event_type") == F.lit("PREMIUM_OVERDUE")).alias("overdue_count"),
-        F.count_if(F.col("is_lapse_risk")).alias("lapse_risk_count"),
-        F.sum(F.when(paid, F.col("amount"))).alias("collected_amount"))
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select("report_month", "total_due", "total_paid",
-                         round_pct(F.col("total_paid"), F.col("total_due")).alias("collection_rate_pct"),
-                         "overdue_count", "lapse_risk_count", "collected_amount")
-    return agg, finish
+#: History, additive figures and derived columns of each report; the first also takes the product catalog.
+REPORTS = {
+    "daily_new_policies": ("policy_history", R.daily_new_policy_sums, R.with_average_premium),
+    "monthly_claim_analysis": ("claim_history", R.monthly_claim_sums, R.with_claim_rates),
+    "premium_collection_rate": ("premium_history", R.premium_collection_sums, R.with_collection_rate),
+}
 
 
 def run_report_stream(spark: SparkSession, kind: str, history_source: str, table: str, checkpoint: str,
                       product_catalog: DataFrame | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available in a history source into ``table`` and return the table."""
+    """Process everything available in a history source into ``table`` and return its latest version."""
     configure(spark)
-    schemas = {"daily_new_policies": POLICY_HISTORY_SCHEMA, "monthly_claim_analysis": CLAIM_HISTORY_SCHEMA,
-               "premium_collection_rate": PREMIUM_HISTORY_SCHEMA}
-    events = file_stream(spark, history_source, schemas[kind], max_files_per_trigger)
-    if kind == "daily_new_policies":
-        agg, finish = daily_new_policies_stream(events, product_catalog)
-    elif kind == "monthly_claim_analysis":
-        agg, finish = monthly_claim_analysis_stream(events)
-    else:
-        agg, finish = premium_collection_rate_stream(events)
-    _start(agg, finish, table, checkpoint).awaitTermination()
-    return spark.read.parquet(table)
-
+    history, sums, finish = REPORTS[kind]
+    events = file_stream(spark, history_source, HISTORY_SCHEMAS[history], max_files_per_trigger)
+    kept = VersionedTable(spark, table)
+    aggregated = sums(events) if product_catalog is None else sums(events, product_catalog)
+    (aggregated.writeStream.outputMode("complete").foreachBatch(lambda batch, batch_id: kept.advance(finish(batch), batch_id))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    return kept.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from assura import jobs
-from assura.testing.compare import duckdb_over, rows_of_duckdb, rows_of_spark
+from tests.compare import duckdb_over, rows_of_duckdb, rows_of_spark
 
 CUSTOMER = "CUST-0000000007"
 

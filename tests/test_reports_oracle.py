@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from assura import jobs
-from assura.testing.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
+from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 SQL_DIR = Path(jobs.__file__).resolve().parent / "plans" / "sql"
 UTC = dt.timezone.utc
