@@ -377,7 +377,7 @@ def envelope_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def envelope_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Event ids seen in several messages of a topic: replays versus re-sends."""
-    return P.envelope_duplicate_audit(_classified(spark, root, "payload_event_id", F.sha2("value", 256).alias("payload")))
+    return P.envelope_duplicate_audit(_classified(spark, root, "payload_event_id", F.sha2("value", 256).alias("value")))
 
 
 def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -216,11 +216,14 @@ def envelope_scan(envelopes: DataFrame, topics: tuple[str, ...]) -> DataFrame:
 
 
 def envelope_duplicate_audit(classified: DataFrame) -> DataFrame:
-    """Event ids seen in two or more messages of a topic: replays versus re-sends."""
+    """Event ids seen in two or more messages of a topic: replays versus re-sends.
+
+    ``value`` may hold digests in place of the payloads, which are only told apart.
+    """
     rows = classified.where(F.col("payload_event_id").isNotNull())
     agg = rows.groupBy("topic", F.col("payload_event_id").alias("event_id")).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("payload").alias("distinct_payloads"),
+        F.count_distinct("value").alias("distinct_payloads"),
         F.min(F.struct("partition", "offset")).alias("_first"),
     )
     return agg.where(F.col("copies") >= 2).select(
