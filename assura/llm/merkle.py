@@ -22,6 +22,7 @@ LEVELS = 10
 #: Name of the tree over the roots of all groups; names of groups are empty or begin with "=".
 TOP = "^"
 ENTRY = 33
+FEW_GROUPS = 100_000
 NODE = ("tree", "level", "place")
 
 
@@ -51,6 +52,15 @@ def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
             .withColumn("place", F.col("_row") + F.col("_shift")).drop("_task", "_row", "_shift"))
 
 
+def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join ``rows`` with a table of one row for each tree.
+
+    Up to FEW_GROUPS rows are broadcast, so that no task gets all rows of a large tree.
+    """
+    few = groups.limit(FEW_GROUPS + 1).count() <= FEW_GROUPS
+    return rows.join(F.broadcast(groups) if few else groups, "tree")
+
+
 def parents(nodes: Column) -> Column:
     """Hashes of every two neighbours in an array of hashes; a last one alone is hashed alone."""
     return F.transform(F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / 2).cast("int")),
@@ -82,7 +92,7 @@ def build(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     sizes = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("n"))
     heights = sizes.select("tree", F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1))).otherwise(0).alias("height"))
-    nodes, links, roots, level = leaves.join(heights, "tree"), None, None, 0
+    nodes, links, roots, level = with_groups(leaves, heights), None, None, 0
     while True:
         grown = staged(next_levels(nodes, level), "tree-levels")
         below, done = grown.where("not last"), grown.where("last and level = height")
@@ -91,7 +101,6 @@ def build(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
         level += LEVELS
         nodes = grown.where(f"last and height > {level}")
         if nodes.isEmpty():
-            # A tree whose height is a whole number of passes ends with the roots of the last one.
             return links.select(*NODE, "height", "hash", "sibling"), roots.select("tree", "height", F.col("hash").alias("root"))
 
 
@@ -138,7 +147,7 @@ def prove(leaves: DataFrame, order: list[str], group: str | None = None) -> Data
     up = [F.when(enters, F.lit(TOP)).otherwise(F.col("tree")).alias("to_tree"), F.when(enters, 0).otherwise(F.col("level") + 1).alias("to_level"),
           F.when(enters, F.col("rank")).otherwise(F.shiftright("place", 1)).alias("to_place")]
     segment = entry(F.col("place"), F.col("sibling")).alias("segment")
-    first = links.drop("height").join(rank, "tree").select(*NODE, segment, *up)
+    first = with_groups(links.drop("height"), rank).select(*NODE, segment, *up)
     above = top_links.select(*NODE, segment, F.col("tree").alias("to_tree"), (F.col("level") + 1).alias("to_level"), F.shiftright("place", 1).alias("to_place"))
     hops = staged(first.union(above), "segments")
 
@@ -153,7 +162,8 @@ def prove(leaves: DataFrame, order: list[str], group: str | None = None) -> Data
         reach *= 2
         # Ways end at every reach-th level now; in the small top tree they may end anywhere.
         hops = staged(jump(hops.where((F.col("tree") == TOP) | (F.col("level") % reach == 0)), hops), "segments")
-    return (rows.join(ways.select("tree", "place", F.col("segment").alias("proof")), ["tree", "place"]).join(rank.select("tree", "subroot"), "tree")
+    proven = rows.join(ways.select("tree", "place", F.col("segment").alias("proof")), ["tree", "place"])
+    return (with_groups(proven, rank.select("tree", "subroot"))
             .select("row.*", "subroot", F.lit(root).alias("root"), "proof"))
 
 
