@@ -253,6 +253,13 @@ def monthly_in_force_book(spark: SparkSession, root: str, first: dt.datetime = d
     return B.monthly_in_force_book(t.policy_history, t.product_catalog, first, last)
 
 
+def earned_loss_ratio(spark: SparkSession, root: str, first: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+                      last: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Premium earned and claims paid by month and product type."""
+    t = _tables(spark, root)
+    return B.earned_loss_ratio(t.policy_history, t.claim_history, t.product_catalog, first, last)
+
+
 def claim_reserve_estimate(spark: SparkSession, root: str, valuation: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Expected final claim payments and open reserve by the month in which claims began."""
     return B.claim_reserve_estimate(_tables(spark, root).claim_history, valuation)
@@ -531,6 +538,13 @@ def stream_customer_360(spark: SparkSession, root: str, max_files_per_trigger: i
     return run_customer_stream(spark, {s.history: table_path(root, s.history) for s in S.DEFAULT_SPECS}, out, f"{out}/_checkpoint", max_files_per_trigger)
 
 
+def stream_lapse_alerts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Policies at risk of lapsing, since when and until which payment, maintained from the premium history stream."""
+    from assura.streaming.alerts import run_alert_stream
+    out = work_dir(configure(spark), "stream-alerts")
+    return run_alert_stream(spark, table_path(root, "premium_history"), out, f"{out}/_checkpoint", max_files_per_trigger)
+
+
 # ---- upkeep after an ingest ---------------------------------------------------
 
 def _ingested(spark: SparkSession, root: str, label: str) -> EventStore:
@@ -664,6 +678,12 @@ def stream_database_delivery(spark: SparkSession, root: str, url: str | None = N
     return delivered_rows(target)
 
 
+def customer_erasure(spark: SparkSession, root: str, ids: str = "CUST-[0-9]{8}77") -> DataFrame:
+    """Store all tables without the records of the customers whose ids match, and list what was erased."""
+    from assura.plans.erasure import erase_customers
+    return erase_customers(configure(spark), root, work_dir(spark, "erasure"), ids)
+
+
 def compact_histories(spark: SparkSession, root: str) -> DataFrame:
     """Append each history to a store by month of arrival, rewrite it by month of event, and sum up each month."""
     from functools import reduce
@@ -717,6 +737,15 @@ def custom_event_spec(spark: SparkSession, root: str) -> DataFrame:
         "kind", "stage", "reason", "event_id", "event_type", "event_timestamp", "policy_number", "customer_id"])
 
 
+def custom_event_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Store agent activity, a fourth event kind, in a history of its own that its spec alone describes."""
+    from assura.plans.custom import DATED_AGENT_ACTIVITY as spec
+    from assura.plans.ingest_job import run_backlog
+    store = new_store(spark, root, "agent-events")
+    run_backlog(spark, _tables(spark, root).envelopes.where(F.col("topic") == F.lit(spec.topic)), store, S.DEFAULT_SPECS + (spec,))
+    return store.table(spec.history).drop("ingested_at")
+
+
 # ---- models and graph ------------------------------------------------------------
 
 def lapse_propensity_model(spark: SparkSession, root: str) -> DataFrame:

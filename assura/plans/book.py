@@ -1,4 +1,4 @@
-"""Actuarial reports: the book in force at each month's end, and reserves for claims still to be paid."""
+"""Actuarial reports: the book in force at each month's end, premium earned against claims paid, and reserves for open claims."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assura.functions.rounding import DEC
 from assura.functions.timefns import month_start
 from assura.plans.reports import is_ended
 
+MICROS_PER_YEAR = 365 * 86_400_000_000
+
 
 def monthly_in_force_book(policy_history: DataFrame, product_catalog: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
     """Policies in force at the end of each month from ``first`` to ``last``, with cover and premium, by product type.
@@ -37,6 +40,51 @@ def monthly_in_force_book(policy_history: DataFrame, product_catalog: DataFrame,
     return running.where("policies > 0").select(F.explode(months).alias("report_month"), "product_type", "policies", "coverage", "annual_premium")
 
 
+def earned_loss_ratio(policy_history: DataFrame, claim_history: DataFrame, product_catalog: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Premium earned and claims paid in each month from ``first`` to ``last``, by product type.
+
+    Policy events and payments are put in order once for each policy: every
+    row holds the terms of the latest policy event, which last until the next
+    row.  Where a policy starts or stops to earn, only the change is kept, with
+    what it adds to the rest of that month; changes are summed up by product and
+    month before they are carried on to later months.
+    """
+    start, month = F.lit(first), F.expr("INTERVAL 1 MONTH")
+    end = F.lit(last) + month
+    terms = policy_history.where(F.col("event_timestamp") < end).select(
+        "policy_number", "event_timestamp", "event_id", F.struct("product_code", "annual_premium", (~is_ended(F.col("event_type"))).alias("in_force")).alias("terms"))
+    payments = claim_history.where((F.col("event_type") == F.lit("CLAIM_PAID")) & (F.col("event_timestamp") >= start) & (F.col("event_timestamp") < end)).select(
+        "policy_number", "event_timestamp", "event_id", F.col("approved_amount").alias("paid"))
+    # At the same instant payments follow policy events.
+    in_time = Window.partitionBy("policy_number").orderBy("event_timestamp", F.col("paid").isNotNull(), "event_id")
+    until = F.lead("event_timestamp").over(in_time)
+    spans = terms.unionByName(payments, allowMissingColumns=True).select(
+        F.last("terms", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("terms"), "paid",
+        F.greatest("event_timestamp", start).alias("from"), F.when(until.isNotNull(), F.greatest(until, start)).alias("until"))
+
+    earning = F.coalesce(F.col("terms.in_force"), F.lit(False)).cast("int")
+    change = lambda at, sign, paid: F.struct(F.col(at).alias("at"), (sign * earning).alias("sign"), paid.alias("paid"))
+    changes = spans.select("terms.product_code", "terms.annual_premium", F.inline(F.array(
+        change("from", F.lit(1), F.col("paid")), change("until", F.lit(-1), F.lit(None).cast("long"))))).where("at is not null")
+    rest = F.col("sign") * (F.unix_micros(month_start(F.col("at")) + month) - F.unix_micros("at"))
+    premium = F.coalesce("annual_premium", F.lit(0)).cast("decimal(19,0)")
+    by_product = changes.groupBy("product_code", month_start(F.col("at")).alias("month")).agg(
+        F.sum(rest.cast(DEC)).alias("rest"), F.sum((rest.cast("decimal(18,0)") * premium).cast(DEC)).alias("premium_rest"),
+        F.sum("sign").alias("policies"), F.sum(F.col("sign") * premium).cast("decimal(19,0)").alias("premium"), F.count("paid").alias("payments"), F.sum("paid").alias("paid"))
+
+    here = F.col("report_month") == F.col("month")
+    length = (F.unix_micros(F.col("report_month") + month) - F.unix_micros("report_month")).cast("decimal(18,0)")
+    months = (by_product.select("*", F.explode(F.sequence(F.col("month"), F.lit(last), month)).alias("report_month"))
+              .join(product_catalog.select("product_code", "product_type"), "product_code", "left")
+              .groupBy("report_month", "product_type").agg(
+                  F.sum(F.when(here, F.col("rest")).otherwise(F.col("policies") * length)).alias("held"),
+                  (F.sum(F.when(here, F.col("premium_rest")).otherwise((F.col("premium") * length).cast(DEC))).cast("double") / MICROS_PER_YEAR).alias("earned_premium"),
+                  F.sum(F.when(here, F.col("payments"))).alias("payments"), F.coalesce(F.sum(F.when(here, F.col("paid"))), F.lit(0)).alias("claims_paid")))
+    return months.where("held > 0 or payments > 0").select(
+        "report_month", "product_type", "earned_premium", "claims_paid",
+        F.when(F.col("earned_premium") != 0, F.col("claims_paid") / F.col("earned_premium")).alias("loss_ratio"))
+
+
 def claim_reserve_estimate(claim_history: DataFrame, valuation: dt.datetime) -> DataFrame:
     """Expected final payments and open reserve by the month in which claims began, by the chain ladder.
 
