@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assura.llm.staging import drawn_texts, fingerprint, staged
-from assura.llm.text_batches import distinct_words, text_slices
+from assura.llm.text_batches import SLICE_BYTES, distinct_words, text_slices
 
 START = "▁"
 UNDETERMINED = "und"
-#: Letter runs are read in runs of at most this many letters, which keeps their probabilities in range.
+#: After every so many letters of a word its sums are divided by the last one, which keeps them in range.
 RUN = 60
+#: Letters, and sums over pieces, that are held at a time.
+CELLS = 1 << 20
 NONE, UNKNOWN = 0, 1
 #: Factor per letter that keeps products of piece probabilities near 1.
 SCALE = 16.0
@@ -61,29 +63,27 @@ def letter_runs(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\p{L}]+")
 
 
-def lattices(words: list[str], pieces: Pieces):
-    """Group words by length; yield their places and, per (start, length), the piece of each word or NONE."""
-    marked = np.array([START + w for w in words])
-    sizes = np.char.str_len(marked)
-    for size in np.unique(sizes).tolist():
-        at = np.flatnonzero(sizes == size)
-        letters = marked[at].astype(f"U{size}").view(np.uint32).reshape(len(at), size).T.astype(np.uint64)
-        edges = {}
-        for start in range(size):
-            hashes = np.zeros(len(at), np.uint64)
-            for length in range(1, min(pieces.longest, size - start) + 1):
-                hashes = rolled(hashes, letters[start + length - 1])
-                place = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces) - 1)
-                ids = np.where(pieces.hashes[place] == hashes, place + UNKNOWN + 1, UNKNOWN if length == 1 else NONE)
-                if length == 1 or ids.any():
-                    edges[start, length] = ids
-        yield size, at, edges
+def lattices(words: list[str], pieces: Pieces, languages: int = 1):
+    """Group words by length; yield their places, the marked length, and the pieces that start at each letter.
 
-
-def run_parts(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """Cut words over RUN letters into parts; returns the parts and the word each belongs to."""
-    parts = [(w[i:i + RUN], k) for k, w in enumerate(words) for i in range(0, len(w), RUN)]
-    return [p for p, _ in parts], np.array([k for _, k in parts], np.int64)
+    These are (length, piece of each word or NONE).  Groups are of bounded size, but for single longer words.
+    """
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    order = np.argsort(sizes, kind="stable")
+    for same in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if words else []:
+        size = int(sizes[same[0]])
+        most = max(1, CELLS // (size + pieces.longest * languages))
+        for at in (same[i:i + most] for i in range(0, len(same), most)):
+            letters = np.array([START + words[k] for k in at.tolist()]).view(np.uint32).reshape(len(at), size).T.astype(np.uint64)
+            edges = [[] for _ in range(size)]
+            hashes = np.zeros_like(letters)
+            for length in range(1, min(pieces.longest, size) + 1):
+                hashes = rolled(hashes[:size - length + 1], letters[length - 1:])
+                place = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces) - 1)
+                ids = np.where(pieces.hashes[place] == hashes, place + UNKNOWN + 1, UNKNOWN if length == 1 else NONE).astype(np.int32)
+                for start in np.flatnonzero(ids.any(axis=1)).tolist():
+                    edges[start].append((length, ids[start]))
+            yield at, size, edges
 
 
 def scaled(probabilities: np.ndarray, length: int) -> np.ndarray:
@@ -92,34 +92,47 @@ def scaled(probabilities: np.ndarray, length: int) -> np.ndarray:
 
 def word_scores(words: list[str], pieces: Pieces, probabilities: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language, over all its segmentations."""
-    parts, owner = run_parts(words)
     scores = np.zeros((len(words), probabilities.shape[1]))
     by_length = {n: scaled(probabilities, n) for n in range(1, pieces.longest + 1)}
-    for size, at, edges in lattices(parts, pieces):
-        forward = [np.zeros((len(at), probabilities.shape[1])) for _ in range(size + 1)]
-        forward[0] += 1
-        for (start, length), ids in edges.items():
-            forward[start + length] += forward[start] * by_length[length][ids]
-        np.add.at(scores, owner[at], np.log(forward[size]) - size * np.log(SCALE))
+    for at, size, edges in lattices(words, pieces, probabilities.shape[1]):
+        # No piece reaches further than the longest, so the sums of later letters take the place of earlier ones.
+        forward = np.zeros((pieces.longest + 1, len(at), probabilities.shape[1]))
+        forward[0] = 1
+        logs = np.zeros(forward.shape[1:])
+        for start in range(size):
+            here = forward[start % len(forward)]
+            if start and start % RUN == 0:
+                logs += np.log(here)
+                forward /= here.copy()
+            for length, ids in edges[start]:
+                forward[(start + length) % len(forward)] += here * by_length[length][ids]
+            here[:] = 0
+        scores[at] = np.log(forward[size % len(forward)]) + logs - size * np.log(SCALE)
     return scores
 
 
 def expected_pieces(words: list[str], counts: np.ndarray, pieces: Pieces, probabilities: np.ndarray) -> np.ndarray:
     """Expected number of uses of each piece in the words, each weighted by its count."""
-    parts, owner = run_parts(words)
     total = np.zeros(len(probabilities))
     by_length = {n: scaled(probabilities, n) for n in range(1, pieces.longest + 1)}
-    for size, at, edges in lattices(parts, pieces):
+    for at, size, edges in lattices(words, pieces):
         forward, backward = (np.zeros((size + 1, len(at))) for _ in range(2))
-        forward[0] = backward[size] = 1
-        for (start, length), ids in edges.items():
-            forward[start + length] += forward[start] * by_length[length][ids]
-        for (start, length), ids in reversed(edges.items()):
-            backward[start] += backward[start + length] * by_length[length][ids]
-        weight = counts[owner[at]] / forward[size]
-        for (start, length), ids in edges.items():
-            uses = forward[start] * by_length[length][ids] * backward[start + length] * weight
-            total += np.bincount(ids, uses, len(total))
+        forward[0] = 1
+        divisors = {}
+        for start in range(size):
+            if start and start % RUN == 0:
+                divisors[start] = forward[start].copy()
+                forward[start:start + pieces.longest] /= divisors[start]
+            for length, ids in edges[start]:
+                forward[start + length] += forward[start] * by_length[length][ids]
+        backward[size] = counts[at] / forward[size]
+        for start in reversed(range(size)):
+            for length, ids in edges[start]:
+                rest = by_length[length][ids] * backward[start + length]
+                backward[start] += rest
+                np.add.at(total, ids, forward[start] * rest)
+            if start in divisors:
+                backward[start:start + pieces.longest] /= divisors[start]
     return total
 
 
@@ -141,12 +154,13 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for part in text_slices(texts):
+        for part in text_slices(texts, SLICE_BYTES // max(1, len(self.languages) // 4)):
             words, at, ends = distinct_words(letter_runs(part))
-            known = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(word_scores(words, self.pieces, self.probabilities)[at], axis=0)]) \
-                if words and self.languages else np.zeros((len(at) + 1, max(1, len(self.languages))))
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            logs = known[ends] - known[starts]
+            logs = np.zeros((len(ends), max(1, len(self.languages))))
+            for k, of_words in enumerate(word_scores(words, self.pieces, self.probabilities).T):
+                known = np.concatenate([[0.0], np.cumsum(of_words[at])])
+                logs[:, k] = known[ends] - known[starts]
             best = logs.argmax(axis=1)
             share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
             some = (ends > starts) & bool(self.languages)
