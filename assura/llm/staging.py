@@ -34,7 +34,7 @@ def drawn_texts(rows: DataFrame, share: Column, by: tuple[str, ...] = (), texts:
     the same texts.
     """
     keys = [*by, "text_hash"]
-    part = F.pmod("text_hash", F.lit(1_000_000)) / 1_000_000
+    part = F.col("text_hash") / 2.0 ** 64 + 0.5
     times = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(*keys, F.ceil(F.col("n") * share - part).cast("int").alias("times"))
     return ((rows if texts is None else texts).select(*keys, "text").join(F.broadcast(times.where("times > 0")), keys).dropDuplicates(keys)
             .select(*by, "text", "text_hash", F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("copy")).drop("copy"))
