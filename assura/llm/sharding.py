@@ -25,6 +25,16 @@ def record_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
 
 
+def permuted_buckets(docs: DataFrame, buckets: int, seed: int) -> DataFrame:
+    """Scatter all rows over ``buckets``, each in a task of its own, and shuffle every bucket: bucket, nth, document."""
+    scattered = (docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("place"))
+                 .select("document", F.xxhash64(F.lit(seed), F.col("place")).alias("draw"))
+                 .withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
+                 .repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "draw"))
+    return staged(scattered.groupBy("bucket").agg(F.collect_list("document").alias("documents"))
+                  .select("bucket", F.posexplode(F.shuffle("documents", seed)).alias("nth", "document")), "buckets")
+
+
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 11, bucket_bytes: int = BUCKET_BYTES,
                  text_col: str = "text") -> DataFrame:
     """Write all rows of ``docs`` in random order as ``shards`` folders below ``path``; returns them.
@@ -42,12 +52,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 11, bucket
     spark = docs.sparkSession
     total = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(record_size(F.col(text_col))).alias("bytes")).first()
     buckets = max(1, math.ceil((total["bytes"] or 0) / bucket_bytes), math.ceil(total["n"] / BUCKET_ROWS))
-    scattered = (docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("place"))
-                 .select("document", F.xxhash64(F.lit(seed), F.col("place")).alias("draw"))
-                 .withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
-                 .repartition(buckets, "bucket").sortWithinPartitions("bucket", "draw"))
-    permuted = staged(scattered.groupBy("bucket").agg(F.collect_list("document").alias("documents"))
-                      .select("bucket", F.posexplode(F.shuffle("documents", seed)).alias("nth", "document")), "buckets")
+    permuted = permuted_buckets(docs, buckets, seed)
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # Written, so that Spark knows its size and need not shuffle the documents to join it.
     offsets = staged(permuted.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_bucket")).select(
