@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 HIDDEN = re.compile(r"""(?isx)
     <!--.*?(?:-->|$)
     # The tags of a head may be left out: it ends with </head> or before the first thing that only a body can hold.
-    | <head\b[^>]*> (?>
+    | <head\b[^<>]*> (?>
         \s+
         | <!-- (?: -?> | .*?--> | .*?(?=</head\s*>|<body\b) )
         | <(?:script|style|noscript|template|title)\b[^>]*/>
         | <(script|style)\b (?: .*?</\1\s*> | .*?(?=</head\s*>|<body\b) )
-        | <(noscript|template|title)\b .*? (?: </\2\s*> | (?=</head\s*>|<body\b) )
+        | <(noscript|template|title)\b .*? (?: </\2\s*> | (?=</head\s*>|<body\b) | $ )
         | <(?:meta|link|base|basefont|bgsound)\b[^>]*>
         | </(?!(?:head|body|html|br)\b)[a-z][^>]*>
       )*+ (?:</head\s*>)?
@@ -72,6 +72,13 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
+def without_tags(text: str) -> str:
+    """Text between tags, with line breaks for those that start a block."""
+    # Behind the last > no tag can end; searching there would take quadratic time on a page that was cut off.
+    end = text.rfind(">") + 1
+    return TAG.sub("", BREAK.sub("\n", text[:end])) + text[end:]
+
+
 def page_text(body: bytes, http: dict[str, str]) -> str:
     """Visible text of a response body, one line per block of the page; empty if it is not text."""
     kind = http.get("content-type", "text/html").lower()
@@ -90,7 +97,7 @@ def page_text(body: bytes, http: dict[str, str]) -> str:
     except LookupError:
         text = body.decode("utf-8", "replace")
     if "html" in kind or "xml" in kind:
-        text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", text))))
+        text = html.unescape(without_tags(HIDDEN.sub(" ", text)))
     return "\n".join(line for line in (" ".join(line.split()) for line in text.splitlines()) if line)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -227,12 +228,16 @@ def test_word_scores_sum_all_segmentations():
     pieces = language_id.letter_pieces(file)
     even = np.full((len(pieces) + 2, 1), 0.001)
     even[language_id.NONE] = 0
-    tests = ["representatives", "international", "rest"]
+    tests = ["representatives", "international", "rest", "internationalrepresentatives" * 4]
     for word, score in zip(tests, language_id.word_scores(tests, pieces, even)[:, 0]):
         marked, sums = language_id.START + word, [1.0]
         for end in range(1, len(marked) + 1):
             sums.append(sum(0.001 * sums[k] for k in range(end) if end - k == 1 or marked[k:end] in known))
         assert score == pytest.approx(np.log(sums[-1]))
+    # The expected number of pieces is how fast the log probability grows with that of all pieces, also for a word of 2,240 letters.
+    for word in (tests[0], tests[3] * 20):
+        more, less = (language_id.word_scores([word], pieces, even * np.exp(step))[0, 0] for step in (1e-4, -1e-4))
+        assert language_id.expected_pieces([word], np.ones(1), pieces, even[:, 0]).sum() == pytest.approx((more - less) / 2e-4, rel=1e-6)
 
 
 def test_toxic_texts_score_higher(spark, empty):
@@ -269,6 +274,19 @@ def test_drawn_texts_keep_their_number_with_many_copies(spark):
     assert Counter(r.text for r in staging.drawn_texts(rows, F.lit(1.0)).collect()) == Counter(r.text for r in rows.collect())
 
 
+def test_drawn_share_may_be_very_small(spark):
+    rows = spark.range(200_000).select(F.lit("text").alias("text"), F.xxhash64("id").alias("text_hash"))
+    assert staging.drawn_texts(rows, F.lit(1e-9)).count() == 0
+
+
+def test_each_bucket_is_shuffled_by_a_task_of_its_own(spark):
+    """Made-up texts for about a hundred buckets; every bucket is written as a file."""
+    rows = corpus_pipeline.staged(spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a"), 92).alias("text")), "t-buckets")
+    buckets = sharding.permuted_buckets(rows, buckets=100, seed=3)
+    per_file = buckets.groupBy(F.input_file_name().alias("file")).agg(F.count_distinct("bucket").alias("n")).collect()
+    assert len(per_file) == 100 and {r.n for r in per_file} == {1}
+
+
 def test_models_learn_from_few_texts_with_many_copies(spark):
     """Made-up texts; "badword" stands for abuse."""
     toxic = spark.createDataFrame([("a badword b", 1)] * 400 + [(f"a b {n}", 0) for n in range(400)], "text string, toxic int")
@@ -293,6 +311,14 @@ def test_page_text_starts_where_the_head_ends(page, text):
     assert web_archive.page_text(page.encode(), {}) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", "<p ", "<!", "<head ", "<head><title>", "<head><script>", "<head><!-- "])
+def test_broken_pages_take_linear_time(part):
+    """A made-up page of a million characters whose tags never end; in quadratic time it would take over a minute."""
+    start = time.process_time()
+    web_archive.page_text((part * (1_000_000 // len(part))).encode(), {})
+    assert time.process_time() - start < 10
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, docs, empty):
     folder = work_dir(spark, "t-pipeline")
     spark.createDataFrame([(1, "one two")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
