@@ -93,7 +93,15 @@ def sketch(texts: pa.Array, length: int) -> pa.StructArray:
          pa.array(signatures, pa.binary())], ["n", "digest", "bands", "signature"])
 
 
+def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal minima in signatures, corrected for bytes that agree by chance."""
+    return ((a == b).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
+
+
+def signature_bytes(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
+
+
 def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of equal minima in pairs of signatures, corrected for bytes that agree by chance."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (left, right))
-    return pa.array(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
+    """Estimated similarity of pairs of signatures."""
+    return pa.array(similarity(signature_bytes(left), signature_bytes(right)))

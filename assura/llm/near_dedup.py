@@ -7,8 +7,10 @@ between classes that would stay apart:
 1. Every member of a bucket is compared with two of its members, first by
    signature, then on full sets.  Confirmed links give first components.
 2. Only buckets whose members still lie in several components need more:
-   members outside a bucket's main component are compared with all others on
-   full sets, in blocks of bounded size that Spark spreads over tasks.
+   members outside a bucket's main component are compared with all others,
+   in blocks of bounded size that Spark spreads over tasks.  Signatures and set
+   sizes are compared first; full sets go only to blocks where they may link,
+   for the members that may.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from assura.llm.staging import fingerprint, staged, with_copies
 SKETCH = "struct<n:bigint,digest:binary,bands:array<bigint>,signature:binary>"
 BLOCK = 128
 COLUMNS = 8192
+#: A bucket's member in one pair of blocks.
+MEMBER = ["key", "row", "column", "node", "component", "outside"]
 #: Signatures of 144 minima estimate a similarity with a deviation of about 0.03; this is five of them.
 SLACK = 0.15
 
@@ -46,6 +50,22 @@ def common_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return sizes
 
 
+def candidates_in_block(percent: int):
+    """A function that keeps those members of one block pair that may be linked to another component, by signature and set size."""
+    def find(block: pa.Table) -> pa.Table:
+        component, outside, n = (block[c].to_numpy() for c in ("component", "outside", "n"))
+        signatures = minhash.signature_bytes(block["signature"])
+        right = np.flatnonzero(~outside)
+        near = np.zeros(len(block), bool)
+        for i in np.flatnonzero(outside):
+            fit = right[(component[right] != component[i]) & (100 * np.minimum(n[i], n[right]) >= percent * np.maximum(n[i], n[right]))]
+            fit = fit[minhash.similarity(signatures[i], signatures[fit]) >= percent / 100 - SLACK]
+            near[fit] = True
+            near[i] = len(fit) > 0
+        return block.filter(pa.array(near)).select(MEMBER)
+    return find
+
+
 def links_in_block(percent: int):
     """A function that finds links between components among the members of one block pair."""
     def find(block: pa.Table) -> pa.Table:
@@ -77,7 +97,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
             .where(100 * common >= percent * (F.size("in_a") + F.size("in_b") - common)).select("a", "b"))
 
 
-def remaining_links(members: DataFrame, sets: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+def remaining_links(members: DataFrame, classes: DataFrame, sets: DataFrame, first: DataFrame, percent: int) -> DataFrame:
     """Links between first components that share a bucket, found by comparing what lies outside its main one."""
     placed = members.join(first, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -93,7 +113,9 @@ def remaining_links(members: DataFrame, sets: DataFrame, first: DataFrame, perce
     down = rows.where("component != main.component").select(
         "key", row.alias("row"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("column"),
         "node", "component", F.lit(True).alias("outside"))
-    return (across.union(down).join(sets, "node").groupBy("key", "row", "column")
+    candidates = staged(across.union(down).join(classes.select("node", "n", "signature"), "node").groupBy("key", "row", "column").applyInArrow(
+        candidates_in_block(percent), "key long, row long, column long, node long, component long, outside boolean"), "near-candidates")
+    return (candidates.join(sets, "node").groupBy("key", "row", "column")
             .applyInArrow(links_in_block(percent), "a long, b long").distinct())
 
 
@@ -113,7 +135,7 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                   .select("row", "id", "text_hash", "s.*"), "sketches")
     first_id = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
     classes = staged(rows.where("n > 0").groupBy("digest").agg(
-        F.min("row").alias("node"), first_id, F.first(F.struct("bands", "signature")).alias("s"))
+        F.min("row").alias("node"), first_id, F.first(F.struct("n", "bands", "signature")).alias("s"))
         .select("digest", "node", "first", "s.*"), "shingle-classes")
 
     members = classes.select("node", F.explode("bands").alias("key"))
@@ -131,7 +153,7 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col
 
     links = staged(confirmed(pairs, classes, sets, percent), "near-copies")
     first = connected_components(links)
-    more = staged(remaining_links(members.select("key", "node"), sets, first, percent), "more-near-copies")
+    more = staged(remaining_links(members.select("key", "node"), classes, sets, first, percent), "more-near-copies")
     joined = connected_components(links.union(more)) if more.take(1) else first
 
     labelled = classes.join(joined, "node", "left").select("digest", F.coalesce("component", "node").alias("component"), "first")
