@@ -2,8 +2,9 @@
 
 The index is a Parquet table bucketed and sorted by digest.  Each batch of
 documents is reduced to one row per digest, anti-joined with the index by a
-sort-merge join that neither shuffles nor sorts the index, and what is new
-is appended.
+sort-merge join that does not shuffle the index, and what is new is appended.
+As every batch adds files to the buckets, each bucket is sorted again where it
+is read.
 """
 
 from __future__ import annotations
