@@ -1,17 +1,17 @@
 """Customers linked through shared policy numbers (connected components).
 
 The graph is bipartite: customers and policy numbers, with an edge for
-every distinct (policy_number, customer_id) pair in any history.  Labels
-start as each customer's own id and repeatedly take the minimum over
-policy neighbours (customer → policy → customer), which is label
-propagation done as two grouped aggregations per round; every round is a
-pair of shuffles keyed by policy and by customer, and map-side partial
-aggregation keeps a customer or policy with very many edges cheap.
-
-Each round's labels are written below the checkpoint root and read back,
-so lineage stays one round deep and a lost executor only costs that
-round.  Rounds continue until no label changes; the number of rounds is
-bounded by the diameter of the largest component.
+every distinct (policy_number, customer_id) pair in any history.  Every
+customer points to a customer of its group, at first to itself.  A step finds
+the smallest customer that those on the same policies point to by two hops;
+both the customer and the one it pointed to then point there.  Paths
+halve with each step, so a chain of n customers takes about log(n) steps
+and not n.  Grouped minimums with partial aggregation keep a customer or
+policy with very many edges cheap.
+
+Each step's pointers are written below the checkpoint root and read back,
+so lineage stays one step deep and a lost executor only costs that
+step.
 """
 
 from __future__ import annotations
@@ -33,21 +33,20 @@ def policy_edges(histories: list[DataFrame]) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """``customer_id, group_id`` where ``group_id`` is the smallest customer id of the component."""
     edges = materialize(edges, "graph-edges")
-    labels = edges.select("customer_id").distinct().select("customer_id", F.col("customer_id").alias("label"))
-    labels = materialize(labels, "graph-labels")
+    labels = materialize(edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")), "graph-labels")
     while True:
-        policy_min = (edges.join(labels, "customer_id").groupBy("policy_number")
-                      .agg(F.min("label").alias("policy_label")))
-        offered = (edges.join(policy_min, "policy_number").groupBy("customer_id")
-                   .agg(F.min("policy_label").alias("offered")))
-        updated = (labels.join(offered, "customer_id", "left")
-                   .select("customer_id", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label")))
-                           .alias("label"),
-                           (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("changed")))
-        updated = materialize(updated, "graph-labels")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            return updated.select("customer_id", F.col("label").alias("group_id"))
-        labels = updated.select("customer_id", "label")
+        heads = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("head"))
+        ahead = labels.join(heads, "label")
+        lowest = edges.join(ahead, "customer_id").groupBy("policy_number").agg(F.min("head").alias("offered"))
+        offered = edges.join(lowest, "policy_number").groupBy("customer_id").agg(F.min("offered").alias("offered"))
+        found = labels.join(offered, "customer_id")
+        offers = (found.select("customer_id", F.col("offered").alias("label"), F.col("label").alias("before"))
+                  .unionByName(found.groupBy(F.col("label").alias("customer_id"))
+                               .agg(F.min("offered").alias("label")).withColumn("before", F.lit(None).cast("string"))))
+        labels = materialize(offers.groupBy("customer_id").agg(F.min("label").alias("label"), F.max("before").alias("before")), "graph-labels")
+        if labels.where("label < before").isEmpty():
+            return labels.select("customer_id", F.col("label").alias("group_id"))
+        labels = labels.drop("before")
 
 
 def linked_customer_groups(policy_history: DataFrame, claim_history: DataFrame,

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 
 from assura import jobs
 from assura.models.propensity import approval_features, lapse_features
+from assura.plans import graph
+from assura.session import materialize
 from assura.sources.tables import table_path
 
 
@@ -59,3 +61,14 @@ def test_linked_groups_match_union_find(spark, sf001):
     got = {r.customer_id: (r.group_id, r.group_size) for r in jobs.linked_customer_groups(spark, sf001).collect()}
     assert {c: g for c, (g, _) in got.items()} == want
     assert all(size == len(groups[find(c)]) for c, (_, size) in got.items())
+
+
+def test_long_chain_takes_few_steps(spark, monkeypatch):
+    """Made-up customers in a chain of 400, in mixed order, and one with two policies of their own."""
+    written = []
+    monkeypatch.setattr(graph, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    names = [f"C{n * 237 % 400:03}" for n in range(400)]
+    rows = [(f"P{n}", names[n + side]) for n in range(399) for side in (0, 1)] + [("Q1", "alone"), ("Q2", "alone")]
+    groups = graph.components(spark.createDataFrame(rows, "policy_number string, customer_id string")).collect()
+    assert {r.customer_id: r.group_id for r in groups} == dict.fromkeys(names, "C000") | {"alone": "alone"}
+    assert len(written) <= 14
