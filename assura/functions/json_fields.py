@@ -98,10 +98,15 @@ def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def coerce_string(token: str, text: str, nullable: bool = False) -> Coerced:
-    """Coerce a string field given the column names of its token and its value, which is null unless a JSON string."""
+def coerce_string(token: str, text: str, nullable: bool = False, optional: bool = False) -> Coerced:
+    """Coerce a string field given the column names of its token and its value, which is null unless a JSON string.
+
+    A ``nullable`` field may be JSON null, an ``optional`` one may be missing.
+    """
     is_str = f"{text} IS NOT NULL"
     ok = f"({is_str} OR {token} = 'null')" if nullable else is_str
+    if optional:
+        ok = f"({ok} OR {token} IS NULL)"
     return Coerced(F.expr(f"coalesce({ok}, false)"), F.expr(f"CASE WHEN {is_str} THEN {text} END"))
 
 

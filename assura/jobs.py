@@ -576,19 +576,20 @@ def policy_terms_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_360_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Summarise the histories, ingest the envelopes, then refresh only the touched customers."""
-    from assura.plans.maintain import merge_policy_status, refresh_customer_summary, status_rows
+    from assura.plans.maintain import event_counts, merge_policy_status, refresh_customer_summary, status_rows
     from assura.sources.versioned import VersionedTable
     t = _tables(spark, root)
     store = _ingested(spark, root, "customer-refresh")
     summary = VersionedTable(spark, f"{store.root}/customer_360")
     summary.write(R.customer_360(t.policy_history, t.claim_history, t.premium_history), 0)
+    counts = VersionedTable(spark, f"{store.root}/customer_counts")
+    counts.write(event_counts(t.claim_history, t.premium_history), 0)
     status = VersionedTable(spark, f"{store.root}/policy_status")
     status.write(status_rows(t.policy_history), 0)
     old_status = status.read(0)
     new_events = {s.kind: store.appended(s.history) for s in S.DEFAULT_SPECS}
     new_status = merge_policy_status(status, new_events["policy"])
-    return refresh_customer_summary(summary, old_status, new_status, new_events,
-                                    store.table(S.CLAIM.history), store.table(S.PREMIUM.history))
+    return refresh_customer_summary(summary, counts, old_status, new_status, new_events)
 
 
 def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -684,6 +685,14 @@ def customer_erasure(spark: SparkSession, root: str, ids: str = "CUST-[0-9]{8}77
     return erase_customers(configure(spark), root, work_dir(spark, "erasure"), ids)
 
 
+def add_payload_fields(spark: SparkSession, root: str, fields: tuple[str, ...] = ("source_system", "remarks")) -> DataFrame:
+    """Store the histories with new optional text fields, filled back from the messages, and return these for each event."""
+    from functools import reduce
+    from assura.plans.fields import extend_histories
+    store = extend_histories(new_store(spark, root, "before-fields"), _tables(spark, root).envelopes, fields, work_dir(spark, "payload-fields"))
+    return reduce(DataFrame.unionByName, [store.table(s.history).select(F.lit(s.topic).alias("topic"), "event_id", *fields) for s in S.DEFAULT_SPECS])
+
+
 def compact_histories(spark: SparkSession, root: str) -> DataFrame:
     """Append each history to a store by month of arrival, rewrite it by month of event, and sum up each month."""
     from functools import reduce
@@ -760,7 +769,7 @@ def claim_approval_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit on non-hold-out decided claims, save the model, score the hold-out claims."""
     from assura.models.propensity import claim_approval
     t = _tables(spark, root)
-    return claim_approval(t.claim_history, t.policy_history, t.product_catalog, work_dir(spark, "approval-model"))
+    return claim_approval(t.claim_history, work_dir(spark, "approval-model"))
 
 
 def linked_customer_groups(spark: SparkSession, root: str) -> DataFrame:

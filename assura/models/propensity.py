@@ -20,10 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assura.functions.timefns import lag_ms
 from assura.session import materialize
 
 
+TEXT_GROUPS = 256
+
+
 def is_holdout(key: Column) -> Column:
     return F.substring(key, -1, 1).isin("0", "1")
 
@@ -43,6 +45,11 @@ def _pipeline(categorical: list[str], numeric: list[str], seed: int = 7, learner
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
+def text_group(column: str) -> Column:
+    """One of ``TEXT_GROUPS`` groups for a free text, as fitting gathers every value of a category on the driver."""
+    return F.when(F.col(column).isNotNull(), F.pmod(F.xxhash64(column), F.lit(TEXT_GROUPS)).cast("string"))
+
+
 def _fill(df: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
     return df.fillna({c: "none" for c in categorical}).fillna({c: 0.0 for c in numeric})
 
@@ -75,7 +82,7 @@ def lapse_features(policy_history: DataFrame, premium_history: DataFrame, produc
         F.count_if(F.col("payment_date") > F.col("due_date")).alias("late_payments"),
         F.avg("amount").alias("mean_amount"),
         F.max(F.struct("event_timestamp", "event_id", "payment_method")).alias("_last"),
-    ).select("*", F.col("_last.payment_method").alias("payment_method")).drop("_last")
+    ).withColumn("payment_method", F.col("_last.payment_method")).withColumn("payment_method", text_group("payment_method")).drop("_last")
     policy = policy_history.groupBy("policy_number").agg(
         F.count_if(et == "POLICY_LAPSED").alias("_lapsed"),
         F.min(F.struct("event_timestamp", "event_id", "product_code", "channel", "coverage_amount",
@@ -118,54 +125,26 @@ def lapse_propensity(policy_history: DataFrame, premium_history: DataFrame, prod
 
 # ---- claim approval ----------------------------------------------------------
 
-# Decided claims are few, so the approval model stays small: claim type
-# and claimed amount carry the signal; the policy and timing features are
-# kept in the feature table for inspection.
+# Decided claims are few, so the approval model stays small: claim type and claimed amount carry the signal.
 APPROVAL_CATEGORICAL = ["claim_type"]
 APPROVAL_NUMERIC = ["log_claim_amount"]
-APPROVAL_ALL_NUMERIC = ["claim_amount", "log_claim_amount", "max_days_to_process", "mean_days_to_process",
-                        "pre_decision_events", "review_events", "hours_to_review", "coverage_amount",
-                        "annual_premium", "claim_to_cover", "policy_known"]
 
 
-def approval_features(claim_history: DataFrame, policy_history: DataFrame, product_catalog: DataFrame) -> DataFrame:
-    """One row per decided claim: the label and features from its pre-decision events and policy."""
+def approval_features(claim_history: DataFrame) -> DataFrame:
+    """One row per decided claim: the label and features from its events before the decision."""
     et = F.col("event_type")
     decided = claim_history.where(et.isin("CLAIM_APPROVED", "CLAIM_REJECTED")).groupBy("claim_id").agg(
         F.max(F.struct("event_timestamp", "event_id", "event_type")).alias("_d"))
     labels = decided.select("claim_id", (F.col("_d.event_type") == "CLAIM_APPROVED").cast("double").alias("label"))
-    early = claim_history.where(et.isin("CLAIM_SUBMITTED", "CLAIM_REVIEWING"))
-    submitted_at = F.min(F.when(et == "CLAIM_SUBMITTED", F.col("event_timestamp")))
-    reviewed_at = F.min(F.when(et == "CLAIM_REVIEWING", F.col("event_timestamp")))
-    pre = early.groupBy("claim_id").agg(
-        F.first("claim_type", ignorenulls=True).alias("claim_type"),
-        F.max("claim_amount").cast("double").alias("claim_amount"),
-        F.max("days_to_process").cast("double").alias("max_days_to_process"),
-        F.avg("days_to_process").alias("mean_days_to_process"),
-        F.count(F.lit(1)).cast("double").alias("pre_decision_events"),
-        F.count_if(et == "CLAIM_REVIEWING").cast("double").alias("review_events"),
-        (lag_ms(reviewed_at, submitted_at) / F.lit(3_600_000.0)).alias("hours_to_review"),
-        F.first("policy_number", ignorenulls=True).alias("policy_number"))
-    policy = policy_history.groupBy("policy_number").agg(
-        F.min(F.struct("event_timestamp", "event_id", "product_code", "channel", "coverage_amount",
-                       "annual_premium")).alias("_p"))
-    policy = policy.select("policy_number", F.col("_p.product_code").alias("product_code"),
-                           F.col("_p.channel").alias("channel"),
-                           F.col("_p.coverage_amount").cast("double").alias("coverage_amount"),
-                           F.col("_p.annual_premium").cast("double").alias("annual_premium"),
-                           F.lit(1.0).alias("policy_known"))
-    rows = (labels.join(pre, "claim_id", "left")
-            .join(policy, "policy_number", "left")
-            .join(product_catalog.select("product_code", "product_type"), "product_code", "left")
-            .withColumn("claim_to_cover", F.col("claim_amount") / F.col("coverage_amount"))
-            .withColumn("log_claim_amount", F.log1p(F.greatest(F.col("claim_amount"), F.lit(0.0)))))
-    for c in APPROVAL_ALL_NUMERIC:
-        rows = rows.withColumn(c, F.col(c).cast("double"))
-    return _fill(rows, ["claim_type", "product_type", "channel"], APPROVAL_ALL_NUMERIC)
+    early = claim_history.where(et.isin("CLAIM_SUBMITTED", "CLAIM_REVIEWING")).groupBy("claim_id").agg(
+        F.min("claim_type").alias("claim_type"), F.max("claim_amount").alias("claim_amount"))
+    rows = labels.join(early, "claim_id", "left").select(
+        "claim_id", "label", text_group("claim_type").alias("claim_type"),
+        F.log1p(F.greatest(F.col("claim_amount"), F.lit(0)).cast("double")).alias("log_claim_amount"))
+    return _fill(rows, APPROVAL_CATEGORICAL, APPROVAL_NUMERIC)
 
 
-def claim_approval(claim_history: DataFrame, policy_history: DataFrame, product_catalog: DataFrame,
-                   model_path: str) -> DataFrame:
-    features = approval_features(claim_history, policy_history, product_catalog)
+def claim_approval(claim_history: DataFrame, model_path: str) -> DataFrame:
+    features = approval_features(claim_history)
     return fit_and_score(features, "claim_id", APPROVAL_CATEGORICAL, APPROVAL_NUMERIC, model_path,
                          "approval_probability", learner="logistic")

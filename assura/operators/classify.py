@@ -84,7 +84,7 @@ def _spark_type(stored: str) -> str:
 
 
 def _kind_key(kind: str) -> str:
-    return "i" if kind == S.INTEGER else ("n" if kind == S.NULLABLE_STRING else "s")
+    return {S.INTEGER: "i", S.NULLABLE_STRING: "n", S.OPTIONAL_STRING: "o"}.get(kind, "s")
 
 
 def _cols(f: S.Field) -> tuple[str, str, str]:
@@ -246,7 +246,8 @@ def _build_steps(specs: tuple[S.EventSpec, ...]) -> list[tuple]:
             c = J.coerce_integer(tok)
             coerced += [c.ok.alias(ok), c.value.alias(v), c.approx.alias(n)]
         else:
-            c = J.coerce_string(tok, f"`_str_{name}`", nullable=(f.kind == S.NULLABLE_STRING))
+            c = J.coerce_string(tok, f"`_str_{name}`", nullable=f.kind in (S.NULLABLE_STRING, S.OPTIONAL_STRING),
+                                optional=f.kind == S.OPTIONAL_STRING)
             coerced += [c.ok.alias(ok), c.value.alias(v)]
     keep = ENVELOPE_COLUMNS + ["_utf8", "_obj", "kind", "payload_event_id"]
     df = df.select(*keep, *coerced)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 # Field kinds on the wire.
 STRING = "string"
 NULLABLE_STRING = "nullable_string"
+OPTIONAL_STRING = "optional_string"   # may be missing or null
 INTEGER = "integer"
 
 # Stored types.

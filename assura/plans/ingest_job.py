@@ -55,6 +55,20 @@ def _stored_columns(specs: tuple[S.EventSpec, ...]) -> list[str]:
     return list(dict.fromkeys(c for spec in specs for c in spec.stored_columns))
 
 
+def classify_batch(store: EventStore, envelopes: DataFrame | None, batch_id: str, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS,
+                   feed: Feed = TOPICS) -> DataFrame:
+    """Step 1: the persisted batch of distinct messages; complete records are reused and need no ``envelopes``."""
+    path = f"{store.work_dir(batch_id, feed)}/classified"
+    if not is_complete(store.spark, path):
+        rejected_payload = F.when(~F.col("accepted"), F.col("value")).alias("value")
+        with wide_projection_settings(store.spark):
+            messages = classify_distinct(envelopes, specs, ["msg_timestamp", "kind", "accepted", "stage", "reason", rejected_payload, *_stored_columns(specs)])
+            if feed is TOPICS:
+                messages = _unseen(messages, envelopes, store.table(MESSAGE_LOG))
+            messages.withColumn("ingested_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
+    return store.spark.read.parquet(path)
+
+
 def flag_batch(store: EventStore, envelopes: DataFrame | None, batch_id: str, specs: tuple[S.EventSpec, ...] = S.DEFAULT_SPECS,
                feed: Feed = TOPICS) -> DataFrame:
     """Steps 1-3: the persisted batch with its classification and ``stored``.
@@ -62,17 +76,9 @@ def flag_batch(store: EventStore, envelopes: DataFrame | None, batch_id: str, sp
     A rerun finds complete records and reuses them; it needs no ``envelopes``.
     """
     spark = store.spark
-    base = store.work_dir(batch_id, feed)
-    classified_path, flagged_path = f"{base}/classified", f"{base}/flagged"
-    if not is_complete(spark, classified_path):
-        rejected_payload = F.when(~F.col("accepted"), F.col("value")).alias("value")
-        with wide_projection_settings(spark):
-            messages = classify_distinct(envelopes, specs, ["msg_timestamp", "kind", "accepted", "stage", "reason", rejected_payload, *_stored_columns(specs)])
-            if feed is TOPICS:
-                messages = _unseen(messages, envelopes, store.table(MESSAGE_LOG))
-            messages.withColumn("ingested_at", F.current_timestamp()).write.mode("overwrite").parquet(classified_path)
+    flagged_path = f"{store.work_dir(batch_id, feed)}/flagged"
+    classified = classify_batch(store, envelopes, batch_id, specs, feed)
     if not is_complete(spark, flagged_path):
-        classified = spark.read.parquet(classified_path)
         for spec in specs:
             store.schemas.setdefault(spec.history, classified.select(*spec.stored_columns, "ingested_at").schema)
         wanted = classified.where(F.col("accepted")).select("event_id")

@@ -7,7 +7,8 @@ Incremental upkeep touches only keys that new events reach:
   re-selected, everything else is carried over unchanged;
 * the customer summary is recomputed for touched customers only (those on
   new events, and the previous owners of touched policies) and spliced
-  into the last version.
+  into the last version; claims and lapse risks are kept as counts per
+  customer, to which new events are added, so the histories are not read.
 
 Both write a complete new version (see :mod:`assura.sources.versioned`),
 so rerunning a merge with the same events yields the same table.
@@ -65,37 +66,43 @@ def merge_policy_status(table: VersionedTable, new_policy_events: DataFrame,
     return table.read(version)
 
 
-def customer_summary_for(customers: DataFrame, status: DataFrame, claims: DataFrame,
-                         premiums: DataFrame) -> DataFrame:
-    """``customer_360`` restricted to ``customers`` (one column, ``customer_id``).
+def event_counts(claims: DataFrame, premiums: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Submitted claims and lapse risks of each customer, added to the counts ``before`` where given."""
+    none = F.lit(0).cast("long")
+    counts = (R.customer_claim_counts(claims).withColumn("lapse_risk_count", none)
+              .unionByName(R.customer_lapse_counts(premiums).withColumn("claim_count", none)))
+    if before is not None:
+        counts = counts.unionByName(before)
+    return counts.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in ("claim_count", "lapse_risk_count")])
 
-    Events are counted before the join, so a customer with very many costs one row per task.
-    """
+
+def customer_summary_for(customers: DataFrame, status: DataFrame, counts: DataFrame) -> DataFrame:
+    """``customer_360`` restricted to ``customers`` (one column, ``customer_id``)."""
     active = _as_events(status).where(~R.is_ended(F.col("event_type"))).join(customers, "customer_id", "left_semi")
-    return R.summarise_customers(active, R.customer_claim_counts(claims).join(customers, "customer_id", "left_semi"),
-                                 R.customer_lapse_counts(premiums).join(customers, "customer_id", "left_semi"))
+    mine = counts.join(customers, "customer_id", "left_semi")
+    return R.summarise_customers(active, mine.select("customer_id", "claim_count"), mine.select("customer_id", "lapse_risk_count"))
 
 
-def refresh_customer_summary(summary: VersionedTable, old_status: DataFrame, new_status: DataFrame,
-                             new_events: dict[str, DataFrame], claims: DataFrame,
-                             premiums: DataFrame) -> DataFrame:
+def refresh_customer_summary(summary: VersionedTable, counts: VersionedTable, old_status: DataFrame, new_status: DataFrame,
+                             new_events: dict[str, DataFrame]) -> DataFrame:
     """Recompute the summary for customers touched by ``new_events`` and write a new version.
 
     ``old_status``/``new_status`` are the policy status table before and
-    after merging the new policy events; ``claims``/``premiums`` are the
-    full histories after the ingest.
+    after merging the new policy events.  ``counts`` holds
+    :func:`event_counts` under the summary's version numbers: a refresh that
+    stopped starts again from the last complete summary and counts nothing twice.
     """
+    version = summary.current_version()
+    counts.write(event_counts(new_events["claim"], new_events["premium"], counts.read(version)), version + 1)
     touched_policies = new_events["policy"].select("policy_number").distinct()
     touched = (new_events["policy"].select("customer_id")
                .unionByName(new_events["claim"].select("customer_id"))
                .unionByName(new_events["premium"].select("customer_id"))
                .unionByName(old_status.join(touched_policies, "policy_number", "left_semi").select("customer_id"))
                .distinct())
-    current = summary.read()
-    carried = current.join(touched, "customer_id", "left_anti")
-    recomputed = customer_summary_for(touched, new_status, claims, premiums)
-    version = summary.write(carried.unionByName(recomputed))
-    return summary.read(version)
+    carried = summary.read(version).join(touched, "customer_id", "left_anti")
+    recomputed = customer_summary_for(touched, new_status, counts.read(version + 1))
+    return summary.read(summary.write(carried.unionByName(recomputed), version + 1))
 
 
 def dead_letter_envelopes(dead_letter_log: DataFrame) -> DataFrame:

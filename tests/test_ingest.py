@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -152,6 +153,33 @@ def test_status_merge_and_summary_refresh_equal_full_recomputation(spark, sf001)
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
 
 
+def test_stopped_refresh_counts_nothing_twice(spark, monkeypatch):
+    """Made-up events: a customer with a policy and a claim files one more claim and misses a payment."""
+    from assura.plans.maintain import event_counts, refresh_customer_summary, status_rows
+    from assura.plans.reports import customer_360
+    from assura.sources.tables import HISTORY_SCHEMAS
+    from assura.sources.versioned import VersionedTable
+
+    def rows(name, *events):
+        schema = HISTORY_SCHEMAS[name]
+        return spark.createDataFrame([tuple(e.get(f.name) for f in schema) for e in events], schema)
+    first = {"event_id": "1", "event_timestamp": dt.datetime(2024, 1, 1), "policy_number": "P", "customer_id": "C"}
+    policies = rows("policy_history", first | {"event_type": "POLICY_ISSUED", "coverage_amount": 9, "annual_premium": 1})
+    claims, premiums = rows("claim_history", first | {"event_type": "CLAIM_SUBMITTED"}), rows("premium_history")
+    root = work_dir(spark, "t-refresh")
+    summary, counts = VersionedTable(spark, f"{root}/summary"), VersionedTable(spark, f"{root}/counts")
+    summary.write(customer_360(policies, claims, premiums), 0)
+    counts.write(event_counts(claims, premiums), 0)
+    new = {"policy": policies.limit(0), "claim": claims, "premium": rows("premium_history", first | {"is_lapse_risk": True})}
+    status = status_rows(policies)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(summary, "write", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh_customer_summary(summary, counts, status, status, new)
+    found = refresh_customer_summary(summary, counts, status, status, new).collect()
+    assert [(r.customer_id, r.total_coverage, r.claim_count, r.lapse_risk_count) for r in found] == [("C", 9, 2, 1)]
+
+
 def test_dead_letter_replay_stores_once(spark, sf001):
     from assura.plans.maintain import replay_dead_letters
     store = jobs.new_store(spark, sf001, "t-dlq")

@@ -32,7 +32,7 @@ def test_approval_model_beats_chance_on_holdout(spark, sf001):
     t = jobs._tables(spark, sf001)
     scores = {r.claim_id: r.approval_probability for r in jobs.claim_approval_model(spark, sf001).collect()}
     labels = {r.claim_id: r.label for r in
-              approval_features(t.claim_history, t.policy_history, t.product_catalog).collect()}
+              approval_features(t.claim_history).collect()}
     assert scores and all(k[-1] in "01" for k in scores)
     assert _auc(scores, labels) >= 0.62
 
