@@ -328,6 +328,34 @@ def test_repeated_batches_are_not_written_again(spark):
     assert _outputs(store) == ({("premium_history", "e1"), ("premium_history", "e2")}, [("policy_events", 0, 1), ("policy_events", 0, 2)])
 
 
+def test_only_unseen_messages_are_decoded(spark, monkeypatch):
+    from assura.operators import classify as C
+    store, decoded, real = _empty_store(spark, "t-unseen"), [], C.classify
+    run_backlog(spark, _messages(spark, 1, 2, 3), store)
+    monkeypatch.setattr(C, "classify", lambda messages, specs: decoded.append(messages.count()) or real(messages, specs))
+    run_backlog(spark, _messages(spark, 1, 2, 3), store)
+    run_backlog(spark, _messages(spark, 2, 3, 4), store)
+    assert decoded == [0, 2]
+    assert _outputs(store) == ({("premium_history", f"e{n}") for n in (1, 2, 3, 4)}, [("policy_events", 0, n) for n in (1, 2, 3, 4)])
+
+
+def test_open_batch_keeps_its_messages_once(spark):
+    """Beside the messages, the records of a stopped batch have only the keys of repeated events."""
+    store = _empty_store(spark, "t-records")
+    again = spark.createDataFrame([("premium_events", 0, 9, None, _premium("e1"), None)], ENVELOPE_DDL)
+
+    def stop(table, batch_id):
+        raise RuntimeError("stopped by the test")
+
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        ingest_batch(store, _messages(spark, 1, 2).union(again), "first", after_write=stop)
+    records = {name: spark.read.parquet(f"{store.work_dir('first')}/{name}") for name in os.listdir(store.work_dir("first").removeprefix("file:"))}
+    assert [name for name, rows in records.items() if "event_id" in rows.columns] == ["classified"]
+    assert [tuple(r) for name, rows in records.items() if name != "classified" for r in rows.collect()] == [("premium_events", 0, 9)]
+    status = ingest_batch(store, again, "first")
+    assert {(r.topic, r.offset) for r in status.where("stored").collect()} == {("premium_events", 1), ("premium_events", 2)} and status.count() == 5
+
+
 def _dead_letter_log(spark, *event_ids):
     """Made-up dead letters, each with a good premium event, at the same positions."""
     rows = [("premium_events", "db_write_error: made up", _premium(e).decode(), 0, n, None) for n, e in enumerate(event_ids)]
