@@ -28,6 +28,8 @@ RUN = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: A space with more white space behind it; at all other spaces a new word starts.
 WIDE_SPACE = r" [\pZ\t-\r\x{85}]"
 KNOWN_WORDS = 800_000
+#: So many new words are given to the tokenizer as one text.
+WORDS_A_TEXT = 256
 BLOCK_TYPE = pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())])
 BLOCKS = "array<struct<n:int,crc32:bigint,data:binary>>"
 
@@ -44,6 +46,9 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer, self.end_id = tokenizer(definition), end_id
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # a space in byte-level vocabularies
         self.forget()
 
     def forget(self) -> None:
@@ -55,12 +60,28 @@ class Encoder:
         """A number for each word; its ids are ``ids[ends[number]:ends[number + 1]]``."""
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         if new:
-            found = [coded.ids for coded in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, found)])])
+            spaced = [w for w in new if w[:1] == " " and w[1:2].strip()]
+            self.learn(spaced, WORDS_A_TEXT)
+            if len(spaced) < len(new):
+                self.learn([w for w in new if w not in self.known])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
+    def learn(self, words: list[str], together: int = 1) -> None:
+        """Encode new words, so many ``together`` as one text: then each must start with its only space, which shows where its ids start."""
+        texts = ["".join(words[i:i + together]) for i in range(0, len(words), together)] if together > 1 else words
+        found = [coded.ids for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        if together > 1:
+            starts = np.flatnonzero(self.opens[ids])
+            if len(starts) != len(words):  # a special token took a space with it
+                return self.learn(words)
+            sizes = np.diff(starts, append=len(ids))
+        else:
+            sizes = np.array([*map(len, found)], np.int64)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, each with the end id, and how many each has."""
         if len(self.known) > KNOWN_WORDS:

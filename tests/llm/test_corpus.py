@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -193,6 +194,27 @@ def test_words_encode_as_in_their_text():
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
 
 
+@pytest.mark.parametrize("takes_space", [False, True])
+def test_new_words_are_encoded_many_to_a_text(takes_space):
+    """Made-up words; a special token that takes the space in front of it has no word start to be found."""
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = json.load(file)
+    definition["added_tokens"][0]["lstrip"] = takes_space
+    encoder, given = token_files.Encoder(json.dumps(definition), 0), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    plain, encoder.tokenizer = encoder.tokenizer, Counting()
+    made = " ".join(["first", *[f"word{n}s" for n in range(1000)], "<|endoftext|>", "last"])
+    ids, _ = encoder(pa.array([made]))
+    assert list(ids) == [*Tokenizer.from_str(json.dumps(definition)).encode(made, add_special_tokens=False).ids, 0]
+    assert takes_space or sum(given) < 10
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     file, path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), work_dir(spark, "t-tokens")
