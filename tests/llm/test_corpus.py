@@ -129,6 +129,17 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch, most):
     assert Counter((r.id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == want
 
 
+def test_repeats_shuffle_texts_once(spark, docs, capsys):
+    """The last step shuffles the texts and the spans, each once, though equal rows are dropped and ids may be null."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeats.remove_repeats(docs, length=100).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_one_large_batch_is_sorted_in_small_groups(monkeypatch):
     """Many surroundings (made up) in one batch, and one anchor that has more than a group should hold."""
     rng, sizes = np.random.default_rng(4), []
