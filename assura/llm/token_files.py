@@ -10,7 +10,7 @@ import os
 import re
 import zlib
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -49,12 +49,23 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # a space in byte-level vocabularies
-        self.forget()
+        self.start()
 
-    def forget(self) -> None:
+    def start(self) -> None:
         """Know only the end of a document, as word 0."""
         self.known: dict[str | None, int] = {None: 0}
         self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1])
+        self.calls = np.zeros(1, np.int32)
+
+    def forget(self) -> None:
+        """Keep the words that came in more than one call since the last time; where these are most words, start anew."""
+        again = self.calls > 1
+        again[0] = True
+        if 2 * again.sum() > KNOWN_WORDS:
+            return self.start()
+        self.ids, behind = self.ids_of(np.flatnonzero(again))
+        self.known = dict(zip(compress(self.known, again.tolist()), range(len(behind))))
+        self.ends, self.calls = np.concatenate([[0], behind]), np.zeros(len(behind), np.int32)
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """A number for each word; its ids are ``ids[ends[number]:ends[number + 1]]``."""
@@ -81,6 +92,13 @@ class Encoder:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.calls = np.concatenate([self.calls, np.zeros(len(words), np.int32)])
+
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words one after the other, and where those of each end."""
+        sizes = (self.ends[1:] - self.ends[:-1])[numbers]
+        behind = np.cumsum(sizes)
+        return self.ids[np.arange(behind[-1]) + np.repeat(self.ends[numbers] - behind + sizes, sizes)], behind
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, each with the end id, and how many each has."""
@@ -90,15 +108,14 @@ class Encoder:
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
         starts = np.concatenate([[0], ends[:-1]])
         words = split.flatten().dictionary_encode()
-        numbers = self.numbers([" " + w for w in words.dictionary.to_pylist()])[words.indices.to_numpy()]
+        distinct = self.numbers([" " + w for w in words.dictionary.to_numpy(zero_copy_only=False)])
+        self.calls[distinct] += 1
+        numbers = distinct[words.indices.to_numpy()]
         numbers[starts] = self.numbers(words.take(pa.array(starts)).to_pylist())
         parts = np.split(numbers, ends[:-1])
         for i in np.flatnonzero(pc.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)):
             parts[i] = self.numbers(RUN.findall(texts[i].as_py()))
-        numbers = np.concatenate([x for part in parts for x in (part, [0])])
-        sizes = (self.ends[1:] - self.ends[:-1])[numbers]
-        behind = np.cumsum(sizes)
-        ids = self.ids[np.arange(behind[-1]) + np.repeat(self.ends[numbers] - behind + sizes, sizes)]
+        ids, behind = self.ids_of(np.concatenate([x for part in parts for x in (part, [0])]))
         return ids, np.diff(behind[np.cumsum([len(part) + 1 for part in parts]) - 1], prepend=0)
 
 

@@ -226,6 +226,27 @@ def test_new_words_are_encoded_many_to_a_text(takes_space):
     assert takes_space or sum(given) < 10
 
 
+def test_repeated_words_stay_known(monkeypatch):
+    """Made-up words: when too many are known, those that came again are not encoded again."""
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 300)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain, encoder, learnt = Tokenizer.from_str(definition), token_files.Encoder(definition, 0), []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words, *more: (learnt.extend(words), learn(words, *more))[1])
+    common = [f"often{n}" for n in range(50)]
+    for call in range(12):
+        made = " ".join(["first", *common, *[f"once{call}x{n}" for n in range(100)]])
+        ids, counts = encoder(pa.array([made, ""]))
+        assert list(ids) == [*plain.encode(made, add_special_tokens=False).ids, 0, 0] and counts.tolist() == [len(ids) - 1, 1]
+        assert len(encoder.known) < 600
+    assert learnt.count(" often7") == 1
+    for call in range(6):  # more words come again than may stay known
+        made = " ".join(f"word{n}" for n in range(400))
+        assert list(encoder(pa.array([made]))[0]) == [*plain.encode(made, add_special_tokens=False).ids, 0]
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     file, path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), work_dir(spark, "t-tokens")
